@@ -79,9 +79,15 @@ def lake_rows_as_records(lake: DataFrame) -> DataFrame:
     )
 
 
-def source_rows_as_records(rows: DataFrame, op: F.Column, ts_ms: F.Column) -> DataFrame:
-    """Source-table rows in wire form: wall-clock time read as UTC, price as double."""
+def source_rows_as_records(rows: DataFrame, op: F.Column, ts_ms: F.Column, keep: list[str] | None = None) -> DataFrame:
+    """Source-table rows in wire form: wall-clock time read as UTC, price as double.
+
+    ``keep`` names further columns carried through unchanged, ahead of the
+    record fields.
+    """
+    record_names = {"id", "event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id", "user_session"}
     return rows.select(
+        *[k for k in keep or [] if k not in record_names],
         "id",
         wall_clock_micros("event_time").alias("event_time"),
         "event_type",
