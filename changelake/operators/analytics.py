@@ -24,6 +24,73 @@ SELECT date, count(DISTINCT user_id) AS users FROM lake_events GROUP BY date
 
 LAKE_ROW_COUNT_SQL = "SELECT count(*) AS rows FROM lake_events"
 
+CURRENT_STATE_DAILY_SUMMARY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn FROM lake_events
+), current AS (SELECT * FROM ranked WHERE rn = 1 AND op IS DISTINCT FROM 'd')
+SELECT date, event_type, count(*) AS rows,
+       CAST(sum(CAST(price AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS price_total
+FROM current GROUP BY date, event_type
+"""
+
+PURCHASE_REVENUE_BY_BRAND_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn FROM lake_events
+), current AS (SELECT * FROM ranked WHERE rn = 1 AND op IS DISTINCT FROM 'd')
+SELECT brand, count(*) AS purchases, CAST(sum(CAST(price AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS revenue
+FROM current WHERE event_type = 'purchase' GROUP BY brand
+"""
+
+SESSION_FUNNEL_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn FROM lake_events
+), current AS (SELECT * FROM ranked WHERE rn = 1 AND op IS DISTINCT FROM 'd'),
+s AS (
+  SELECT date, user_session, max(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS v,
+         max(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS c,
+         max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
+  FROM current WHERE user_session IS NOT NULL AND user_session <> '' GROUP BY 1, 2
+)
+SELECT date, count(*) AS sessions, CAST(sum(v) AS BIGINT) AS viewed, CAST(sum(c) AS BIGINT) AS carted,
+       CAST(sum(p) AS BIGINT) AS purchased
+FROM s GROUP BY date
+"""
+
+SESSION_SUMMARY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn FROM lake_events
+), current AS (SELECT * FROM ranked WHERE rn = 1 AND op IS DISTINCT FROM 'd')
+SELECT user_session, count(*) AS rows, count(DISTINCT user_id) AS users, min(event_time) AS first_event,
+       max(event_time) AS last_event, count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM current WHERE user_session IS NOT NULL AND user_session <> '' GROUP BY user_session
+"""
+
+TOP_PRODUCTS_BY_VIEWS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn FROM lake_events
+), current AS (SELECT * FROM ranked WHERE rn = 1 AND op IS DISTINCT FROM 'd'),
+c AS (SELECT product_id, count(*) AS views FROM current
+      WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY views DESC, product_id) AS INTEGER) AS rank, product_id, views
+FROM c ORDER BY views DESC, product_id LIMIT 20
+"""
+
+PRICE_QUANTILES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn FROM lake_events
+), current AS (SELECT * FROM ranked WHERE rn = 1 AND op IS DISTINCT FROM 'd'),
+r AS (
+  SELECT event_type, price, row_number() OVER (PARTITION BY event_type ORDER BY price) AS rn,
+         count(*) OVER (PARTITION BY event_type) AS n
+  FROM current WHERE price IS NOT NULL
+)
+SELECT event_type, max(n) AS rows,
+       min(price) FILTER (WHERE rn >= ceil(CAST(0.5 AS DECIMAL(10,6)) * n)) AS p50,
+       min(price) FILTER (WHERE rn >= ceil(CAST(0.9 AS DECIMAL(10,6)) * n)) AS p90,
+       min(price) FILTER (WHERE rn >= ceil(CAST(0.99 AS DECIMAL(10,6)) * n)) AS p99
+FROM r GROUP BY event_type
+"""
+
 QUANTILES = (0.5, 0.9, 0.99)
 
 

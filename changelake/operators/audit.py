@@ -27,7 +27,7 @@ KEY_FIELDS = (AvroField("id", "long", None),)
 PARTITION_SKEW_SQL = """
 SELECT partition, count(*) AS messages,
        CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS bytes,
-       min(offset) AS min_offset, max(offset) AS max_offset,
+       min("offset") AS min_offset, max("offset") AS max_offset,
        count(*) / sum(count(*)) OVER () AS share
 FROM change_log GROUP BY partition
 """
@@ -47,6 +47,15 @@ SELECT make_timestamp(CAST((ts_ms - (ts_ms % 3600000 + 3600000) % 3600000) * 100
 FROM p GROUP BY 1, 2
 """
 
+ODD_EVENT_TIMES_SQL = """
+WITH p AS (SELECT DISTINCT kafka_partition, kafka_offset, id, event_time, date FROM lake_events),
+     r AS (SELECT *, CASE WHEN event_time IS NULL THEN 'missing'
+                          WHEN event_time < TIMESTAMPTZ '2024-01-01 00:00:00+00' THEN 'before_range'
+                          WHEN event_time >= TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 'after_range' END AS reason
+           FROM p)
+SELECT kafka_partition, kafka_offset, id, event_time, date, reason FROM r WHERE reason IS NOT NULL
+"""
+
 
 def partition_skew(log: DataFrame) -> DataFrame:
     """Messages, bytes, offset range and share of all messages per log partition."""

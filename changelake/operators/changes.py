@@ -41,6 +41,51 @@ WHERE o.id IS NULL OR n.id IS NULL
    OR o.user_session IS DISTINCT FROM n.user_session
 """
 
+SNAPSHOT_AS_CHANGES_SQL = """
+SELECT 'r' AS op, CAST(epoch_ms(taken_at) AS BIGINT) AS ts_ms, id, event_time, event_type, product_id,
+       category_id, category_code, brand, price, user_id, user_session
+FROM table_snapshots WHERE taken_at = TIMESTAMP '2024-03-22 00:00:00'
+"""
+
+# Replaying the net changes onto the older read must give exactly the newer read.
+APPLY_CHANGES_TO_SNAPSHOT_SQL = """
+SELECT id, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM table_snapshots WHERE taken_at = TIMESTAMP '2024-03-22 00:00:00'
+"""
+
+UNWRAP_ENVELOPES_SQL = """
+SELECT lsn, 'cdc.' || source['schema'] || '.' || source['table'] AS topic, op, ts_ms,
+       CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id,
+       CASE WHEN op = 'd' THEN before.event_time ELSE after.event_time END AS event_time,
+       CASE WHEN op = 'd' THEN before.event_type ELSE after.event_type END AS event_type,
+       CASE WHEN op = 'd' THEN before.product_id ELSE after.product_id END AS product_id,
+       CASE WHEN op = 'd' THEN before.category_id ELSE after.category_id END AS category_id,
+       CASE WHEN op = 'd' THEN before.category_code ELSE after.category_code END AS category_code,
+       CASE WHEN op = 'd' THEN before.brand ELSE after.brand END AS brand,
+       CASE WHEN op = 'd' THEN before.price ELSE after.price END AS price,
+       CASE WHEN op = 'd' THEN before.user_id ELSE after.user_id END AS user_id,
+       CASE WHEN op = 'd' THEN before.user_session ELSE after.user_session END AS user_session
+FROM change_envelopes
+WHERE op IS NOT NULL AND source['schema'] || '.' || source['table'] IN ('public.f_events')
+"""
+
+SOURCE_LAKE_RECONCILIATION_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn FROM lake_events
+), l AS (SELECT * FROM ranked WHERE rn = 1 AND op IS DISTINCT FROM 'd'),
+s AS (SELECT * FROM table_snapshots WHERE taken_at = TIMESTAMP '2024-03-22 00:00:00')
+SELECT coalesce(s.id, l.id) AS id,
+       CASE WHEN l.id IS NULL THEN 'source_only' WHEN s.id IS NULL THEN 'lake_only' ELSE 'different' END AS status
+FROM s FULL OUTER JOIN l ON s.id = l.id
+WHERE s.id IS NULL OR l.id IS NULL
+   OR timezone('UTC', s.event_time) IS DISTINCT FROM l.event_time
+   OR s.event_type IS DISTINCT FROM l.event_type OR s.product_id IS DISTINCT FROM l.product_id
+   OR s.category_id IS DISTINCT FROM l.category_id OR s.category_code IS DISTINCT FROM l.category_code
+   OR s.brand IS DISTINCT FROM l.brand
+   OR CAST(s.price AS DECIMAL(20,2)) IS DISTINCT FROM CAST(l.price AS DECIMAL(20,2))
+   OR s.user_id IS DISTINCT FROM l.user_id OR s.user_session IS DISTINCT FROM l.user_session
+"""
+
 
 def snapshot(snapshots: DataFrame, taken_at: str) -> DataFrame:
     """The rows of one read of the source table, without ``taken_at``."""

@@ -34,6 +34,14 @@ PRICE_LIMIT = "99999999.99"
 
 LOAD_VERDICTS = ["field_count", "bad_time", "bad_number", "price_range", "ok"]
 
+REPEATED_EVENT_LINES_SQL = """
+WITH r AS (SELECT * FROM event_lines WHERE line_no >= 2 AND line <> ''),
+     g AS (SELECT line, count(*) AS copies FROM r GROUP BY line HAVING count(*) > 1),
+     f AS (SELECT line, file_name, line_no, row_number() OVER (PARTITION BY line ORDER BY file_name, line_no) AS rn FROM r)
+SELECT g.line, g.copies, f.file_name AS first_file, f.line_no AS first_line_no
+FROM g JOIN f ON g.line = f.line AND f.rn = 1
+"""
+
 
 def split_fields(line: Column) -> Column:
     """The line's fields: split on commas outside quotes, quotes removed."""

@@ -35,6 +35,31 @@ HIGH_WATER_MARKS_SQL = """
 SELECT kafka_partition, max(kafka_offset) AS max_offset FROM lake_events GROUP BY 1
 """
 
+RESUME_OFFSETS_SQL = """
+WITH m AS (SELECT kafka_partition AS partition, max(kafka_offset) AS mx FROM lake_events GROUP BY 1),
+     e AS (SELECT CAST(range AS INTEGER) AS partition FROM range(6))
+SELECT coalesce(e.partition, m.partition) AS partition, CAST(coalesce(m.mx + 1, -2) AS BIGINT) AS start_offset
+FROM e FULL OUTER JOIN m ON e.partition = m.partition
+"""
+
+CONSUMER_LAG_SQL = """
+WITH p AS (SELECT DISTINCT source, partition, position, batch_id FROM ingest_progress
+           WHERE source = 'cdc.public.f_events'),
+     b AS (SELECT partition, max(batch_id) AS batch_id FROM p GROUP BY 1),
+     r AS (SELECT p.partition, max(p.position) AS pos FROM p JOIN b USING (partition, batch_id) GROUP BY 1),
+     u AS (SELECT l.partition, count(*) AS lag_messages,
+                  CAST(sum(coalesce(octet_length(l.value), 0)) AS BIGINT) AS lag_bytes
+           FROM change_log l LEFT JOIN r ON l.partition = r.partition
+           WHERE r.pos IS NULL OR l."offset" >= r.pos GROUP BY 1)
+SELECT partition, lag_messages, lag_bytes,
+       CASE WHEN lag_bytes / 1099511627776.0 >= 10 THEN CAST(round(lag_bytes / 1099511627776.0) AS BIGINT) || ' TB'
+            WHEN lag_bytes / 1073741824.0 >= 10 THEN CAST(round(lag_bytes / 1073741824.0) AS BIGINT) || ' GB'
+            WHEN lag_bytes / 1048576.0 >= 10 THEN CAST(round(lag_bytes / 1048576.0) AS BIGINT) || ' MB'
+            WHEN lag_bytes / 1024.0 >= 10 THEN CAST(round(lag_bytes / 1024.0) AS BIGINT) || ' kB'
+            ELSE CAST(lag_bytes AS VARCHAR) || ' bytes' END AS lag_text
+FROM u WHERE lag_bytes > 104857600
+"""
+
 
 def progress_positions(progress: DataFrame) -> DataFrame:
     """Current position per (source, partition): that of the greatest batch_id.

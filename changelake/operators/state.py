@@ -32,6 +32,40 @@ SELECT id, event_time, event_type, product_id, category_id, category_code, brand
 FROM ranked WHERE rn = 1 AND op IS DISTINCT FROM 'd'
 """
 
+POINT_IN_TIME_STATE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn
+  FROM lake_events WHERE ts_ms <= 1710460800000
+)
+SELECT id, event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session, op, ts_ms, kafka_offset, kafka_partition, date
+FROM ranked WHERE rn = 1 AND op IS DISTINCT FROM 'd'
+"""
+
+VERSION_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT id, kafka_partition, kafka_offset, op, ts_ms FROM lake_events),
+v AS (
+  SELECT *, row_number() OVER w AS version, lead(ts_ms) OVER w AS valid_to_ms, lead(kafka_offset) OVER w AS nxt
+  FROM p WINDOW w AS (PARTITION BY id ORDER BY kafka_offset)
+)
+SELECT id, kafka_partition, kafka_offset, op, version, ts_ms AS valid_from_ms, valid_to_ms,
+       (nxt IS NULL AND op IS DISTINCT FROM 'd') AS is_current
+FROM v
+"""
+
+DUPLICATE_AUDIT_SQL = """
+SELECT kafka_partition, kafka_offset, count(*) AS copies,
+       count(DISTINCT ROW(id, event_time, event_type, product_id, category_id, category_code, brand,
+                          price, user_id, user_session, op, ts_ms, date)) > 1 AS differing
+FROM lake_events GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+DEDUPLICATE_LAKE_SQL = """
+SELECT DISTINCT id, event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session, op, ts_ms, kafka_offset, kafka_partition, date
+FROM lake_events
+"""
+
 
 def distinct_positions(lake: DataFrame) -> DataFrame:
     """One row per log position; copies at one position are identical."""
