@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.avro import parse_flat_schema
+from changelake.operators.catalog import ensure_database, ensure_lake_table, recover_partitions
 from changelake.operators.validate import Contracts, classify, load_contracts
 from changelake.plans.ingest import LakePaths
 from changelake.schemas import LAKE_COLUMNS, LOG_SCHEMA, PROGRESS_SCHEMA
@@ -62,6 +63,10 @@ def seeded_workspace(spark: SparkSession, data_dir: str, name: str, table_name:
     """A workspace whose lake and progress start as the given tables left them."""
     paths = workspace(spark, name, table_name)
     append_lake(lake_events(spark, data_dir), paths.lake)
+    if table_name:
+        db, _, short = table_name.partition(".")
+        ensure_database(spark, db)
+        recover_partitions(spark, ensure_lake_table(spark, db, short, paths.lake))
     progress = table(spark, data_dir, "ingest_progress").select(*[f.name for f in PROGRESS_SCHEMA.fields])
     progress.write.mode("append").parquet(paths.progress)
     return paths
