@@ -118,3 +118,70 @@ def encode_record(values: dict, schema_json: str) -> bytes:
             b = v.encode("utf-8")
             out += write_long(len(b)) + b
     return bytes(out)
+
+
+def split_csv(line: str) -> list[str]:
+    """Fields of a CSV line: commas outside double quotes split; quotes removed."""
+    fields, cur, quoted = [], [], False
+    i = 0
+    while i < len(line):
+        ch = line[i]
+        if quoted:
+            if ch == '"' and i + 1 < len(line) and line[i + 1] == '"':
+                cur.append('"')
+                i += 1
+            elif ch == '"':
+                quoted = False
+            else:
+                cur.append(ch)
+        elif ch == '"':
+            quoted = True
+        elif ch == ",":
+            fields.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+        i += 1
+    fields.append("".join(cur))
+    return fields
+
+
+def parse_line(line: str):
+    """(verdict, typed values or None) of one CSV data line."""
+    import datetime as dt
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    f = split_csv(line)
+    if len(f) != 9:
+        return "field_count", None
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})( UTC)?", f[0])
+    try:
+        t = dt.datetime(*[int(x) for x in m.groups()[:6]]) if m else None
+    except ValueError:
+        t = None
+    if t is None:
+        return "bad_time", None
+    ints = []
+    bad = False
+    for x in (f[2], f[3], f[7]):
+        if x == "":
+            ints.append(None)
+        elif re.fullmatch(r"[+-]?[0-9]+", x) and -(2**63) <= int(x) < 2**63:
+            ints.append(int(x))
+        else:
+            bad = True
+    price = None
+    if f[6] != "":
+        if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", f[6]):
+            bad = True
+        else:
+            try:
+                price = Decimal(f[6]).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            except InvalidOperation:
+                price = None
+    if bad:
+        return "bad_number", None
+    if f[6] != "" and (price is None or abs(price) > Decimal("99999999.99")):
+        return "price_range", None
+    return "ok", (t, f[1], ints[0], ints[1], f[4], f[5], price, ints[2], f[8])
