@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.frames import scale_price, wall_clock_millis
+from changelake.operators.sequence import number_rows
 from changelake.schemas import SOURCE_COLUMNS
 
 VALUE_COLUMNS = [c for c in SOURCE_COLUMNS if c != "id"]
@@ -164,15 +165,22 @@ def apply_updates(target: DataFrame, requests: DataFrame, key: str = "id") -> Da
     return joined.select(*[replaced.get(c, F.col(c)).alias(c) for c in target.columns])
 
 
-def sample_exact(rows: DataFrame, n: int, seed: int, key: str = "id") -> DataFrame:
+def sample_exact(rows: DataFrame, n: int, seed: int, key: str = "id", top_n_limit: int = 100_000) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, chosen by a seeded hash order.
 
-    Ordering by a 64-bit hash of (seed, key) is a seeded random permutation;
-    ``orderBy(...).limit(n)`` plans as a top-n per task, so each task keeps at
-    most n rows and one task merges them.
+    Ordering by a 64-bit hash of (seed, key) is a seeded random permutation, and
+    the first n rows of it are the sample. Up to ``top_n_limit`` this is
+    ``orderBy(...).limit(n)``, planned as a top-n per task. Larger samples number
+    rows in hash order with the bucketed numbering instead, so no task holds a
+    queue of n rows and no single task sorts everything.
     """
     order = F.xxhash64(F.lit(int(seed)), F.col(key))
-    return rows.orderBy(order, F.col(key)).limit(int(n))
+    if n <= top_n_limit:
+        return rows.orderBy(order, F.col(key)).limit(int(n))
+    cols = rows.columns
+    ranked = rows.withColumns({"__h": order, "__g": F.lit(0)})
+    numbered = number_rows(ranked, "__g", "__h", "__n", bucket=1 << 44, tie_col=key)
+    return numbered.where(F.col("__n") <= F.lit(int(n))).select(*cols)
 
 
 def unwrap_envelopes(envelopes: DataFrame, tables: list[str], row_columns: list[str] = SOURCE_COLUMNS) -> DataFrame:

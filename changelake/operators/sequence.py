@@ -28,12 +28,14 @@ def number_rows(
     within_group: bool = False,
     bucket: int = BUCKET,
     where: Column | None = None,
+    tie_col: str | None = None,
 ) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in (group_col, order_col) order.
 
     With ``within_group`` numbering restarts at ``start`` for each group. When
     ``where`` is given only rows where it holds are numbered; others get null.
-    ``order_col`` must be an integer column, unique within a group.
+    ``order_col`` must be an integer column; ``tie_col`` orders rows that share
+    an ``order_col`` value.
     """
     flag = where if where is not None else F.lit(True)
     b = df.withColumns({"__b": floor_div(F.col(order_col), bucket), "__counted": flag})
@@ -44,7 +46,7 @@ def number_rows(
     else:
         w = Window.orderBy(group_col, "__b")
     counts = counts.withColumn("__before", F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    local_w = Window.partitionBy(group_col, "__b", "__counted").orderBy(order_col)
+    local_w = Window.partitionBy(group_col, "__b", "__counted").orderBy(order_col, *([tie_col] if tie_col else []))
     local = b.withColumn("__rn", F.row_number().over(local_w))
     joined = local.join(counts.select(group_col, "__b", "__before"), [group_col, "__b"], "left")
     start_col = start if isinstance(start, Column) else F.lit(start)
