@@ -19,3 +19,24 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+# Modules whose functions run inside Python workers (mapInArrow). They are
+# pickled by value, so executors run them without the package installed.
+WORKER_MODULES = (
+    "changelake.functions.avro",
+    "changelake.operators.validate",
+    "changelake.operators.audit",
+    "changelake.operators.encode",
+)
+
+
+def _ship_worker_code() -> None:
+    import importlib
+
+    from pyspark import cloudpickle
+
+    for name in WORKER_MODULES:
+        cloudpickle.register_pickle_by_value(importlib.import_module(name))
+
+
+_ship_worker_code()

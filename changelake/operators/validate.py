@@ -36,7 +36,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from changelake.functions.avro import AvroField, decode_records, parse_flat_schema
+from changelake.functions.avro import AvroField, arrow_type, decode_records, parse_flat_schema
 from changelake.functions.frames import (
     VERDICTS,
     frame_payload,
@@ -114,43 +114,61 @@ def tag_frames(log: DataFrame) -> DataFrame:
     )
 
 
+# Rows per decode call: Arrow batches are gathered up to this size so that the
+# fixed cost of each vectorised pass is spread over many rows.
+DECODE_CHUNK_ROWS = 65_536
+
+
+def chunked(batches, rows: int = DECODE_CHUNK_ROWS):
+    """Regroup an iterator of Arrow record batches into batches of about ``rows`` rows."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(pending).combine_chunks().to_batches()[0]
+            pending, size = [], 0
+    if pending:
+        table = pa.Table.from_batches(pending).combine_chunks()
+        if table.num_rows:
+            yield table.to_batches()[0]
+
+
 def _decoder(schemas: dict[int, tuple[AvroField, ...]], fields: list[AvroField], value_index: int, sid_index: int, cand_index: int):
     names = [f.name for f in fields]
     types = {f.name: f for f in fields}
 
     def decode(batches):
-        from changelake.functions.avro import arrow_type
-
-        for batch in batches:
+        for batch in chunked(batches):
             n = batch.num_rows
             values = batch.column(value_index)
-            sids = batch.column(sid_index).to_numpy(zero_copy_only=False)
+            sids = batch.column(sid_index).fill_null(-1).to_numpy(zero_copy_only=False)
             cand = batch.column(cand_index).fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
-            ok = np.zeros(n, bool)
-            parts: dict[str, list[pa.Array]] = {name: [] for name in names}
-            pick = np.full(n, -1, np.int64)
-            base = 0
-            for sid, sfields in schemas.items():
-                rows = cand & (np.nan_to_num(sids.astype(float), nan=-1) == sid)
-                if not rows.any():
-                    continue
-                idx = np.nonzero(rows)[0]
-                sub = values.take(pa.array(idx))
-                sub_ok, cols = decode_records(sub, 5, sfields, np.ones(len(idx), bool))
-                ok[idx] = sub_ok
-                pick[idx] = base + np.arange(len(idx))
-                for name in names:
-                    col = cols.get(name)
-                    if col is None:
-                        col = pa.nulls(len(idx), arrow_type(types[name].type))
-                    parts[name].append(col)
-                base += len(idx)
+            present = [sid for sid in schemas if (cand & (sids == sid)).any()]
             out = [batch.column(i) for i in range(batch.num_columns)]
-            taker = pa.array(np.where(pick < 0, base, pick))
-            for name in names:
-                null_tail = pa.nulls(1, arrow_type(types[name].type))
-                full = pa.concat_arrays(parts[name] + [null_tail])
-                out.append(full.take(taker))
+            if len(present) <= 1:
+                sid = present[0] if present else None
+                rows = cand & (sids == sid) if sid is not None else np.zeros(n, bool)
+                ok, cols = decode_records(values, 5, schemas[sid], rows) if sid is not None else (rows, {})
+                for name in names:
+                    out.append(cols[name] if name in cols else pa.nulls(n, arrow_type(types[name].type)))
+            else:
+                ok = np.zeros(n, bool)
+                parts: dict[str, list[pa.Array]] = {name: [] for name in names}
+                pick = np.full(n, -1, np.int64)
+                base = 0
+                for sid in present:
+                    idx = np.nonzero(cand & (sids == sid))[0]
+                    sub_ok, cols = decode_records(values.take(pa.array(idx)), 5, schemas[sid], np.ones(len(idx), bool))
+                    ok[idx] = sub_ok
+                    pick[idx] = base + np.arange(len(idx))
+                    for name in names:
+                        parts[name].append(cols[name] if name in cols else pa.nulls(len(idx), arrow_type(types[name].type)))
+                    base += len(idx)
+                taker = pa.array(np.where(pick < 0, base, pick))
+                for name in names:
+                    full = pa.concat_arrays(parts[name] + [pa.nulls(1, arrow_type(types[name].type))])
+                    out.append(full.take(taker))
             out.append(pa.array(ok, pa.bool_()))
             yield pa.RecordBatch.from_arrays(out, names=list(batch.schema.names) + [f"__f_{x}" for x in names] + ["__body_ok"])
 

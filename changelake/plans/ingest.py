@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from changelake.operators.catalog import ensure_database, ensure_lake_table, register_dates
 from changelake.operators.offsets import MAX_LOG_PARTITIONS, offset_window, resume_points, unread
+from changelake.functions.frames import utc_date_from_micros
 from changelake.operators.validate import Contracts, classify, dead_letter_rows, flatten_events
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 from changelake.sinks.files import append_lake, append_quarantine, commit_progress, stage
@@ -37,8 +38,9 @@ from changelake.sources.tables import read_lake, read_progress, read_quarantine
 TOPIC = "cdc.public.f_events"
 POSITION = ["kafka_partition", "kafka_offset"]
 
-# Distinct event dates in one batch; collected to register partitions.
-MAX_BATCH_DATES = 1_000_000
+# (partition, date) pairs in one batch; collected to bound the anti-joins and
+# register partitions.
+MAX_SUMMARY_ROWS = 5_000_000
 
 
 class IngestStopped(RuntimeError):
@@ -80,8 +82,8 @@ class IngestRun:
     dates: list = field(default_factory=list)
 
 
-def next_batch_id(spark: SparkSession, progress_path: str, source: str) -> int:
-    progress = read_progress(spark, progress_path)
+def next_batch_id(spark: SparkSession, progress_path: str, source: str, progress: DataFrame | None = None) -> int:
+    progress = progress if progress is not None else read_progress(spark, progress_path)
     row = progress.where(F.col("source") == source).agg(F.max("batch_id")).first()
     return int(row[0] or 0) + 1
 
@@ -133,19 +135,29 @@ def load_classified(
     messages read). Progress is not committed here.
     """
     staged = stage(classified, f"{run_dir}/classified")
-    summary = staged.groupBy("partition").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).limit(MAX_LOG_PARTITIONS + 1).collect()
+    flat = flatten_events(staged, extra_fields)
+    # One pass gives each partition's offset range and the event dates of ok rows;
+    # it has one row per (partition, date) pair, bounded before it is collected.
+    is_ok = F.col("verdict") == "ok"
+    summary = (
+        staged.groupBy("partition", is_ok.alias("__ok"), F.when(is_ok, utc_date_from_micros("event_time")).alias("__date"))
+        .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count(F.lit(1)).alias("n"))
+        .limit(MAX_SUMMARY_ROWS + 1)
+        .collect()
+    )
+    if len(summary) > MAX_SUMMARY_ROWS:
+        raise ValueError("batch spans too many (partition, date) pairs; read it in smaller runs")
     read_count = sum(int(r["n"]) for r in summary)
     if not summary:
         empty_lake = spark.createDataFrame([], LAKE_SCHEMA)
         return empty_lake, spark.createDataFrame([], QUARANTINE_SCHEMA), {}, [], 0
-    lo = {int(r["partition"]): int(r["lo"]) for r in summary}
-    hi = {int(r["partition"]): int(r["hi"]) + 1 for r in summary}
-    flat = flatten_events(staged, extra_fields)
-    dates = [r["date"] for r in flat.select("date").distinct().limit(MAX_BATCH_DATES + 1).collect()]
-    if len(dates) > MAX_BATCH_DATES:
-        raise ValueError("batch spans too many dates to register")
+    lo: dict[int, int] = {}
+    hi: dict[int, int] = {}
+    for r in summary:
+        p = int(r["partition"])
+        lo[p] = min(lo.get(p, r["lo"]), int(r["lo"]))
+        hi[p] = max(hi.get(p, r["hi"] + 1), int(r["hi"]) + 1)
+    dates = sorted({r["__date"] for r in summary if r["__ok"]}, key=lambda d: (d is None, d))
     lake = read_lake(spark, paths.lake)
     new_rows = not_yet_stored(flat, lake, lo, hi, dates)
     out_cols = LAKE_COLUMNS + list(extra_fields or [])
@@ -187,7 +199,7 @@ def ingest_increment(
     """
     progress = read_progress(spark, paths.progress)
     lower = {} if ignore_progress else resume_points(progress, source)
-    batch_id = next_batch_id(spark, paths.progress, source)
+    batch_id = next_batch_id(spark, paths.progress, source, progress)
     batch = unread(log, lower)
     if limit_per_partition:
         upper = cutoffs(batch, limit_per_partition)

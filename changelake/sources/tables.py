@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changelake.schemas import LAKE_SCHEMA, PROGRESS_SCHEMA, QUARANTINE_SCHEMA
-from changelake.session import has_data_files
+from changelake.session import path_exists
 
 
 def read_table_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,7 +16,7 @@ def read_table_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet data under ``path`` with ``schema``; empty when nothing is there yet."""
-    if not has_data_files(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
