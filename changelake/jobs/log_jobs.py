@@ -15,9 +15,9 @@ from changelake.operators import audit, offsets, state
 from changelake.operators.encode import encode_frames, lake_rows_as_records
 from changelake.operators.validate import classify, dead_letter_rows, flatten_events, tag_frames, verdict_counts
 from changelake.plans.ingest import IngestStopped, ingest_increment, ingest_until_caught_up
-from changelake.schemas import LAKE_COLUMNS
+from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 from changelake.sinks.files import append_lake, append_quarantine
-from changelake.sources.tables import read_lake, read_quarantine
+from changelake.sources.tables import empty_frame, read_lake, read_quarantine
 
 
 def split_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def ingest_until_caught_up_job(spark: SparkSession, data_dir: str, limit: int =
     runs = ingest_until_caught_up(spark, common.log(spark, data_dir), common.contracts(spark, data_dir), paths, limit)
     parts = [r.appended.withColumn("run_no", F.lit(i + 1).cast("bigint")) for i, r in enumerate(runs)]
     if not parts:
-        return spark.createDataFrame([], read_lake(spark, paths.lake).schema).withColumn("run_no", F.lit(0).cast("bigint"))
+        return empty_frame(spark, LAKE_SCHEMA).withColumn("run_no", F.lit(0).cast("bigint"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -24,6 +24,7 @@ from changelake.schemas import PROGRESS_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from changelake.session import new_run_dir
 from changelake.sinks.files import stage
 from changelake.sources.log import read_log_files
+from changelake.sources.tables import empty_frame
 
 LISTED_TABLES = ["public.f_events"]
 LOG_PARTITIONS = 6
@@ -73,7 +74,7 @@ def load_event_files_batched_job(spark: SparkSession, data_dir: str, batch_size:
     runs = load_event_files_batched(spark, _lines(spark, data_dir), paths, batch_size, max_batches)
     parts = [df.withColumn("run_no", F.lit(r + 1).cast("bigint")) for r, batches in enumerate(runs) for df in batches]
     if not parts:
-        return spark.createDataFrame([], SOURCE_SCHEMA).withColumn("run_no", F.lit(0).cast("bigint"))
+        return empty_frame(spark, SOURCE_SCHEMA).withColumn("run_no", F.lit(0).cast("bigint"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

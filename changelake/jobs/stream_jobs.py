@@ -15,6 +15,7 @@ from changelake.plans.load import SourcePaths, read_source
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, PROGRESS_SCHEMA
 from changelake.session import has_data_files, new_run_dir
 from changelake.sources.log import stream_log_files
+from changelake.sources.tables import empty_frame
 from changelake.streaming import ingest as streams
 
 VERDICT_COUNT_SCHEMA = StructType(
@@ -41,7 +42,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     pattern = paths.staging + "/epoch-*/increment"
     if not has_data_files(spark, paths.staging):
-        return spark.createDataFrame([], LAKE_SCHEMA)
+        return empty_frame(spark, LAKE_SCHEMA)
     return spark.read.schema(LAKE_SCHEMA).parquet(pattern).select(*LAKE_COLUMNS)
 
 

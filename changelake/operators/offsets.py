@@ -16,7 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
 from changelake.functions.frames import format_bytes
+from changelake.sources.tables import literal_rows
 
 # A topic's partition count is small; refuse to collect more resume points than this.
 MAX_LOG_PARTITIONS = 100_000
@@ -125,9 +128,8 @@ def unread(log: DataFrame, lower: dict[int, int], upper: dict[int, int] | None =
         return log.where(offset_window(lower, upper))
     spark = log.sparkSession
     upper = upper or {}
-    bounds = spark.createDataFrame(
-        [(p, lower.get(p), upper.get(p)) for p in sorted(parts)], "partition int, __lo bigint, __hi bigint"
-    )
+    schema = StructType([StructField("partition", IntegerType()), StructField("__lo", LongType()), StructField("__hi", LongType())])
+    bounds = literal_rows(spark, [(p, lower.get(p), upper.get(p)) for p in sorted(parts)], schema)
     joined = log.join(bounds, "partition", "left")
     keep = (F.col("__lo").isNull() | (F.col("offset") >= F.col("__lo"))) & (
         F.col("__hi").isNull() | (F.col("offset") < F.col("__hi"))

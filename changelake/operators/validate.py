@@ -37,6 +37,7 @@ from pyspark.sql.types import (
 )
 
 from changelake.functions.avro import AvroField, arrow_type, decode_records, parse_flat_schema
+from changelake.sources.tables import literal_rows
 from changelake.functions.frames import (
     VERDICTS,
     frame_payload,
@@ -275,7 +276,7 @@ def verdict_counts(classified: DataFrame) -> DataFrame:
     """Messages per verdict, one row for each of the six verdicts, 0 when none."""
     counts = classified.groupBy("verdict").agg(F.count(F.lit(1)).alias("messages"))
     spark = classified.sparkSession
-    names = spark.createDataFrame([(v,) for v in VERDICTS], "verdict string")
+    names = literal_rows(spark, [(v,) for v in VERDICTS], StructType([StructField("verdict", StringType())]))
     return names.join(F.broadcast(counts), "verdict", "left").select(
         "verdict", F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages")
     )

@@ -33,7 +33,7 @@ from changelake.functions.frames import utc_date_from_micros
 from changelake.operators.validate import Contracts, classify, dead_letter_rows, flatten_events
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 from changelake.sinks.files import append_lake, append_quarantine, commit_progress, stage
-from changelake.sources.tables import read_lake, read_progress, read_quarantine
+from changelake.sources.tables import empty_frame, read_lake, read_progress, read_quarantine
 
 TOPIC = "cdc.public.f_events"
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -149,8 +149,8 @@ def load_classified(
         raise ValueError("batch spans too many (partition, date) pairs; read it in smaller runs")
     read_count = sum(int(r["n"]) for r in summary)
     if not summary:
-        empty_lake = spark.createDataFrame([], LAKE_SCHEMA)
-        return empty_lake, spark.createDataFrame([], QUARANTINE_SCHEMA), {}, [], 0
+        empty_lake = empty_frame(spark, LAKE_SCHEMA)
+        return empty_lake, empty_frame(spark, QUARANTINE_SCHEMA), {}, [], 0
     lo: dict[int, int] = {}
     hi: dict[int, int] = {}
     for r in summary:

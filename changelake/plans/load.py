@@ -23,7 +23,7 @@ from changelake.operators.loading import assign_ids, parse_lines, quarantined_li
 from changelake.operators.sequence import number_rows
 from changelake.schemas import CSV_QUARANTINE_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from changelake.sinks.files import commit_progress, stage
-from changelake.sources.tables import read_or_empty, read_progress
+from changelake.sources.tables import empty_frame, read_or_empty, read_progress
 
 # Files per load whose positions are collected to commit; a file holds many records.
 MAX_FILES_PER_COMMIT = 1_000_000
@@ -88,7 +88,7 @@ def load_event_files(spark: SparkSession, lines: DataFrame, paths: SourcePaths,
     parsed = parse_lines(remaining_records(lines, progress))
     staged = stage(assign_ids(parsed, start), f"{paths.staging}/load-{load_id:08d}")
     if staged.limit(1).count() == 0:
-        return spark.createDataFrame([], SOURCE_SCHEMA)
+        return empty_frame(spark, SOURCE_SCHEMA)
     loaded = _write_load(source_rows(staged), quarantined_lines(staged), paths, load_id)
     _commit_files(spark, staged, paths, load_id)
     return loaded
@@ -139,7 +139,7 @@ def reset_source_table(spark: SparkSession, paths: SourcePaths) -> DataFrame:
     commit at position 0, so the next load starts every file over and ids
     restart at 1. Log progress is untouched.
     """
-    spark.createDataFrame([], SOURCE_SCHEMA).write.mode("overwrite").parquet(paths.table)
+    empty_frame(spark, SOURCE_SCHEMA).write.mode("overwrite").parquet(paths.table)
     progress = read_progress(spark, paths.progress)
     files = [r[0] for r in progress.where(~F.col("source").startswith("cdc.")).select("source").distinct().collect()]
     commit_progress(spark, paths.progress, [(f, 0, 0) for f in files], next_load_id(spark, paths))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.schemas import LAKE_COLUMNS, PROGRESS_SCHEMA, QUARANTINE_COLUMNS
+from changelake.sources.tables import literal_rows
 
 
 def append_partitioned(df: DataFrame, path: str, column: str = "date") -> None:
@@ -47,4 +48,4 @@ def commit_progress(spark: SparkSession, path: str, source_positions: list[tuple
         return
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(s, int(p), int(pos), int(batch_id), now) for s, p, pos in source_positions]
-    spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    literal_rows(spark, rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.schemas import LAKE_SCHEMA, PROGRESS_SCHEMA, QUARANTINE_SCHEMA
@@ -14,10 +15,28 @@ def read_table_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame with ``schema``, planned on the JVM alone."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A small DataFrame of literal ``rows``, built on the JVM without a Python RDD.
+
+    For bounded driver-side tables such as progress commits or a list of names.
+    """
+    if not rows:
+        return empty_frame(spark, schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet data under ``path`` with ``schema``; empty when nothing is there yet."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 

@@ -33,7 +33,7 @@ from changelake.plans.load import SourcePaths, load_event_files
 from changelake.schemas import LAKE_COLUMNS
 from changelake.session import hadoop_path
 from changelake.sinks.files import commit_progress
-from changelake.sources.tables import read_progress
+from changelake.sources.tables import empty_frame, read_progress
 
 
 def _start(df: DataFrame, checkpoint: str, fn: Callable, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
@@ -176,7 +176,7 @@ def read_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame:
     """The newest complete snapshot a streaming sink wrote, or an empty table."""
     path = latest_snapshot(spark, folder)
     if path is None:
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
