@@ -63,6 +63,16 @@ def encode_lake_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return framed.select("kafka_partition", "kafka_offset", "key", "value")
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters per partition, verdict and schema id, with their offset span."""
+    return audit.quarantine_summary(dead_letter_rows(common.classified(spark, data_dir, decode=False)))
+
+
+def schema_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per schema id and log partition, with their share of the partition."""
+    return audit.schema_usage(common.classified(spark, data_dir, decode=False))
+
+
 def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, bytes, offsets and share per log partition."""
     return audit.partition_skew(common.log(spark, data_dir))

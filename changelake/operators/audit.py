@@ -181,3 +181,20 @@ def lake_log_reconciliation(classified: DataFrame, lake: DataFrame) -> DataFrame
         (F.col("log_ok") - F.col("in_both")).cast("bigint").alias("log_only"),
         F.col("lake_only").cast("bigint").alias("lake_only"),
     )
+
+
+def quarantine_summary(dead_letters: DataFrame) -> DataFrame:
+    """Dead letters per log partition, verdict and schema id, with their offset span."""
+    return dead_letters.groupBy("kafka_partition", "verdict", "schema_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"),
+    )
+
+
+def schema_usage(classified: DataFrame) -> DataFrame:
+    """Messages per schema id (null for unreadable frames) and log partition, with their share."""
+    per = classified.groupBy("schema_id", "partition").agg(F.count(F.lit(1)).alias("messages"))
+    # One row per (schema id, partition): small, so an unpartitioned window is cheap.
+    in_partition = F.sum("messages").over(Window.partitionBy("partition"))
+    return per.select("schema_id", "partition", "messages", (F.col("messages") / in_partition).alias("share_of_partition"))

@@ -33,6 +33,7 @@ from changelake.plans.load import SourcePaths, load_event_files
 from changelake.schemas import LAKE_COLUMNS
 from changelake.session import hadoop_path
 from changelake.sinks.files import commit_progress
+from changelake.sources.csv import file_lines, files_as_text
 from changelake.sources.tables import empty_frame, read_progress
 
 
@@ -181,30 +182,11 @@ def read_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 
 def csv_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving CSV files as rows of (file_name, text), one row per whole file.
-
-    Files may sit directly in ``folder`` or in ``file_name=<name>`` sub-folders,
-    the layout Spark's partitioned writer produces; the name comes from that
-    sub-folder when present, else from the file itself.
-    """
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    """Arriving CSV files as rows of (file_name, text), one row per whole file."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(folder)
-    path = F.col("_metadata.file_path")
-    folder_name = F.url_decode(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+$", 1))
-    name = F.when(folder_name != "", folder_name).otherwise(F.col("_metadata.file_name"))
-    return raw.select(name.alias("file_name"), F.col("value").alias("text"))
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """Whole-file rows split into (file_name, line_no, line); line_no counts from 1.
-
-    A file's final line break ends its last line rather than starting a new one.
-    """
-    body = F.when(F.col("text").endswith("\n"), F.expr("substring(text, 1, length(text) - 1)")).otherwise(F.col("text"))
-    split = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("__pos", "line"))
-    return split.select("file_name", (F.col("__pos") + 1).cast("bigint").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line"))
+    return files_as_text(reader, folder)
 
 
 def stream_event_files(

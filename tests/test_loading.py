@@ -147,3 +147,18 @@ def test_summary_law_and_repeated_lines(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/event_lines.parquet")
     counts = {r["file_name"]: r["c"] - 1 for r in lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert per_file == counts
+
+
+def test_export_files_read_back_line_for_line(spark, data_root):
+    import os
+
+    from changelake.sources.csv import read_event_files
+
+    for folder in ("sf0.01", "odd"):
+        lines = spark.read.parquet(os.path.join(data_root, folder, "event_lines.parquet")).select("file_name", "line_no", "line")
+        out = new_run_dir(spark, "t-files-read") + "/files"
+        lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line").write.partitionBy(
+            "file_name"
+        ).text(out)
+        back = read_event_files(spark, out)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))

@@ -135,3 +135,21 @@ def test_flatten_keeps_only_ok(spark):
     contracts = load_contracts(_contracts_df(spark))
     flat = flatten_events(classify(_log(spark, [GOLDEN_1, None, GOLDEN_2]), contracts)).collect()
     assert sorted(r["id"] for r in flat) == [1, 2]
+
+
+def test_quarantine_and_schema_reports_match_reference(spark, sf001):
+    contracts = {r["schema_id"]: r["schema_json"] for r in spark.read.parquet(f"{sf001}/schema_contracts.parquet").collect() if r["accepted"]}
+    per_reason, per_schema, per_partition = {}, {}, {}
+    for r in common.log(spark, sf001).select("partition", "offset", "value").collect():
+        sid, verdict, _ = brute.verdict(r["value"], contracts)
+        per_partition[r["partition"]] = per_partition.get(r["partition"], 0) + 1
+        per_schema[(sid, r["partition"])] = per_schema.get((sid, r["partition"]), 0) + 1
+        if verdict != "ok":
+            key = (r["partition"], verdict, sid)
+            lo, hi, n = per_reason.get(key, (r["offset"], r["offset"], 0))
+            per_reason[key] = (min(lo, r["offset"]), max(hi, r["offset"]), n + 1)
+    got = {(r["kafka_partition"], r["verdict"], r["schema_id"]): (r["first_offset"], r["last_offset"], r["messages"]) for r in log_jobs.quarantine_summary(spark, sf001).collect()}
+    assert got == per_reason
+    usage = {(r["schema_id"], r["partition"]): (r["messages"], r["share_of_partition"]) for r in log_jobs.schema_usage_report(spark, sf001).collect()}
+    assert {k: v[0] for k, v in usage.items()} == per_schema
+    assert all(abs(v[1] - v[0] / per_partition[k[1]]) < 1e-12 for k, v in usage.items())
