@@ -17,7 +17,7 @@ from changelake.plans.ingest import LakePaths
 from changelake.schemas import LAKE_COLUMNS, LOG_SCHEMA, PROGRESS_SCHEMA
 from changelake.session import new_run_dir
 from changelake.sinks.files import append_lake
-from changelake.sources.tables import read_table_folder
+from changelake.sources.tables import read_table_folder, spread
 
 TOPIC = "cdc.public.f_events"
 VALUE_SCHEMA_ID = 7
@@ -31,7 +31,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "change_log").select(*[f.name for f in LOG_SCHEMA.fields])
+    return spread(table(spark, data_dir, "change_log").select(*[f.name for f in LOG_SCHEMA.fields]))
 
 
 def contracts(spark: SparkSession, data_dir: str, accepted_ids: list[int] | None = None) -> Contracts:

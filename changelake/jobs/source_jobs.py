@@ -24,14 +24,14 @@ from changelake.schemas import PROGRESS_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from changelake.session import new_run_dir
 from changelake.sinks.files import stage
 from changelake.sources.log import read_log_files
-from changelake.sources.tables import empty_frame
+from changelake.sources.tables import empty_frame, spread
 
 LISTED_TABLES = ["public.f_events"]
 LOG_PARTITIONS = 6
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.table(spark, data_dir, "event_lines").select("file_name", "line_no", "line")
+    return spread(common.table(spark, data_dir, "event_lines").select("file_name", "line_no", "line"))
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ CSV_HEADER = "event_time,event_type,product_id,category_id,category_code,brand,p
 
 # A comma followed by an even number of quotes up to the end is outside quotes.
 FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})( UTC)?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 PRICE_LIMIT = "99999999.99"
@@ -44,19 +44,24 @@ FROM g JOIN f ON g.line = f.line AND f.rn = 1
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields: split on commas outside quotes, quotes removed."""
-    parts = F.split(line, FIELD_SEPARATOR, -1)
-    return F.transform(
-        parts,
+    """The line's fields: split on commas outside quotes, quotes removed.
+
+    Lines without a quote take a plain split; only quoted lines pay for the
+    quote-aware pattern and the per-field unquoting.
+    """
+    quoted = F.transform(
+        F.split(line, FIELD_SEPARATOR, -1),
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def _time(text: Column) -> Column:
-    parts = [F.regexp_extract(text, TIME_PATTERN, i).cast("int") for i in range(1, 7)]
+    """Event time as written; fields sit at fixed places once the shape matches."""
+    parts = [F.substring(text, start, width).cast("int") for start, width in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(text.rlike(TIME_PATTERN), F.try_make_timestamp_ntz(*parts))
 
 

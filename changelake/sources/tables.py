@@ -10,6 +10,19 @@ from changelake.schemas import LAKE_SCHEMA, PROGRESS_SCHEMA, QUARANTINE_SCHEMA
 from changelake.session import path_exists
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism).
+
+    A large input already has many file splits and passes through untouched; only
+    an input with fewer splits than that, such as one small file, is repartitioned,
+    so CPU-heavy steps after it use every core.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_table_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``{folder}/{name}.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
