@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.operators.catalog import ensure_database, ensure_lake_table, register_dates
-from changelake.operators.offsets import MAX_LOG_PARTITIONS, offset_window, resume_points, unread
+from changelake.operators.offsets import MAX_LOG_PARTITIONS, offset_window, progress_positions, unread
 from changelake.functions.frames import utc_date_from_micros
 from changelake.operators.validate import Contracts, classify, dead_letter_rows, flatten_events
-from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
+from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, QUARANTINE_SCHEMA
 from changelake.sinks.files import append_lake, append_quarantine, commit_progress, stage
 from changelake.sources.tables import empty_frame, read_lake, read_progress, read_quarantine
 
@@ -88,6 +88,19 @@ def next_batch_id(spark: SparkSession, progress_path: str, source: str, progress
     return int(row[0] or 0) + 1
 
 
+def resume_points_and_batch(progress: DataFrame, source: str) -> dict[int, tuple[int, int]]:
+    """(latest batch id, next position) per partition of ``source``, in one small collect."""
+    rows = (
+        progress_positions(progress.where(F.col("source") == source))
+        .select("partition", "batch_id", "position")
+        .limit(MAX_LOG_PARTITIONS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_LOG_PARTITIONS:
+        raise ValueError(f"more than {MAX_LOG_PARTITIONS} partitions committed for {source}")
+    return {int(r["partition"]): (int(r["batch_id"]), int(r["position"])) for r in rows}
+
+
 def cutoffs(batch: DataFrame, limit: int) -> dict[int, int]:
     """Exclusive upper offset per partition that keeps the first ``limit`` messages.
 
@@ -162,9 +175,11 @@ def load_classified(
     new_rows = not_yet_stored(flat, lake, lo, hi, dates)
     out_cols = LAKE_COLUMNS + list(extra_fields or [])
     increment = stage(new_rows.select(*out_cols), f"{run_dir}/increment")
-    rejects = not_yet_stored(dead_letter_rows(staged), read_quarantine(spark, paths.quarantine), lo, hi)
-    dead = stage(rejects.select(*QUARANTINE_COLUMNS), f"{run_dir}/dead_letters")
-    append_quarantine(dead, paths.quarantine)
+    # The anti-join is planned against the quarantine as it stands before this
+    # append, so rejects can be appended straight from it.
+    quarantine = read_quarantine(spark, paths.quarantine)
+    append_quarantine(not_yet_stored(dead_letter_rows(staged), quarantine, lo, hi), paths.quarantine)
+    dead = read_quarantine(spark, paths.quarantine).where(offset_window(lo, hi, "kafka_partition", "kafka_offset", others=False))
     if stop_after == "quarantine":
         raise IngestStopped("stopped after the quarantine append", increment.limit(0))
     append_lake(increment, paths.lake)
@@ -197,9 +212,9 @@ def ingest_increment(
     step (``quarantine``, ``append``, ``register``) after which the run raises
     ``IngestStopped``, to rehearse recovery.
     """
-    progress = read_progress(spark, paths.progress)
-    lower = {} if ignore_progress else resume_points(progress, source)
-    batch_id = next_batch_id(spark, paths.progress, source, progress)
+    committed = resume_points_and_batch(read_progress(spark, paths.progress), source)
+    lower = {} if ignore_progress else {p: pos for p, (_, pos) in committed.items()}
+    batch_id = max([b for b, _ in committed.values()], default=0) + 1
     batch = unread(log, lower)
     if limit_per_partition:
         upper = cutoffs(batch, limit_per_partition)
