@@ -6,8 +6,9 @@ here is idempotent under a replayed micro-batch:
 * the lake ingest reuses the batch plan, whose anti-joins on log position skip
   what an earlier attempt already appended;
 * state and report tables are written as one snapshot folder per epoch, built
-  from the last complete snapshot before it, so a replay rewrites the same
-  folder with the same content;
+  from the last complete snapshot before it and the micro-batch's updates staged
+  on shared storage, so a replay rewrites the same folder with the same content
+  and a lost executor re-reads files instead of recomputing stateful output;
 * the CSV load skips records up to each file's committed position.
 
 Stateful steps (latest version per id, counts per window or per day) are
@@ -32,7 +33,7 @@ from changelake.plans.ingest import TOPIC, LakePaths, load_classified, next_batc
 from changelake.plans.load import SourcePaths, load_event_files
 from changelake.schemas import LAKE_COLUMNS
 from changelake.session import hadoop_path
-from changelake.sinks.files import commit_progress
+from changelake.sinks.files import commit_progress, stage
 from changelake.sources.csv import file_lines, files_as_text
 from changelake.sources.tables import empty_frame, read_progress
 
@@ -117,16 +118,13 @@ def stream_latest_state(
     def each(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         prev_path = latest_snapshot(session, state_dir, before=epoch)
-        updates = batch.select(*LAKE_COLUMNS).persist()
-        try:
-            if prev_path is None:
-                merged = updates
-            else:
-                prev = session.read.parquet(prev_path).select(*LAKE_COLUMNS)
-                merged = prev.join(updates.select("id"), "id", "left_anti").unionByName(updates)
-            merged.where(~F.col("op").eqNullSafe("d")).write.mode("overwrite").parquet(f"{state_dir}/epoch={epoch:010d}")
-        finally:
-            updates.unpersist()
+        updates = stage(batch.select(*LAKE_COLUMNS), f"{state_dir}/_updates/epoch={epoch:010d}")
+        if prev_path is None:
+            merged = updates
+        else:
+            prev = session.read.parquet(prev_path).select(*LAKE_COLUMNS)
+            merged = prev.join(updates.select("id"), "id", "left_anti").unionByName(updates)
+        merged.where(~F.col("op").eqNullSafe("d")).write.mode("overwrite").parquet(f"{state_dir}/epoch={epoch:010d}")
 
     return _start(changed, checkpoint, each, trigger, output_mode="update")
 
@@ -137,17 +135,14 @@ def _snapshot_counts(keys: list[str], table_dir: str):
     def each(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         prev_path = latest_snapshot(session, table_dir, before=epoch)
-        updates = batch.persist()
-        try:
-            if prev_path is None:
-                merged = updates
-            else:
-                prev = session.read.parquet(prev_path)
-                cond = reduce(lambda a, b: a & b, [prev[k].eqNullSafe(updates[k]) for k in keys])
-                merged = prev.join(updates, cond, "left_anti").unionByName(updates)
-            merged.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch:010d}")
-        finally:
-            updates.unpersist()
+        updates = stage(batch, f"{table_dir}/_updates/epoch={epoch:010d}")
+        if prev_path is None:
+            merged = updates
+        else:
+            prev = session.read.parquet(prev_path)
+            cond = reduce(lambda a, b: a & b, [prev[k].eqNullSafe(updates[k]) for k in keys])
+            merged = prev.join(updates, cond, "left_anti").unionByName(updates)
+        merged.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch:010d}")
 
     return each
 
