@@ -74,6 +74,11 @@ def utc_date_from_micros(micros: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(m, MICROS_PER_DAY).cast("int"))
 
 
+def partition_date(micros: Column | str) -> Column:
+    """The lake's partition value: the event's UTC calendar day; NULL stays NULL."""
+    return utc_date_from_micros(micros)
+
+
 def utc_date_from_millis(millis: Column | str) -> Column:
     """UTC calendar date of epoch milliseconds, independent of the session zone."""
     m = _c(millis)

@@ -43,7 +43,7 @@ def daily_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rows in the lake, repeats and null dates included."""
-    return analytics.row_count(common.lake_events(spark, data_dir))
+    return analytics.count_rows(common.lake_events(spark, data_dir))
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ def daily_summary(rows: DataFrame, count_name: str = "changes") -> DataFrame:
     )
 
 
-def row_count(rows: DataFrame) -> DataFrame:
+def count_rows(rows: DataFrame) -> DataFrame:
+    """One row: the number of rows, counted in one pass with partial counts per task."""
     return rows.agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -183,20 +183,37 @@ def sample_exact(rows: DataFrame, n: int, seed: int, key: str = "id", top_n_limi
     return numbered.where(F.col("__n") <= F.lit(int(n))).select(*cols)
 
 
+def drop_tombstones(envelopes: DataFrame) -> DataFrame:
+    """Remove tombstones: the null-operation records that follow deletes."""
+    return envelopes.where(F.col("op").isNotNull())
+
+
+def route_tables(envelopes: DataFrame, tables: list[str], prefix: str = "cdc") -> DataFrame:
+    """Keep envelopes of the listed ``schema.table`` names and add their topic name."""
+    name = F.concat_ws(".", F.col("source.schema"), F.col("source.table"))
+    topic = F.concat_ws(".", F.lit(prefix), F.col("source.schema"), F.col("source.table"))
+    return envelopes.where(name.isin(list(tables))).withColumn("topic", topic)
+
+
+def unwrap_envelope(envelopes: DataFrame, row_columns: list[str] = SOURCE_COLUMNS, deletes: str = "keep") -> DataFrame:
+    """Replace the before/after envelope by the row image, keeping op and capture time.
+
+    Creates, snapshot reads and updates take ``after``; deletes take ``before``
+    (``deletes="keep"``) or are left out (``deletes="drop"``).
+    """
+    rows = envelopes if deletes == "keep" else envelopes.where(F.col("op") != "d")
+    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    extra = [c for c in ("lsn", "topic") if c in envelopes.columns]
+    return rows.select(*extra, "op", "ts_ms", *[image[c].alias(c) for c in row_columns])
+
+
 def unwrap_envelopes(envelopes: DataFrame, tables: list[str], row_columns: list[str] = SOURCE_COLUMNS) -> DataFrame:
     """Flatten envelopes to row images with op, capture time, position and topic.
 
-    Tombstones (null op) are dropped; only listed ``schema.table`` names are
-    kept. Creates, snapshot reads and updates take ``after``; deletes take
-    ``before``.
+    Tombstones are dropped, only listed ``schema.table`` names are kept, and
+    deletes keep the row's last image.
     """
-    name = F.concat_ws(".", F.col("source.schema"), F.col("source.table"))
-    kept = envelopes.where(F.col("op").isNotNull() & name.isin(list(tables)))
-    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
-    topic = F.concat(F.lit("cdc."), F.col("source.schema"), F.lit("."), F.col("source.table"))
-    return kept.select(
-        "lsn", topic.alias("topic"), "op", "ts_ms", *[image[c].alias(c) for c in row_columns]
-    )
+    return unwrap_envelope(route_tables(drop_tombstones(envelopes), tables), row_columns)
 
 
 def reconcile(source: DataFrame, lake_state: DataFrame, key: str = "id") -> DataFrame:

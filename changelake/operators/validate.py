@@ -256,12 +256,22 @@ def flatten_events(classified: DataFrame, extra_fields: list[str] | None = None)
         utc_date_from_micros(field("event_time", "bigint")).alias("date"),
     ]
     out += [field(name, "string").alias(name) for name in extra_fields or []]
-    return classified.where(F.col("verdict") == "ok").select(*out)
+    return accept_by_contract(classified).select(*out)
+
+
+def accept_by_contract(classified: DataFrame) -> DataFrame:
+    """Messages whose verdict is ok (the verdict is never null)."""
+    return classified.where(F.col("verdict") == "ok")
+
+
+def reject_by_contract(classified: DataFrame) -> DataFrame:
+    """Every other message: the exact complement of ``accept_by_contract``."""
+    return classified.where(F.col("verdict") != "ok")
 
 
 def dead_letter_rows(classified: DataFrame) -> DataFrame:
     """Every non-ok message unchanged, with its position, schema id and verdict."""
-    return classified.where(F.col("verdict") != "ok").select(
+    return reject_by_contract(classified).select(
         "key",
         "value",
         "topic",

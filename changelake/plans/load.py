@@ -18,8 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.frames import floor_div
-from changelake.operators.loading import assign_ids, parse_lines, quarantined_lines, remaining_records, source_rows
+from changelake.operators.loading import assign_ids, parse_lines, quarantined_lines, remaining_records, slice_batches, source_rows
 from changelake.operators.sequence import number_rows
 from changelake.schemas import CSV_QUARANTINE_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from changelake.sinks.files import commit_progress, stage
@@ -115,8 +114,7 @@ def load_event_files_batched(
         start = next_id(spark, paths, first_id)
         progress = read_progress(spark, paths.progress)
         numbered = number_rows(remaining_records(lines, progress), "file_name", "line_no", "__n")
-        numbered = numbered.withColumn("__batch", floor_div(F.col("__n") - 1, batch_size) + 1)
-        picked = parse_lines(numbered.where(F.col("__batch") <= max_batches))
+        picked = parse_lines(slice_batches(numbered, batch_size, max_batches))
         run_id = next_load_id(spark, paths)
         staged = stage(assign_ids(picked, start), f"{paths.staging}/run-{run_id:08d}")
         batches = sorted(r[0] for r in staged.select("__batch").distinct().collect())
