@@ -47,22 +47,27 @@ def lake_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest stored log offset per log partition."""
     return state.high_water_marks(common.lake_events(spark, data_dir))
 
 
 def resume_offsets(spark: SparkSession, data_dir: str, num_partitions: int = 6) -> DataFrame:
+    """Start offset per partition when adopting the lake: stored maximum + 1, or -2 (earliest)."""
     return offsets.resume_offsets(common.lake_events(spark, data_dir), num_partitions).drop("__seen")
 
 
 def offsets_json(spark: SparkSession, data_dir: str, num_partitions: int = 6) -> DataFrame:
+    """The resume offsets as the start-offsets JSON a Kafka reader takes; 'earliest' for an empty lake."""
     return offsets.offsets_json(common.lake_events(spark, data_dir), common.TOPIC, num_partitions)
 
 
 def progress_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current committed position per source and partition, from the append-only progress table."""
     return offsets.progress_positions(common.table(spark, data_dir, "ingest_progress"))
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log positions stored more than once, with copy counts and whether the copies differ."""
     return state.duplicate_positions(common.lake_events(spark, data_dir))
 
 
@@ -74,28 +79,34 @@ def deduplicate_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current row per id: the newest version by offset, without deleted ids."""
     return state.latest_state(common.lake_events(spark, data_dir))
 
 
 def point_in_time_state(spark: SparkSession, data_dir: str, as_of_ms: int = 1_710_460_800_000) -> DataFrame:
+    """State of every id as of a capture time (milliseconds since epoch)."""
     return state.point_in_time_state(common.lake_events(spark, data_dir), as_of_ms)
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity interval of every stored version of every id, with a current flag."""
     return state.version_history(common.lake_events(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date: rows, rows captured a day or more later, and the greatest lateness."""
     return audit.late_arrivals(common.lake_events(spark, data_dir))
 
 
 def change_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes per UTC hour of capture time and operation."""
     return audit.change_rate(common.lake_events(spark, data_dir))
 
 
 def odd_event_times(
     spark: SparkSession, data_dir: str, range_start: str = "2024-01-01 00:00:00", range_end: str = "2025-01-01 00:00:00"
 ) -> DataFrame:
+    """Positions whose event time is missing or outside the expected range."""
     return audit.odd_event_times(common.lake_events(spark, data_dir), range_start + "Z", range_end + "Z")
 
 
@@ -104,22 +115,27 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_state_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows and exact price total per event date and event type."""
     return analytics.daily_summary(_current(spark, data_dir), "rows")
 
 
 def distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users with changes per event date."""
     return analytics.distinct_users_per_day(common.lake_events(spark, data_dir))
 
 
 def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct users per event date, for large lakes."""
     return analytics.approx_distinct_users_per_day(common.lake_events(spark, data_dir))
 
 
 def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 50th, 90th and 99th price percentiles of current rows per event type."""
     return analytics.exact_quantiles(_current(spark, data_dir), "event_type", "price")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price percentiles of current rows per event type, for large lakes."""
     return analytics.approx_quantiles(_current(spark, data_dir), "event_type", "price")
 
 
@@ -129,21 +145,26 @@ def _views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_views(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k most viewed products among current rows, ties by smaller id."""
     return analytics.top_counts(_views(spark, data_dir), "product_id", k, "views")
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Approximate most viewed products from a frequent-items sketch, for large lakes."""
     return analytics.approx_top_counts(_views(spark, data_dir), "product_id", k, "views")
 
 
 def purchase_revenue_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and exact revenue per brand among current rows."""
     cur = _current(spark, data_dir)
     return analytics.revenue_by(cur.where(F.col("event_type") == "purchase"), "brand")
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date, how many sessions viewed, added to cart and purchased."""
     return analytics.session_funnel(_current(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: rows, users, first and last event time and purchases, over current rows."""
     return analytics.session_summary(_current(spark, data_dir))
