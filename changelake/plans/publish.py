@@ -18,7 +18,7 @@ from changelake.functions.avro import AvroField
 from changelake.operators.encode import encode_frames, source_rows_as_records
 from changelake.operators.sequence import number_rows
 from changelake.schemas import LOG_SCHEMA
-from changelake.session import has_data_files
+from changelake.session import path_exists
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
@@ -57,7 +57,7 @@ def write_log(
     a single-task sort.
     """
     placed = messages.withColumn("partition", F.pmod(F.xxhash64(F.col(partition_key)), F.lit(num_partitions)).cast("int"))
-    if has_data_files(spark, path):
+    if path_exists(spark, path):
         tops = spark.read.schema(LOG_SCHEMA).parquet(path).groupBy("partition").agg((F.max("offset") + 1).alias("__start"))
         placed = placed.join(F.broadcast(tops), "partition", "left")
     else:

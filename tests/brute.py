@@ -1,4 +1,4 @@
-"""Straightforward per-row reference implementations, used only to check results.
+"""Straightforward per-row implementations, used only to check results.
 
 They follow the written rules one message or one row at a time in plain
 Python, independently of the Spark and numpy code under test.

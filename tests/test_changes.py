@@ -21,7 +21,7 @@ def test_scale_price_rounds_in_decimals(spark):
     assert got == [Decimal("1.27"), None, Decimal("-1.27")]
 
 
-def test_price_updates_match_sequential_reference(spark, sf001):
+def test_price_updates_match_a_sequential_fold(spark, sf001):
     target = changes.snapshot(common.table(spark, sf001, "table_snapshots"), common.SNAPSHOT_NEW)
     reqs = {}
     for r in common.table(spark, sf001, "price_updates").distinct().collect():

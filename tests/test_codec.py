@@ -75,6 +75,7 @@ def test_golden_frames_encode():
     assert out[1] == GOLDEN_2[5:]
 
 
+# Bodies made up for the test by damaging the golden frames.
 @pytest.mark.parametrize(
     "body",
     [
@@ -143,7 +144,7 @@ doubles = st.one_of(st.none(), st.floats(allow_nan=False))
         max_size=20,
     )
 )
-def test_round_trip_matches_reference_encoder(records):
+def test_round_trip_matches_a_per_row_encoder(records):
     fields = parse_flat_schema(SCHEMA_7)
     cols = {}
     for name, t in FIELDS:

@@ -30,6 +30,7 @@ def _paths(spark, commits=()):
     return paths
 
 
+# Export lines made up for the test; several are deliberately malformed.
 ODD_LINES = [
     '2024-03-05 14:02:11 UTC,view,1,2,a.b,"the ""best"" one",15.12,500,s1',
     "2024-03-05 14:02:11,cart,,,,,,,",  # no UTC suffix, empty numbers and text
@@ -48,7 +49,7 @@ ODD_LINES = [
 ]
 
 
-def test_parse_matches_reference_parser(spark):
+def test_parse_matches_a_character_scanner(spark):
     df = _lines(spark, {"f.csv": ODD_LINES})
     got = {r["line_no"]: r for r in parse_lines(df.where(F.col("line_no") >= 2)).collect()}
     for i, line in enumerate(ODD_LINES):
@@ -61,7 +62,7 @@ def test_parse_matches_reference_parser(spark):
             assert all(row[c] is None for c in SOURCE_COLUMNS[1:])
 
 
-def test_parse_matches_reference_on_the_tables(spark, data_root):
+def test_parse_matches_a_character_scanner_on_the_tables(spark, data_root):
     import os
 
     for folder in ("sf0.01", "odd"):

@@ -161,7 +161,7 @@ def test_hot_keys_match_a_count_of_decoded_keys(spark, sf001):
     assert got == [(i + 1, k, c) for i, (k, c) in enumerate(order)]
 
 
-def test_capture_latency_matches_reference(spark, sf001):
+def test_capture_latency_matches_per_row_values(spark, sf001):
     ok = common.classified(spark, sf001).where(F.col("verdict") == "ok").where(F.col("__ts_ms").isNotNull())
     per = {}
     for r in ok.select("partition", "timestamp", "__ts_ms").collect():
@@ -178,7 +178,7 @@ def test_capture_latency_matches_reference(spark, sf001):
         assert abs(got[p]["mean_latency_ms"] - sum(lat) / len(lat)) < 1e-6 * max(1, abs(sum(lat) / len(lat)))
 
 
-def test_lake_log_reconciliation_matches_reference(spark, sf001):
+def test_lake_log_reconciliation_matches_set_arithmetic(spark, sf001):
     cl = common.classified(spark, sf001, decode=False).select("partition", "offset", "verdict").collect()
     lake = {(r["kafka_partition"], r["kafka_offset"]) for r in common.lake_events(spark, sf001).select("kafka_partition", "kafka_offset").collect()}
     parts = {}

@@ -29,6 +29,7 @@ def _log(spark, values):
 
 
 def test_edge_frames_get_one_verdict_each(spark):
+    # Frames made up for the test; all but the first are deliberately damaged.
     values = [
         GOLDEN_1,
         bytes.fromhex("000000000802"),
@@ -68,7 +69,7 @@ def test_no_accepted_contract_rejects_every_frame(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_verdicts_and_records_match_reference(spark, data_root, folder):
+def test_verdicts_and_records_match_per_row_decoding(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     contracts = {r["schema_id"]: r["schema_json"] for r in spark.read.parquet(f"{d}/schema_contracts.parquet").collect() if r["accepted"]}
     log_rows = spark.read.parquet(f"{d}/change_log.parquet").select("partition", "offset", "value").collect()
@@ -137,7 +138,7 @@ def test_flatten_keeps_only_ok(spark):
     assert sorted(r["id"] for r in flat) == [1, 2]
 
 
-def test_quarantine_and_schema_reports_match_reference(spark, sf001):
+def test_quarantine_and_schema_reports_match_per_row_counts(spark, sf001):
     contracts = {r["schema_id"]: r["schema_json"] for r in spark.read.parquet(f"{sf001}/schema_contracts.parquet").collect() if r["accepted"]}
     per_reason, per_schema, per_partition = {}, {}, {}
     for r in common.log(spark, sf001).select("partition", "offset", "value").collect():
