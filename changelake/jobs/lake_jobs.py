@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.jobs import common
-from changelake.operators import analytics, audit, offsets, state
+from changelake.operators import analytics, audit, catalog, offsets, state
 from changelake.operators.catalog import ensure_database, ensure_lake_table, partition_rows, recover_partitions
 from changelake.schemas import LAKE_COLUMNS
 from changelake.sinks.files import append_lake
@@ -41,6 +41,21 @@ def daily_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_summary(spark.table(table), "changes")
 
 
+#: Changes and distinct ids and products per category over a range of event dates; ``lake`` names the table.
+CATEGORY_ACTIVITY = """
+SELECT category_code, count(*) AS changes, count(DISTINCT id) AS ids, count(DISTINCT product_id) AS products
+FROM IDENTIFIER(:lake) WHERE date BETWEEN CAST(:first_day AS DATE) AND CAST(:last_day AS DATE) GROUP BY category_code
+"""
+
+
+def query_lake(
+    spark: SparkSession, data_dir: str, query: str = CATEGORY_ACTIVITY, first_day: str = "2024-03-01", last_day: str = "2024-03-31", **values
+) -> DataFrame:
+    """The rows of a caller's SQL on the registered lake. Named values are bound as data, never as SQL."""
+    table = _registered_lake(spark, data_dir, "queried-lake")
+    return catalog.query_lake(spark, query, lake=table, first_day=first_day, last_day=last_day, **values)
+
+
 def lake_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rows in the lake, repeats and null dates included."""
     return analytics.count_rows(common.lake_events(spark, data_dir))

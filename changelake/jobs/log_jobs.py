@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from changelake.functions.frames import frame_schema_id
 from changelake.jobs import common
 from changelake.operators import audit, offsets, state
 from changelake.operators.encode import encode_frames, lake_rows_as_records
@@ -17,7 +19,8 @@ from changelake.operators.validate import classify, dead_letter_rows, flatten_ev
 from changelake.plans.ingest import IngestStopped, ingest_increment, ingest_until_caught_up
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 from changelake.sinks.files import append_lake, append_quarantine
-from changelake.sources.tables import empty_frame, read_lake, read_quarantine
+from changelake.session import remove_own_folder
+from changelake.sources.tables import empty_frame, literal_rows, read_lake, read_quarantine
 
 
 def split_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per schema id and log partition, with their share of the partition."""
-    return audit.schema_usage(common.classified(spark, data_dir, decode=False))
+    return audit.schema_usage(common.log(spark, data_dir).withColumn("schema_id", frame_schema_id("value")))
 
 
 def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +136,21 @@ def ingest_until_caught_up_job(spark: SparkSession, data_dir: str, limit: int =
     return out
 
 
+def ingest_metrics(spark: SparkSession, data_dir: str, limit: int = 10_000) -> DataFrame:
+    """Per bounded ingest run: messages read, appended, quarantined and skipped as already stored.
+
+    Each run's staging is released once its counts are taken; its progress is committed by then.
+    """
+    paths = common.seeded_workspace(spark, data_dir, "ingest-metrics")
+    rows = []
+    for i, run in enumerate(ingest_until_caught_up(spark, common.log(spark, data_dir), common.contracts(spark, data_dir), paths, limit)):
+        appended, quarantined = run.appended.count(), run.dead_letters.count()
+        rows.append((i + 1, run.messages_read, appended, quarantined, run.messages_read - appended - quarantined))
+        remove_own_folder(spark, run.staging)
+    names = ("run_no", "messages_read", "appended", "quarantined", "already_stored")
+    return literal_rows(spark, rows, StructType([StructField(n, LongType()) for n in names]))
+
+
 def rebuild_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole lake from the log into a new table, ignoring progress."""
     paths = common.workspace(spark, "rebuild", "changelake.rebuilt_" + _suffix())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from changelake.jobs import common
+from changelake.plans.ingest import POSITION
 from changelake.plans.load import SourcePaths, read_source
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, PROGRESS_SCHEMA
 from changelake.session import has_data_files, new_run_dir
@@ -40,10 +41,11 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = common.seeded_workspace(spark, data_dir, "ingest-stream", None)
     q = streams.ingest_stream(spark, _log_stream(spark, data_dir), common.contracts(spark, data_dir), paths, paths.staging + "/_checkpoint")
     q.awaitTermination()
+    streams.commit_streamed(spark, paths)
     pattern = paths.staging + "/epoch-*/increment"
     if not has_data_files(spark, paths.staging):
         return empty_frame(spark, LAKE_SCHEMA)
-    return spark.read.schema(LAKE_SCHEMA).parquet(pattern).select(*LAKE_COLUMNS)
+    return spark.read.schema(LAKE_SCHEMA).parquet(pattern).select(*LAKE_COLUMNS).dropDuplicates(POSITION)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

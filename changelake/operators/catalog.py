@@ -7,8 +7,6 @@ are registered; registration adds only the dates a batch touched.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +35,11 @@ def ensure_lake_table(spark: SparkSession, db: str, table: str, path: str) -> st
     return name
 
 
-def register_dates(spark: SparkSession, table: str, dates: list[dt.date | None], chunk: int = 500) -> None:
-    """Register the given date partitions (``None`` is the null-date partition)."""
+def register_dates(spark: SparkSession, table: str, dates: list[str | None], chunk: int = 500) -> None:
+    """Register the given date partitions, as Spark writes them (``None`` is the null-date partition)."""
     specs = []
     for d in dates:
-        value = "NULL" if d is None else f"DATE'{d.isoformat()}'"
+        value = "NULL" if d is None else f"DATE'{d}'"
         specs.append(f"PARTITION (date = {value})")
     for i in range(0, len(specs), chunk):
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs[i : i + chunk]))

@@ -26,11 +26,11 @@ from changelake.schemas import EVENT_FIELDS, SOURCE_COLUMNS
 # The header line of an export file.
 CSV_HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
 
-# A comma followed by an even number of quotes up to the end is outside quotes.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Marks the commas outside quotes; text lines hold no NUL characters.
+FIELD_SEPARATOR = "\x00,\x00"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]( UTC)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 PRICE_LIMIT = "99999999.99"
 
 LOAD_VERDICTS = ["field_count", "bad_time", "bad_number", "price_range", "ok"]
@@ -47,11 +47,13 @@ FROM g JOIN f ON g.line = f.line AND f.rn = 1
 def split_fields(line: Column) -> Column:
     """The line's fields: split on commas outside quotes, quotes removed.
 
-    Lines without a quote take a plain split; only quoted lines pay for the
-    quote-aware pattern and the per-field unquoting.
+    Lines without a quote take a plain split. In others every second piece between
+    quotes is inside them, counted from the left, and only commas in the rest separate.
     """
+    outside = lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_SEPARATOR))).otherwise(piece)
+    marked = F.array_join(F.transform(F.split(line, '"', -1), outside), '"')
     quoted = F.transform(
-        F.split(line, FIELD_SEPARATOR, -1),
+        F.split(marked, FIELD_SEPARATOR, -1),
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),

@@ -10,7 +10,6 @@ document.
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -137,15 +136,6 @@ def unread(log: DataFrame, lower: dict[int, int], upper: dict[int, int] | None =
     return joined.where(keep).drop("__lo", "__hi")
 
 
-def starting_offsets_json(topic: str, lower: dict[int, int], num_partitions: int | None = None) -> str:
-    """Kafka ``startingOffsets`` text: committed positions, -2 (earliest) elsewhere."""
-    if not lower and not num_partitions:
-        return "earliest"
-    offsets = {str(p): -2 for p in range(num_partitions or 0)}
-    offsets.update({str(p): int(o) for p, o in lower.items()})
-    return json.dumps({topic: offsets})
-
-
 def resume_offsets(lake: DataFrame, num_partitions: int = 6) -> DataFrame:
     """Start offset per partition when adopting a lake: stored maximum + 1, else -2.
 

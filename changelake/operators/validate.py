@@ -121,18 +121,19 @@ DECODE_CHUNK_ROWS = 65_536
 
 
 def chunked(batches, rows: int = DECODE_CHUNK_ROWS):
-    """Regroup an iterator of Arrow record batches into batches of about ``rows`` rows."""
+    """Regroup an iterator of Arrow record batches into batches of about ``rows`` rows.
+
+    A binary column beyond 2 GiB cannot be one array, so such a group stays several batches.
+    """
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
         size += batch.num_rows
         if size >= rows:
-            yield pa.Table.from_batches(pending).combine_chunks().to_batches()[0]
+            yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
             pending, size = [], 0
     if pending:
-        table = pa.Table.from_batches(pending).combine_chunks()
-        if table.num_rows:
-            yield table.to_batches()[0]
+        yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
 
 
 def _decoder(schemas: dict[int, tuple[AvroField, ...]], fields: list[AvroField], value_index: int, sid_index: int, cand_index: int):
@@ -222,11 +223,6 @@ def classify(log: DataFrame, contracts: Contracts, decode: bool = True) -> DataF
     return result.select(*keep)
 
 
-def classify_headers(log: DataFrame, accepted_ids: list[int]) -> DataFrame:
-    """Header-only verdicts; ``None`` verdict means the body still needs checking."""
-    return log.withColumns({"schema_id": frame_schema_id("value"), "header_verdict": header_verdict("value", accepted_ids)})
-
-
 def flatten_events(classified: DataFrame, extra_fields: list[str] | None = None) -> DataFrame:
     """Decoded ok messages as lake rows: the record's fields plus position and date.
 

@@ -80,6 +80,7 @@ class IngestRun:
     dead_letters: DataFrame
     next_positions: dict[int, int] = field(default_factory=dict)
     dates: list = field(default_factory=list)
+    staging: str | None = None
 
 
 def next_batch_id(spark: SparkSession, progress_path: str, source: str, progress: DataFrame | None = None) -> int:
@@ -116,7 +117,7 @@ def cutoffs(batch: DataFrame, limit: int) -> dict[int, int]:
 
 def _date_filter(dates: list) -> F.Column:
     known = [d for d in dates if d is not None]
-    cond = F.col("date").isin(known) if known else F.lit(False)
+    cond = F.col("date").isin(*[F.expr(f"DATE'{d}'") for d in known]) if known else F.lit(False)
     if any(d is None for d in dates):
         cond = cond | F.col("date").isNull()
     return cond
@@ -150,10 +151,11 @@ def load_classified(
     staged = stage(classified, f"{run_dir}/classified")
     flat = flatten_events(staged, extra_fields)
     # One pass gives each partition's offset range and the event dates of ok rows;
-    # it has one row per (partition, date) pair, bounded before it is collected.
+    # it has one row per (partition, date) pair, bounded before it is collected. Dates
+    # travel as text, because Python has none after the year 9999.
     is_ok = F.col("verdict") == "ok"
     summary = (
-        staged.groupBy("partition", is_ok.alias("__ok"), F.when(is_ok, utc_date_from_micros("event_time")).alias("__date"))
+        staged.groupBy("partition", is_ok.alias("__ok"), F.when(is_ok, utc_date_from_micros("event_time").cast("string")).alias("__date"))
         .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count(F.lit(1)).alias("n"))
         .limit(MAX_SUMMARY_ROWS + 1)
         .collect()
@@ -170,7 +172,7 @@ def load_classified(
         p = int(r["partition"])
         lo[p] = min(lo.get(p, r["lo"]), int(r["lo"]))
         hi[p] = max(hi.get(p, r["hi"] + 1), int(r["hi"]) + 1)
-    dates = sorted({r["__date"] for r in summary if r["__ok"]}, key=lambda d: (d is None, d))
+    dates = sorted({r["__date"] for r in summary if r["__ok"]}, key=lambda d: (d is None, d or ""))
     lake = read_lake(spark, paths.lake)
     new_rows = not_yet_stored(flat, lake, lo, hi, dates)
     out_cols = LAKE_COLUMNS + list(extra_fields or [])
@@ -227,7 +229,7 @@ def ingest_increment(
     increment, dead, next_pos, dates, n = load_classified(spark, classified, paths, run_dir, stop_after=stop_after)
     if n:
         commit_progress(spark, paths.progress, [(source, p, pos) for p, pos in sorted(next_pos.items())], batch_id)
-    return IngestRun(batch_id, n, increment, dead, next_pos, dates)
+    return IngestRun(batch_id, n, increment, dead, next_pos, dates, run_dir)
 
 
 def ingest_until_caught_up(
@@ -237,13 +239,11 @@ def ingest_until_caught_up(
     paths: LakePaths,
     limit: int = 10_000,
     source: str = TOPIC,
-    max_runs: int = 1_000_000,
 ) -> list[IngestRun]:
     """Bounded runs of at most ``limit`` messages per partition until one reads nothing."""
     runs = []
-    for _ in range(max_runs):
+    while True:
         run = ingest_increment(spark, log, contracts, paths, source, limit_per_partition=limit)
         if run.messages_read == 0:
-            break
+            return runs
         runs.append(run)
-    return runs

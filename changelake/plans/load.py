@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from changelake.operators.loading import assign_ids, parse_lines, quarantined_lines, remaining_records, slice_batches, source_rows
 from changelake.operators.sequence import number_rows
 from changelake.schemas import CSV_QUARANTINE_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
-from changelake.sinks.files import commit_progress, stage
+from changelake.plans.ingest import TOPIC
+from changelake.session import has_data_files
+from changelake.sinks.files import commit_positions, stage
 from changelake.sources.tables import empty_frame, read_or_empty, read_progress
 
-# Files per load whose positions are collected to commit; a file holds many records.
-MAX_FILES_PER_COMMIT = 1_000_000
+# Sources in the progress table that are logs; all others are files.
+LOG_SOURCES = (TOPIC,)
 
 
 @dataclass(frozen=True)
@@ -49,13 +51,21 @@ def read_source(spark: SparkSession, path: str) -> DataFrame:
 
 
 def next_id(spark: SparkSession, paths: SourcePaths, first_id: int = 1) -> int:
-    top = read_source(spark, paths.table).agg(F.max("id")).first()[0]
+    """One past the greatest id of the committed loads; a load that never committed is written again."""
+    if not has_data_files(spark, paths.table):
+        return int(first_id)
+    load = F.regexp_extract("_metadata.file_path", r"/load=([0-9]+)/", 1)
+    rows = spark.read.schema(SOURCE_SCHEMA).parquet(paths.table)
+    top = rows.where((load == "") | (load.try_cast("bigint") < next_load_id(spark, paths))).agg(F.max("id")).first()[0]
     return int(top) + 1 if top is not None else int(first_id)
 
 
+def file_progress(spark: SparkSession, paths: SourcePaths) -> DataFrame:
+    return read_progress(spark, paths.progress).where(~F.col("source").isin(*LOG_SOURCES))
+
+
 def next_load_id(spark: SparkSession, paths: SourcePaths) -> int:
-    progress = read_progress(spark, paths.progress).where(~F.col("source").startswith("cdc."))
-    top = progress.agg(F.max("batch_id")).first()[0]
+    top = file_progress(spark, paths).agg(F.max("batch_id")).first()[0]
     return int(top or 0) + 1
 
 
@@ -69,10 +79,8 @@ def _write_load(rows: DataFrame, bad: DataFrame, paths: SourcePaths, load_id: in
 
 
 def _commit_files(spark: SparkSession, consumed: DataFrame, paths: SourcePaths, load_id: int) -> None:
-    rows = consumed.groupBy("file_name").agg(F.max("record").alias("__pos")).limit(MAX_FILES_PER_COMMIT + 1).collect()
-    if len(rows) > MAX_FILES_PER_COMMIT:
-        raise ValueError("too many files in one load to commit")
-    commit_progress(spark, paths.progress, [(r["file_name"], 0, int(r["__pos"])) for r in rows], load_id)
+    positions = consumed.groupBy(F.col("file_name").alias("source")).agg(F.max("record").alias("position"))
+    commit_positions(positions.withColumn("partition", F.lit(0)), paths.progress, load_id)
 
 
 def load_event_files(spark: SparkSession, lines: DataFrame, paths: SourcePaths, first_id: int | None = None) -> DataFrame:
@@ -100,7 +108,6 @@ def load_event_files_batched(
     batch_size: int = 10_000,
     max_batches: int = 1,
     first_id: int = 1,
-    max_runs: int = 1_000_000,
 ) -> list[list[DataFrame]]:
     """Runs of at most ``max_batches`` batches of ``batch_size`` records each.
 
@@ -110,7 +117,7 @@ def load_event_files_batched(
     repeat until no record is left. Returns the loaded rows per run and batch.
     """
     runs: list[list[DataFrame]] = []
-    for _ in range(max_runs):
+    while True:
         start = next_id(spark, paths, first_id)
         progress = read_progress(spark, paths.progress)
         numbered = number_rows(remaining_records(lines, progress), "file_name", "line_no", "__n")
@@ -119,7 +126,7 @@ def load_event_files_batched(
         staged = stage(assign_ids(picked, start), f"{paths.staging}/run-{run_id:08d}")
         batches = sorted(r[0] for r in staged.select("__batch").distinct().collect())
         if not batches:
-            break
+            return runs
         loaded = []
         for i, b in enumerate(batches):
             part = staged.where(F.col("__batch") == b)
@@ -127,7 +134,6 @@ def load_event_files_batched(
             loaded.append(_write_load(source_rows(part), quarantined_lines(part), paths, load_id))
             _commit_files(spark, part, paths, load_id)
         runs.append(loaded)
-    return runs
 
 
 def reset_source_table(spark: SparkSession, paths: SourcePaths) -> DataFrame:
@@ -138,7 +144,6 @@ def reset_source_table(spark: SparkSession, paths: SourcePaths) -> DataFrame:
     restart at 1. Log progress is untouched.
     """
     empty_frame(spark, SOURCE_SCHEMA).write.mode("overwrite").parquet(paths.table)
-    progress = read_progress(spark, paths.progress)
-    files = [r[0] for r in progress.where(~F.col("source").startswith("cdc.")).select("source").distinct().collect()]
-    commit_progress(spark, paths.progress, [(f, 0, 0) for f in files], next_load_id(spark, paths))
+    files = file_progress(spark, paths).select("source").distinct().withColumns({"partition": F.lit(0), "position": F.lit(0)})
+    commit_positions(files, paths.progress, next_load_id(spark, paths))
     return read_source(spark, paths.table)

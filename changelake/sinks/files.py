@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelake.schemas import LAKE_COLUMNS, PROGRESS_SCHEMA, QUARANTINE_COLUMNS
 from changelake.sources.tables import literal_rows
@@ -42,6 +43,12 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def commit_positions(positions: DataFrame, path: str, batch_id: int) -> None:
+    """Append one commit row for each row of ``positions`` (source, partition, position)."""
+    rows = positions.withColumns({"batch_id": F.lit(int(batch_id)), "committed_at": F.current_timestamp()})
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in PROGRESS_SCHEMA.fields]).write.mode("append").parquet(path)
+
+
 def commit_progress(spark: SparkSession, path: str, source_positions: list[tuple[str, int, int]], batch_id: int) -> None:
     """Append one commit row per (source, partition, next position)."""
     if not source_positions:

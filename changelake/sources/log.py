@@ -21,7 +21,7 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "e
     """A bounded read of a Kafka topic (needs the spark-sql-kafka connector).
 
     ``starting`` is ``earliest`` or a JSON document of per-partition offsets, as
-    produced by ``changelake.operators.offsets.starting_offsets_json``.
+    produced by ``changelake.operators.offsets.offsets_json``.
     """
     return (
         spark.read.format("kafka")

@@ -19,6 +19,7 @@ updatable, and the state grows with the number of distinct groups.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -27,13 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changelake.functions.frames import exact_price
-from changelake.operators.offsets import resume_points, unread
+from changelake.operators.offsets import progress_positions, resume_points, unread
 from changelake.operators.validate import Contracts, classify, flatten_events
 from changelake.plans.ingest import TOPIC, LakePaths, load_classified, next_batch_id
 from changelake.plans.load import SourcePaths, load_event_files
-from changelake.schemas import LAKE_COLUMNS
-from changelake.session import hadoop_path
-from changelake.sinks.files import commit_progress, stage
+from changelake.schemas import LAKE_COLUMNS, PROGRESS_SCHEMA
+from changelake.session import hadoop_path, path_exists
+from changelake.sinks.files import commit_positions, commit_progress, stage
 from changelake.sources.csv import file_lines, files_as_text
 from changelake.sources.tables import empty_frame, read_progress
 
@@ -55,25 +56,41 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Ingest the log as a stream, one micro-batch at a time, into the lake.
 
-    The stream starts at the committed resume points; each micro-batch runs the
-    batch ingest's validate, quarantine, append and register steps and then
-    commits progress. Restart it with the same ``checkpoint`` after a stop.
+    The stream starts at the resume points committed when its ``checkpoint`` was new; each
+    micro-batch runs the batch ingest's validate, quarantine, append and register
+    steps. Restart it with the same ``checkpoint`` after a stop. Files may arrive in
+    any order of offsets, so a micro-batch commits no progress: once the stream has
+    ended, ``commit_streamed`` commits what it read.
     """
-    lower = resume_points(read_progress(spark, paths.progress), source)
+    started = f"{paths.staging}/start-{checkpoint.rstrip('/').rpartition('/')[2].strip('_')}"
+    if not path_exists(spark, f"{started}/_SUCCESS"):
+        points = progress_positions(read_progress(spark, paths.progress).where(F.col("source") == source))
+        points.write.mode("overwrite").parquet(started)
+    lower = resume_points(spark.read.schema(PROGRESS_SCHEMA).parquet(started), source)
     stream = unread(log_stream, lower)
 
     def each(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        run_dir = f"{paths.staging}/epoch-{epoch:010d}"
+        run_dir = f"{paths.staging}/epoch-{epoch:010d}-{uuid.uuid4().hex[:8]}"
         classified = classify(batch, contracts)
         _, _, next_pos, _, n = load_classified(session, classified, paths, run_dir)
         if n:
-            batch_id = next_batch_id(session, paths.progress, source)
-            commit_progress(session, paths.progress, [(source, p, pos) for p, pos in sorted(next_pos.items())], batch_id)
+            commit_progress(session, _streamed(paths), [(source, p, pos) for p, pos in sorted(next_pos.items())], epoch)
 
     return _start(stream, checkpoint, each, trigger)
 
 
+def _streamed(paths: LakePaths) -> str:
+    return f"{paths.staging}/streamed"
+
+
+def commit_streamed(spark: SparkSession, paths: LakePaths, source: str = TOPIC) -> None:
+    """Commit the positions that a stream reached, after it has read all that was there."""
+    read = read_progress(spark, _streamed(paths)).where(F.col("source") == source)
+    reached = read.groupBy("source", "partition").agg(F.max("position").alias("position"))
+    commit_positions(reached, paths.progress, next_batch_id(spark, paths.progress, source))
+
+
 def _epochs(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
     """Complete snapshot folders ``epoch=N`` under ``folder``, oldest first."""
     fs, p = hadoop_path(spark, folder)
