@@ -7,8 +7,7 @@ together exactly when merging their joined text gives these two again. Positions
 no sequence of pieces reaches the end are marked, so none is tried twice and the work
 stays linear, also for very long runs without a space.
 
-An Aho-Corasick automaton over the reversed pieces gives the longest piece at every position
-in one pass. Pieces hold a space only in front, so a text falls into separate words, and
+An Aho-Corasick automaton over the pieces gives the longest one at a position. Pieces hold a space only in front, so a text falls into separate words, and
 frequent words are encoded once.
 """
 
@@ -36,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words, and pairs of pieces, that a task remembers.
-REMEMBERED = 1 << 17
+WORDS, PAIRS = 1 << 18, 1 << 17
 #: Longer words are not remembered, which bounds the memory that remembering takes.
 LONG_WORD = 64
 
@@ -67,15 +66,27 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(pieces, tuple(raw[f"<0x{b:02X}>"] for b in range(256)), model.eos_id(), model.vocab_size())
 
 
+class Codes(dict[str, bytes]):
+    """The ids of each piece as 32-bit numbers; a character outside the vocabulary has those of its bytes."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__((piece, np.int32(i).tobytes()) for piece, (i, _) in vocabulary.pieces.items())
+        self.raw = vocabulary.raw
+
+    def __missing__(self, character: str) -> bytes:
+        return np.array([self.raw[b] for b in character.encode()], np.int32).tobytes()
+
+
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
-        self.pieces, self.raw, self.end = vocabulary.pieces, vocabulary.raw, vocabulary.end
+        self.pieces, self.codes, self.end = vocabulary.pieces, Codes(vocabulary), np.int32(vocabulary.end).tobytes()
         self.starts = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for piece in self.pieces:
-            self.starts.add_word(piece[::-1])
+            self.starts.add_word(piece)
         self.starts.make_automaton()
-        self.fits = lru_cache(REMEMBERED)(self._fits)
-        self.short_word = lru_cache(REMEMBERED)(self.word)
+        self.widest = max(map(len, self.pieces))
+        self.fits = lru_cache(PAIRS)(self._fits)
+        self.short_word = lru_cache(WORDS)(self.word)
 
     def merge(self, text: str) -> list[str]:
         """Plain BPE: join the best-scored pair of neighbours, the first of equals, until none is a piece."""
@@ -94,21 +105,30 @@ class Encoder:
         """True when ``piece`` stays whole and apart after ``before`` (nothing, at the start)."""
         return self.merge(before + piece) == ([before, piece] if before else [piece])
 
+    def longest(self, text: str, at: int) -> int:
+        """The length of the longest piece from ``at`` on, or 1 for a character outside the vocabulary."""
+        for last, length in self.starts.iter_long(text, at, min(len(text), at + self.widest)):
+            return length if last - length + 1 == at else 1
+        return 1
+
     def split(self, text: str) -> list[str]:
         """The pieces of a text; a character outside the vocabulary stands alone."""
-        n, pieces, fits = len(text), self.pieces, self.fits
-        longest = [1] * n
-        for last, length in self.starts.iter(text[::-1]):
-            if length > longest[n - 1 - last]:
-                longest[n - 1 - last] = length
+        n, pieces, fits, longest = len(text), self.pieces, self.fits, self.longest
         failed, out, at = bytearray(n + 1), [], 0
-        size = longest[0]
+        # Often the longest pieces one after another are right as they are.
+        for last, length in self.starts.iter_long(text):
+            piece = text[at : last + 1]
+            if len(piece) != length or not fits(out[-1] if out else "", piece):
+                break
+            out.append(piece)
+            at = last + 1
+        size = longest(text, at) if at < n else 0
         while at < n:
             piece = text[at : at + size]
             if not failed[at + size] and fits(out[-1] if out else "", piece):
                 out.append(piece)
                 at += size
-                size = longest[at] if at < n else 0
+                size = longest(text, at) if at < n else 0
                 continue
             size -= 1
             while size > 1 and text[at : at + size] not in pieces:
@@ -120,24 +140,19 @@ class Encoder:
         return out
 
     def word(self, text: str) -> bytes:
-        """The ids of a word as 32-bit numbers; characters outside the vocabulary as their bytes."""
-        ids: list[int] = []
-        for piece in self.split(text):
-            found = self.pieces.get(piece)
-            ids.extend([found[0]] if found else [self.raw[b] for b in piece.encode()])
-        return np.array(ids, np.int32).tobytes()
+        """The ids of a word as 32-bit numbers."""
+        return b"".join(map(self.codes.__getitem__, self.split(text)))
 
     def encode(self, text: str) -> bytes:
         """All ids of a text with the end id, as 32-bit numbers."""
-        end = np.int32(self.end).tobytes()
         if not text:
-            return end
+            return self.end
         if SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
             found: Iterable[str] = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE))
         else:
             found = [SPACE + w for w in text.split(" ")]
         short, word = self.short_word, self.word
-        return b"".join([short(w) if len(w) <= LONG_WORD else word(w) for w in found]) + end
+        return b"".join([short(w) if len(w) <= LONG_WORD else word(w) for w in found]) + self.end
 
 
 def _one_mark_a_byte(error: UnicodeError) -> tuple[str, int]:
