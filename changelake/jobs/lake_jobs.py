@@ -125,13 +125,15 @@ def odd_event_times(
     return audit.odd_event_times(common.lake_events(spark, data_dir), range_start + "Z", range_end + "Z")
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state.latest_state(common.lake_events(spark, data_dir))
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current rows with the named columns only, so that the scan and the shuffle carry no others."""
+    needed = dict.fromkeys(["id", "kafka_offset", "op", *columns])
+    return state.latest_state(common.lake_events(spark, data_dir).select(*needed))
 
 
 def current_state_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows and exact price total per event date and event type."""
-    return analytics.daily_summary(_current(spark, data_dir), "rows")
+    return analytics.daily_summary(_current(spark, data_dir, "date", "event_type", "price"), "rows")
 
 
 def distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,16 +148,16 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 50th, 90th and 99th price percentiles of current rows per event type."""
-    return analytics.exact_quantiles(_current(spark, data_dir), "event_type", "price")
+    return analytics.exact_quantiles(_current(spark, data_dir, "event_type", "price"), "event_type", "price")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate price percentiles of current rows per event type, for large lakes."""
-    return analytics.approx_quantiles(_current(spark, data_dir), "event_type", "price")
+    return analytics.approx_quantiles(_current(spark, data_dir, "event_type", "price"), "event_type", "price")
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, "event_type", "product_id")
     return cur.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
 
 
@@ -171,15 +173,15 @@ def approx_top_products(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 def purchase_revenue_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and exact revenue per brand among current rows."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, "event_type", "brand", "price")
     return analytics.revenue_by(cur.where(F.col("event_type") == "purchase"), "brand")
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date, how many sessions viewed, added to cart and purchased."""
-    return analytics.session_funnel(_current(spark, data_dir))
+    return analytics.session_funnel(_current(spark, data_dir, "date", "user_session", "event_type"))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: rows, users, first and last event time and purchases, over current rows."""
-    return analytics.session_summary(_current(spark, data_dir))
+    return analytics.session_summary(_current(spark, data_dir, "user_session", "user_id", "event_time", "event_type"))

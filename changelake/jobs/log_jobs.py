@@ -94,7 +94,8 @@ def capture_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log partition, accepted messages versus positions stored in the lake."""
-    return audit.lake_log_reconciliation(common.classified(spark, data_dir, decode=False), common.lake_events(spark, data_dir))
+    classified = common.classified(spark, data_dir, decode=False)
+    return audit.lake_log_reconciliation(common.table(spark, data_dir, "change_log"), classified, common.lake_events(spark, data_dir))
 
 
 def consumer_lag_report(spark: SparkSession, data_dir: str, threshold: int = 104_857_600) -> DataFrame:

@@ -151,13 +151,15 @@ def odd_event_times(lake: DataFrame, range_start: str, range_end: str) -> DataFr
     )
 
 
-def lake_log_reconciliation(classified: DataFrame, lake: DataFrame) -> DataFrame:
+def lake_log_reconciliation(log: DataFrame, classified: DataFrame, lake: DataFrame) -> DataFrame:
     """Per log partition: ok messages, how many the lake holds, and lake-only positions.
 
+    ``classified`` is ``log`` with verdicts. It is read once; offset ranges come from the raw log.
+
     Lake positions only count when their offset lies within the partition's
     offset range on the log. The range table has one row per log partition.
     """
-    ranges = classified.groupBy("partition").agg(F.min("offset").alias("__lo"), F.max("offset").alias("__hi"))
+    ranges = log.groupBy("partition").agg(F.min("offset").alias("__lo"), F.max("offset").alias("__hi"))
     ok = classified.where(F.col("verdict") == "ok").select("partition", "offset", F.lit(True).alias("__log"))
     stored = (
         lake.select(F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"))
