@@ -20,23 +20,25 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changelake.llm.common import stored
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PLACED = "tree int, leaf int, id long, query boolean, vector array<double>"
+#: Cosines that a task holds at a time.
+SCORES = 1 << 22
 
 
 @dataclass(frozen=True)
 class Forest:
-    """trees: how many. sample: vectors that shape them, about. leaf: sampled vectors in a leaf, at most.
-    probes: leaves that a search opens. block: vectors of a leaf compared in one task, about."""
+    """trees: how many. sample: vectors that shape them, about. leaves: of each tree, about; a leaf keeps 100 sampled vectors
+    if there are as many. probes: leaves that a search opens. block: vectors of a leaf compared in one task, about.
+
+    Each vector is moved once for each tree, and each query once for each leaf that it opens.
+    """
 
-    trees: int = 12
+    trees: int = 3
     sample: int = 20000
-    leaf: int = 100
-    probes: int = 200
-    block: int = 20000
+    leaves: int = 32
+    probes: int = 44
+    block: int = 100000
     seed: int = 11
 
 
@@ -94,16 +96,16 @@ def search(trees: list[Tree], unit: np.ndarray, probes: int) -> list[tuple[int,
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """(id, vector) of the rows with a finite vector other than zero, of the length that most have."""
-    v = F.col("vector")
+    """(id, vector) of the rows with a finite vector other than zero, of the length that most have; numbers as precise as given."""
+    v, precise = F.col("vector"), "array<float>" if vectors.select(vector).dtypes[0][1] == "array<float>" else "array<double>"
     whole = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(whole & F.col("id").isNotNull())
+    rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast(precise).alias("vector")).where(whole & F.col("id").isNotNull())
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     return rows.where(F.size("vector") == (sizes[0] if sizes else 0))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def _length(x: np.ndarray) -> np.ndarray:
@@ -121,29 +123,31 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id"
     total = rows.count()
     part = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, forest.sample / max(1, total)) * (1 << 30))
     sample = np.array([r.vector for r in rows.where(part).select("vector").collect()] or [[1.0]])
+    sample /= _length(sample)[:, None]
     rng = np.random.default_rng(forest.seed)
-    trees = [grow(sample / _length(sample)[:, None], forest.leaf, rng) for _ in range(forest.trees)]
+    trees = [grow(sample, max(100, -(-len(sample) // forest.leaves)), rng) for _ in range(forest.trees)]
+    # A leaf with more vectors than usual, as the sample shows, is dealt over several blocks.
+    most = min(forest.block, max(1000, 2 * total // forest.leaves))
+    sizes = [np.bincount(t.leaves(sample), minlength=1 - t.below.min()) * (total / len(sample)) for t in trees]
+    blocks = [np.maximum(1, np.ceil(n / most)).astype(np.int64) for n in sizes]
+    firsts = np.split(np.cumsum(np.concatenate([[0], *blocks]))[:-1], np.cumsum([len(n) for n in blocks])[:-1])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             x = _matrix(batch.column("vector"))
-            unit = x / _length(x)[:, None]
-            asked = np.flatnonzero(batch.column("query").to_numpy(zero_copy_only=False))
-            found = [(*place, i) for i in asked for place in search(trees, unit[i], forest.probes)]
-            t, leaf, at = np.array(found, np.int64).reshape(-1, 3).T
-            for tree, leaves, rows, query in [*((np.full(len(x), n), tr.leaves(unit), np.arange(len(x)), False) for n, tr in enumerate(trees)), (t, leaf, at, True)]:
-                arrays = [pa.array(tree, pa.int32()), pa.array(leaves, pa.int32()), batch.column("id").take(pa.array(rows)),
-                          pa.array(np.full(len(rows), query)), batch.column("vector").take(pa.array(rows))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["tree", "leaf", "id", "query", "vector"])
-
-    placed = stored(rows.withColumn("query", F.coalesce(queries, F.lit(False))).mapInArrow(place, PLACED), "leaves")
-    # One row for each leaf of the forest. A leaf with very many vectors is dealt over several blocks.
-    blocks = placed.where("NOT query").groupBy("tree", "leaf").agg(F.ceil(F.count(F.lit(1)) / forest.block).alias("blocks"))
-    placed = placed.join(F.broadcast(blocks), ["tree", "leaf"])
-    block = F.when(F.col("query"), F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), "blocks")))
-    placed = placed.withColumn("block", F.explode(block)).drop("blocks")
+            unit, ids = x / _length(x)[:, None], batch.column("id")
+            mixed = (ids.to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+            for tree, first, parts in zip(trees, firsts, blocks, strict=True):
+                leaf = tree.leaves(unit)
+                block = pa.array(first[leaf] + mixed % parts[leaf])
+                yield pa.RecordBatch.from_arrays([block, pa.array(np.zeros(len(x), bool)), ids, batch.column("vector")], names=names)
+            for i in np.flatnonzero(batch.column("query").to_numpy(zero_copy_only=False)):
+                opened = np.concatenate([firsts[t][leaf] + np.arange(blocks[t][leaf]) for t, leaf in search(trees, unit[i], forest.probes)])
+                same = pa.array(np.full(len(opened), i))
+                columns = [pa.array(opened), pa.array(np.ones(len(opened), bool)), ids.take(same), batch.column("vector").take(same)]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -152,19 +156,25 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id"
         size = _length(x)
         q, v = np.flatnonzero(asked), np.flatnonzero(~asked)
         v = v[np.argsort(ids[v], kind="stable")]
+        others, step = (x[v] / size[v, None]).T, max(1, SCORES // max(1, len(v)))
         out: list[tuple[np.ndarray, ...]] = []
-        for i in q:
-            mine = v[ids[v] != ids[i]]
-            rough = (x[mine] @ x[i]) / (size[mine] * size[i])
-            if len(mine) > k:  # all that may be among the nearest, whatever the rounding
-                mine = mine[rough >= np.partition(rough, -k)[-k] - 1e-9]
-            score = (x[mine] * x[i]).sum(axis=1) / (size[mine] * size[i])
-            best = np.argsort(-score, kind="stable")[:k]
-            out.append((np.full(len(best), ids[i]), ids[mine[best]], score[best]))
+        for some in [q[n : n + step] for n in range(0, len(q), step)] if len(v) else []:
+            rough = (x[some] / size[some, None]) @ others
+            for i, row, own, after in zip(some, rough, np.searchsorted(ids[v], ids[some]), np.searchsorted(ids[v], ids[some], "right"), strict=True):
+                row[own:after] = -np.inf
+                # All that may be among the nearest, whatever the rounding.
+                least = np.partition(row, -k)[-k] - 1e-9 if len(row) > k else -2
+                mine = v[np.flatnonzero(row >= max(least, -2))]
+                score = (x[mine] * x[i]).sum(axis=1) / (size[mine] * size[i])
+                best = np.argsort(-score, kind="stable")[:k]
+                out.append((np.full(len(best), ids[i]), ids[mine[best]], score[best]))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
-    found = placed.groupBy("tree", "leaf", "block").applyInArrow(compare, "query_id long, vec_id long, score double")
+    names = ["block", "query", "id", "vector"]
+    marked = rows.withColumn("query", F.coalesce(queries, F.lit(False)))
+    placed = marked.mapInArrow(place, f"block long, query boolean, id long, vector {dict(rows.dtypes)['vector']}")
+    found = placed.groupBy("block").applyInArrow(compare, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from changelake.llm.neighbours import Forest, nearest
+from changelake.llm.neighbours import nearest
 
 
 def brute(rows, asked, k=5):
@@ -23,7 +23,7 @@ def test_recall_on_the_vector_table(spark, data_root):
     rows = [(r.vec_id, r.embedding) for r in table.collect() if r.embedding and None not in r.embedding]
     want = brute(rows, [i for i, _ in rows if i % 50 == 0])
     got = {}
-    for r in nearest(table, F.col("id") % 50 == 0, forest=Forest(sample=1000, probes=60)).orderBy("query_id", "rank").collect():
+    for r in nearest(table, F.col("id") % 50 == 0).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     assert got.keys() == want.keys() and all(len(x) == 5 for x in got.values())
     hits = sum(len({i for i, _ in want[q]} & {i for i, _ in got[q]}) for q in want)
