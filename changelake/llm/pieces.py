@@ -7,8 +7,8 @@ together exactly when merging their joined text gives these two again. Positions
 no sequence of pieces reaches the end are marked, so none is tried twice and the work
 stays linear, also for very long runs without a space.
 
-An Aho-Corasick automaton over the pieces gives the longest one at a position. Pieces hold a space only in front, so a text falls into separate words, and
-frequent words are encoded once.
+An Aho-Corasick automaton over the pieces gives the longest one at a position. Pieces hold a space only in front, and none joins a letter to a full stop after it,
+so a text falls into short parts that are encoded apart, and frequent ones only once.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from __future__ import annotations
 import codecs
 import os
 import re
+import string
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -42,12 +44,27 @@ LONG_WORD = 64
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """pieces: text to (id, score) of pieces that merging can make. raw: id of each byte. end: the end id. size: number of ids."""
+    """pieces: text to (id, score) of pieces that merging can make. raw: id of each byte. end: the end id. size: number of ids.
+    alone: characters that no piece joins to another. after: those that no piece joins to a letter before them."""
 
     pieces: dict[str, tuple[int, float]]
     raw: tuple[int, ...]
     end: int
     size: int
+    alone: frozenset[str]
+    after: frozenset[str]
+
+
+def separate_marks(pieces: Iterable[str]) -> tuple[frozenset[str], frozenset[str]]:
+    """The ASCII characters that no piece joins to another, and those that none joins to an ASCII letter before them.
+
+    Spaces in front of a piece do not count.
+    """
+    pairs = {pair for piece in pieces for pair in pairwise(piece.lstrip(SPACE))}
+    joined = {c for pair in pairs for c in pair}
+    follow = {b for a, b in pairs if a in string.ascii_letters}
+    ascii_ones = set(map(chr, range(128)))
+    return frozenset(ascii_ones - joined), frozenset((ascii_ones & joined) - follow)
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -63,7 +80,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         raise ValueError("a piece holds a space after another character; words cannot be encoded apart")
     if len(raw) != 256:
         raise ValueError("the model has no byte fallback")
-    return Vocabulary(pieces, tuple(raw[f"<0x{b:02X}>"] for b in range(256)), model.eos_id(), model.vocab_size())
+    return Vocabulary(pieces, tuple(raw[f"<0x{b:02X}>"] for b in range(256)), model.eos_id(), model.vocab_size(), *separate_marks(pieces))
 
 
 class Codes(dict[str, bytes]):
@@ -85,6 +102,10 @@ class Encoder:
             self.starts.add_word(piece)
         self.starts.make_automaton()
         self.widest = max(map(len, self.pieces))
+        # A class may not be empty; no text holds a lone surrogate.
+        alone, after = (re.escape("".join(sorted(c))) or "\ud800" for c in (vocabulary.alone, vocabulary.after))
+        joined = f"[^{SPACE}{alone}]"
+        self.parts = re.compile(f"{SPACE}*+(?:{joined}*?[A-Za-z](?=[{after}])|{joined}+|[{alone}]+)|{SPACE}+")
         self.fits = lru_cache(PAIRS)(self._fits)
         self.short_word = lru_cache(WORDS)(self.word)
 
@@ -147,10 +168,7 @@ class Encoder:
         """All ids of a text with the end id, as 32-bit numbers."""
         if not text:
             return self.end
-        if SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
-            found: Iterable[str] = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE))
-        else:
-            found = [SPACE + w for w in text.split(" ")]
+        found = self.parts.findall(SPACE + text.replace(" ", SPACE))
         short, word = self.short_word, self.word
         return b"".join([short(w) if len(w) <= LONG_WORD else word(w) for w in found]) + self.end
 
