@@ -18,9 +18,9 @@ from changelake.operators.encode import encode_frames, lake_rows_as_records
 from changelake.operators.validate import classify, dead_letter_rows, flatten_events, tag_frames, verdict_counts
 from changelake.plans.ingest import IngestStopped, ingest_increment, ingest_until_caught_up
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
-from changelake.sinks.files import append_lake, append_quarantine
+from changelake.sinks.files import append_partitioned, append_quarantine
 from changelake.session import remove_own_folder
-from changelake.sources.tables import empty_frame, literal_rows, read_lake, read_quarantine
+from changelake.sources.tables import empty_frame, literal_rows, read_lake, read_open_quarantine, read_quarantine
 
 
 def split_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,11 +174,14 @@ def merge_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_dead_letters(spark: SparkSession, data_dir: str, accepted_ids: tuple[int, ...] = (7, 8)) -> DataFrame:
-    """Decode quarantined messages that pass once a newer contract is accepted."""
+    """Decode quarantined messages that pass once a newer contract is accepted.
+
+    Their lake rows keep the newer contract's field, and the quarantine no longer counts them as open.
+    """
     paths = common.workspace(spark, "reprocess")
-    first = dead_letter_rows(common.classified(spark, data_dir, decode=False))
+    first = dead_letter_rows(common.classified(spark, data_dir, [common.VALUE_SCHEMA_ID], decode=False))
     append_quarantine(first, paths.quarantine)
-    quarantined = read_quarantine(spark, paths.quarantine)
+    quarantined = read_open_quarantine(spark, paths.quarantine)
     as_log = quarantined.select(
         "key", "value", "topic", F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset")
     )
@@ -189,8 +192,8 @@ def reprocess_dead_letters(spark: SparkSession, data_dir: str, accepted_ids: tup
     staged_path = paths.staging + "/recovered"
     fresh.write.mode("overwrite").parquet(staged_path)
     recovered_rows = spark.read.parquet(staged_path)
-    append_lake(recovered_rows.select(*LAKE_COLUMNS), paths.lake)
-    resolved = recovered_rows.select("kafka_partition", "kafka_offset", F.lit(True).alias("resolved"))
+    append_partitioned(recovered_rows, paths.lake)
+    resolved = recovered_rows.select("kafka_partition", "kafka_offset")
     resolved.write.mode("append").parquet(paths.quarantine + "_resolved")
     return recovered_rows
 

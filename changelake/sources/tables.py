@@ -62,6 +62,13 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, QUARANTINE_SCHEMA)
 
 
+def read_open_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The dead letters that no later run has recovered; recovered positions are kept beside the quarantine."""
+    position = [QUARANTINE_SCHEMA[c] for c in ("kafka_partition", "kafka_offset")]
+    resolved = read_or_empty(spark, f"{path}_resolved", StructType(position))
+    return read_quarantine(spark, path).join(resolved, [f.name for f in position], "left_anti")
+
+
 def read_progress(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, PROGRESS_SCHEMA)
 

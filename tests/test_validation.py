@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from changelake.jobs import common, log_jobs
 from changelake.operators.validate import classify, flatten_events, load_contracts, verdict_counts
 from changelake.schemas import LOG_SCHEMA
+from changelake.sources.tables import read_open_quarantine, read_quarantine
 from tests import brute
 from tests.test_codec import GOLDEN_1, GOLDEN_2, SCHEMA_7
 
@@ -120,6 +121,15 @@ def test_multiple_contracts_add_channel_and_recover_letters(spark, sf001):
     assert recovered.count() > 0
 
 
+def test_recovered_letters_keep_their_channel_and_are_resolved(spark, sf001, monkeypatch):
+    paths = common.workspace(spark, "t-reprocess")
+    monkeypatch.setattr(common, "workspace", lambda *_: paths)
+    recovered = log_jobs.reprocess_dead_letters(spark, sf001)
+    lake = spark.read.option("mergeSchema", True).parquet(paths.lake)
+    assert lake.where("channel IS NOT NULL").count() == recovered.where("channel IS NOT NULL").count() > 0
+    assert read_open_quarantine(spark, paths.quarantine).count() == read_quarantine(spark, paths.quarantine).count() - recovered.count()
+
+
 def test_verdict_counts_cover_all_six(spark):
     contracts = load_contracts(_contracts_df(spark))
     counts = {r["verdict"]: r["messages"] for r in verdict_counts(classify(_log(spark, [GOLDEN_1]), contracts, decode=False)).collect()}
