@@ -6,8 +6,11 @@ together at an earlier place. The earlier place keeps them, later copies go.
 Runs are named by prefix doubling over the documents' line hashes, as in building a suffix array:
 names of single lines give names of pairs, these of four lines and so on, and any run
 is named by the two doubled names that cover it. Places whose runs have equal names are one
-interval of the suffix order, with the run as their common prefix. From each line only the
-shortest run with enough words is looked up, because every longer repeated run consists of such runs.
+interval of the suffix order, with the run as their common prefix. Three kinds of run are looked up:
+single lines with enough words, and the shortest run of several lines with enough words that starts
+at a line or ends there. Together they cover every longer repeated run: where too few words
+follow a line for a run to start there, the run that ends with the last line reaches back over it. Runs
+of several lines also cover the lines without words in between.
 Names are hashes, so each round needs no global sort.
 """
 
@@ -22,7 +25,7 @@ MIN_WORDS = 10
 
 
 def _runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """From each line with words: the shortest run with ``min_words`` words, its names, length and last line."""
+    """The runs to look up, each once: first line and its place, length, names and last line."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(has_word(F.col("line")))
     named = F.struct(
         F.xxhash64("line").alias("a0"), F.xxhash64(F.lit(1), "line").alias("b0"), F.size(words(F.col("line"))).alias("n_words")
@@ -32,30 +35,39 @@ def _runs(docs: DataFrame, min_words: int) -> DataFrame:
     along = Window.partitionBy("doc_id").orderBy("line_no")
     ahead = lambda column, n: F.lead(column, n).over(along) if n else F.col(column)
     lines = lines.withColumn("place", F.row_number().over(along))
+    # A line with words has one at least, so a run of several never needs more lines than this.
+    most = max(2, min_words)
     level, width = 0, 1
-    while 2 * width <= min_words:
+    while 2 * width <= most:
         lines = lines.withColumns({f"{x}{level + 1}": F.xxhash64(f"{x}{level}", ahead(f"{x}{level}", width)) for x in "ab"})
         level, width = level + 1, 2 * width
-    # A line with words has one at least, so a run never needs more than min_words lines.
-    total, length = F.lit(0), F.lit(None)
-    for n in range(1, min_words + 1):
-        total = total + ahead("n_words", n - 1)
-        length = F.coalesce(length, F.when(total >= min_words, n))
-    lines = lines.withColumn("length", length)
-
-    def by_length(value) -> Column:
-        return F.coalesce(*[F.when(F.col("length") == n, value(n)) for n in range(1, min_words + 1)])
-
-    def name(x: str, n: int) -> Column:
+    onward = back = F.lit(None)
+    after = before = F.col("n_words")
+    for n in range(2, most + 1):
+        after, before = after + ahead("n_words", n - 1), before + ahead("n_words", 1 - n)
+        onward = F.coalesce(onward, F.when(after >= min_words, n))
+        # 0: the run is also the shortest from its first line.
+        new = F.when(before - F.col("n_words") >= min_words, n).otherwise(0) if n > 2 else F.lit(0)
+        back = F.coalesce(back, F.when(before >= min_words, new))
+    lines = lines.withColumns({"onward": onward, "back": back})
+
+    def run(n: int, start: int) -> Column:
+        """The run of ``n`` lines from the one ``start`` lines ahead."""
         k = n.bit_length() - 1
-        return F.xxhash64(F.lit(n), f"{x}{k}", ahead(f"{x}{k}", n - (1 << k)))
-
-    runs = lines.select(
-        "doc_id", "line_no", "place", "length",
-        *[by_length(lambda n, x=x: name(x, n)).alias(f"run_{x}") for x in "ab"],
-        by_length(lambda n: ahead("line_no", n - 1)).alias("last_line"),
-    )
-    return runs.where("length IS NOT NULL")
+        name = lambda x: F.xxhash64(F.lit(n), ahead(f"{x}{k}", start), ahead(f"{x}{k}", start + n - (1 << k)))
+        return F.struct(
+            ahead("line_no", start).alias("line_no"), (F.col("place") + start).alias("place"), F.lit(n).alias("length"),
+            name("a").alias("run_a"), name("b").alias("run_b"), ahead("line_no", start + n - 1).alias("last_line"),
+        )
+
+    several = range(2, most + 1)
+    found = [
+        F.when(F.col("n_words") >= min_words, run(1, 0)),
+        F.coalesce(*[F.when(F.col("onward") == n, run(n, 0)) for n in several]),
+        F.coalesce(*[F.when(F.col("back") == n, run(n, 1 - n)) for n in several]),
+    ]
+    runs = lines.select("doc_id", F.array_compact(F.array(*found)).alias("runs"))
+    return runs.select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

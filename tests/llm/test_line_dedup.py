@@ -8,7 +8,7 @@ from changelake.llm.line_dedup import drop_repeated_lines
 
 
 def plain(docs, min_words):
-    """doc_id to text, after deleting each shortest long-enough run that stands at an earlier place."""
+    """doc_id to text, after deleting every run with enough words that stands at an earlier place."""
     places = []
     for key, text in sorted((k, t) for k, t in docs if t is not None):
         lines = text.split("\n")
@@ -22,7 +22,6 @@ def plain(docs, min_words):
                 at = first.setdefault(run, (key, p))
                 if at != (key, p) and (at[0] != key or p >= at[1] + n):
                     gone.setdefault(key, set()).update(range(full[p], full[p + n - 1] + 1))
-                break
     return {k: None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone.get(k, ())) for k, t in docs}
 
 
@@ -38,6 +37,12 @@ def test_equals_a_plain_scan(spark, min_words):
     assert {r.doc_id: r.text for r in out.collect()} == plain(docs, min_words)
 
 
+def test_a_repeated_run_goes_to_its_last_line(spark):
+    run = "one two three four five six seven eight nine ten eleven\n\none two three four five six\nseven eight nine ten\n\nthe end"
+    docs = spark.createDataFrame([(1, run), (2, run), (3, f"before\n{run}\nafter")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: run, 2: "", 3: "before\nafter"}
+
+
 def test_copies_of_a_row_and_no_rows(spark):
     text = "one two three four five six\nseven eight nine ten eleven"
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
