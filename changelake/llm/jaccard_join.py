@@ -143,14 +143,15 @@ def similar_groups(docs: DataFrame, like: Similar = Similar()) -> DataFrame:
     share = int(min(1.0, 1.7 * (100 - like.percent) / 100) * 1000)
     sets = shingle_sets(docs, like)
     small = F.size("shingles") < like.heavy
-    part = F.filter("shingles", lambda x: small | (F.pmod(_mix(x), F.lit(1000)) < share))
+    chosen = lambda x: F.pmod(_mix(x), F.lit(1000)) < share
+    part = F.filter("shingles", lambda x: small | chosen(x))
     sets = stored(sets.select("doc_id", *_names("shingles"), part.alias("part")), "shingle-sets")
     names = ["n", "xa", "xb"]
     equal = stored(sets.where("n > 0").groupBy(*names).agg(F.min("doc_id").alias("first")), "equal-sets")
     firsts = stored(sets.join(equal.select(F.col("first").alias("doc_id"), *names), ["doc_id", *names]).dropDuplicates(["doc_id", *names]), "different-sets")
     light = _light_links(firsts.where(F.col("n") < like.heavy), like)
-    # Sets just under the border can be linked with heavy ones.
-    heavy = firsts.where(100 * F.col("n") >= like.percent * like.heavy)
+    # Sets just under the border can be linked with heavy ones, and show the same share of their shingles here.
+    heavy = firsts.where(100 * F.col("n") >= like.percent * like.heavy).withColumn("part", F.filter("part", chosen))
     kept = stored(_partnered(heavy, like), "partnered").withColumnRenamed("doc_id", "of")
     whole = docs.select("doc_id", "text").join(kept.hint("shuffle_hash"), F.col("doc_id") == F.col("of"), "left_semi")
     whole = stored(shingle_sets(whole, like).dropDuplicates(["doc_id"]), "whole-sets")

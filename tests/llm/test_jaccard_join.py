@@ -55,6 +55,18 @@ def test_equals_all_pairs(spark, like):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(df, like).collect()} == plain(docs, like)
 
 
+@pytest.mark.parametrize("like", [Similar(3, 90), Similar(5, 80)])
+def test_lone_pairs_across_the_border_of_light_and_heavy_sets(spark, like):
+    docs = []
+    for pair in range(40):
+        for less, more in ((1, 0), (1, 1), (2, 0)):
+            text = [f"w{len(docs)}x{i}" for i in range(like.heavy + more + like.words - 1)]
+            docs += [" ".join(text[: like.heavy - less + like.words - 1]), " ".join(text)]
+    docs = list(enumerate(docs))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(df, like).collect()} == plain(docs, like)
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(2, "a b c"), (2, "a b c"), (1, "A b c"), (3, None)], "doc_id long, text string")
     assert sorted(map(tuple, similar_groups(docs).collect())) == [(1, 1, 1), (2, 1, 1), (2, 1, 1), (3, 0, 3)]
