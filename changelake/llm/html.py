@@ -5,7 +5,8 @@ lines at block elements. A line's ratio is its text length over the tags within
 smoothed along the page, because a short line amid long ones belongs to them, and the
 smoothed ratios are clustered into two groups; lines in the upper one mark the article. What
 the page itself names as menu, footer, advert, comment and the like has ratio 0 and never
-counts. The marked lines select the regions to keep, and a kept region is kept whole.
+counts. The marked lines select the regions to keep, and a kept region is kept whole. Regions are
+the article and main elements; outside them, each div, section or table cell with its own lines is one.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ PART_NAMES = re.compile(
     re.I,
 )
 REGIONS = frozenset({"article", "main"})
+#: Elements that divide a page's text outside of REGIONS.
+CONTAINERS = frozenset("div section td th".split())
 #: Elements that an unclosed paragraph or list item cannot reach beyond.
 WALLS = REGIONS | frozenset("body div section table td th tr ul ol blockquote aside nav footer header form".split())
 SMOOTHING = 1.0
@@ -53,6 +56,7 @@ class Line:
     text: str
     tags: int
     region: int
+    container: int
     boilerplate: bool
 
 
@@ -62,15 +66,15 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, boilerplate, region
+        self.open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # tag, boilerplate, region, container
         self.text: list[str] = []
         self.skipped = False
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.containers = 0
 
     def cut(self) -> None:
         text = " ".join("".join(self.text).split())
         if text or self.skipped:
-            self.lines.append(Line(text, self.tags, self.open[-1][2], not text))
+            self.lines.append(Line(text, self.tags, *self.open[-1][2:], not text))
             self.tags, self.skipped = 0, False
         self.text.clear()
 
@@ -94,7 +98,7 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        _, boilerplate, region = self.open[-1]
+        _, boilerplate, region, container = self.open[-1]
         if not boilerplate:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             # A header within an article holds its title; outside, the site's.
@@ -102,7 +106,10 @@ class PageLines(HTMLParser):
         if tag in REGIONS and not boilerplate:
             self.regions += 1
             region = self.regions
-        self.open.append((tag, boilerplate, region))
+        if tag in CONTAINERS:
+            self.containers += 1
+            container = self.containers
+        self.open.append((tag, boilerplate, region, container))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -135,13 +142,13 @@ def smooth(ratios: np.ndarray) -> np.ndarray:
 
 
 def threshold(values: np.ndarray) -> float:
-    """The border between two clusters of values: halfway between their means."""
-    border = (values.min() + values.max()) / 2
+    """The border between two clusters of values, halfway between their centres.
+
+    The lower centre stays at 0, so that prose of uneven length is one cluster on a page without anything else.
+    """
+    border = values.max() / 2
     for _ in range(50):
-        upper = values >= border
-        if upper.all():
-            break
-        moved = (values[upper].mean() + values[~upper].mean()) / 2
+        moved = values[values >= border].mean() / 2
         if moved == border:
             break
         border = moved
@@ -161,9 +168,16 @@ def main_text(html: str) -> str:
     smoothed = smooth(ratios)
     border = threshold(smoothed)
     marked: dict[int, int] = defaultdict(int)
-    for x, value in zip(lines, smoothed, strict=True):
+    excess: dict[int, float] = defaultdict(float)
+    prose: set[int] = set()
+    for x, ratio, value in zip(lines, ratios, smoothed, strict=True):
         if value >= border and not x.boilerplate:
             marked[x.region] += len(x.text)
+        if not x.region:
+            excess[x.container] += len(x.text) * (value - border)
+            # One line that is dense by itself keeps its container, however many short ones are around it.
+            if ratio >= border:
+                prose.add(x.container)
     # Text outside any named article only counts when it outweighs the articles.
     named = {r: n for r, n in marked.items() if r}
     if named and sum(named.values()) >= marked.get(0, 0):
@@ -171,7 +185,8 @@ def main_text(html: str) -> str:
         keep = {r for r, n in named.items() if 4 * n >= most}
     else:
         keep = {0, *named}
-    return "\n".join(x.text for x in lines if x.region in keep and not x.boilerplate)
+    dense = lambda x: x.region or x.container in prose or excess[x.container] >= 0
+    return "\n".join(x.text for x in lines if x.region in keep and not x.boilerplate and dense(x))
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

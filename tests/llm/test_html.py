@@ -23,6 +23,11 @@ LONG = "A sentence of the article that goes on for long enough to look like pros
         (f"<article><p>{LONG}</p><p>cut &am", f"{LONG}\ncut &am"),
         (f"<![if x]><p>{LONG}</p><!-- open", LONG),
         ("<nav><a>One</a></nav><style>p{}</style>", ""),
+        ("<div><div><a>Home</a></div><div><a>News</a></div><div><a>About</a></div><div><a>Contact</a></div></div>"
+         f"<div><h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div>"
+         "<div><p><a>Older</a></p><p><a>Newer</a></p><p><a>Top</a></p><p><a>Legal</a></p></div>", f"Title\n{LONG}\nShort.\n{LONG}"),
+        (f"<div><p>{LONG}</p>{'<p>Item</p>' * 100}</div>", LONG + "\nItem" * 100),
+        (f"<div>{LONG} {LONG}</div><div>{LONG}</div><div>Short.</div><div>{LONG} {LONG}</div>", f"{LONG} {LONG}\n{LONG}\nShort.\n{LONG} {LONG}"),
     ],
 )
 def test_small_pages(page, text):
