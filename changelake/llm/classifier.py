@@ -114,12 +114,17 @@ def train(features: np.ndarray, good: np.ndarray) -> Scorer:
     return Scorer(w)
 
 
-def fit(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> Scorer:
+def training_sample(texts: DataFrame, share: float) -> DataFrame:
+    """About ``share`` of the rows (key, text). Copies of a text under other keys are chosen each for itself."""
+    return texts.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
+
+
+def fit(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS, key: str = "doc_id") -> Scorer:
     """Train on ``docs``: the labellers' votes are counted over all of them, the scorer sees about ``rows``.
 
-    The sample depends on the texts alone. Texts without a word are left out.
+    The sample depends on the keys and texts alone. Texts without a word are left out.
     """
-    texts = docs.select(F.col(text).alias("text")).where(F.length(F.trim("text")) > 0)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length(F.trim("text")) > 0)
     names = [name for name, _, _ in LABELLERS]
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,11 +132,10 @@ def fit(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> Score
             found = np.array([votes_of(measure(t.as_py().encode())) for t in batch.column(0)], np.int32).reshape(-1, len(names))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T], names=names)
 
-    counts = count_votes(texts.mapInArrow(vote, ", ".join(f"{n} int" for n in names)), names)
+    counts = count_votes(texts.select("text").mapInArrow(vote, ", ".join(f"{n} int" for n in names)), names)
     model = fit_votes(counts, len(names))
     share = min(1.0, rows / max(1, sum(counts.values())))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    vectors = sample.mapInArrow(lambda b: training_vectors(b, model), "features binary, good double").collect()
+    vectors = training_sample(texts, share).mapInArrow(lambda b: training_vectors(b, model), "features binary, good double").collect()
     if not vectors:
         return Scorer(np.zeros(TRIGRAMS + 3 * len(names) + 1))
     return train(np.stack([np.frombuffer(v.features, np.float32) for v in vectors]), np.array([v.good for v in vectors]))

@@ -1,6 +1,6 @@
 """The classifier against labels that it never saw, and on odd rows."""
 
-from changelake.llm.classifier import document_quality, fit, good_documents, score_documents
+from changelake.llm.classifier import document_quality, fit, good_documents, score_documents, training_sample
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -19,3 +19,8 @@ def test_odd_rows(spark):
     assert scored[1] == scored[2] == scored[3] == 0 < scored[4]
     assert good_documents(docs).columns == docs.columns
     assert good_documents(docs.limit(0)).count() == 0
+
+
+def test_copies_are_sampled_like_other_rows(spark):
+    copies = spark.range(4000).selectExpr("id AS key", "concat('text ', id % 4) AS text")
+    assert all(300 < training_sample(copies.where(f"key % 4 = {i}"), 0.4).count() < 500 for i in range(4))
