@@ -41,17 +41,19 @@ def daily_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_summary(spark.table(table), "changes")
 
 
-#: Changes and distinct ids and products per category over a range of event dates; ``lake`` names the table.
+#: Changes and distinct ids and products per category; ``lake`` names the table. A null day leaves that end of the range of event dates open.
 CATEGORY_ACTIVITY = """
 SELECT category_code, count(*) AS changes, count(DISTINCT id) AS ids, count(DISTINCT product_id) AS products
-FROM IDENTIFIER(:lake) WHERE date BETWEEN CAST(:first_day AS DATE) AND CAST(:last_day AS DATE) GROUP BY category_code
+FROM IDENTIFIER(:lake)
+WHERE (:first_day IS NULL OR date >= CAST(:first_day AS DATE)) AND (:last_day IS NULL OR date <= CAST(:last_day AS DATE))
+GROUP BY category_code
 """
 
 
 def query_lake(
-    spark: SparkSession, data_dir: str, query: str = CATEGORY_ACTIVITY, first_day: str = "2024-03-01", last_day: str = "2024-03-31", **values
+    spark: SparkSession, data_dir: str, query: str = CATEGORY_ACTIVITY, first_day: str | None = None, last_day: str | None = None, **values
 ) -> DataFrame:
-    """The rows of a caller's SQL on the registered lake. Named values are bound as data, never as SQL."""
+    """The rows of a caller's SQL on the registered lake; without days, over all dates and null ones. Named values are bound as data, never as SQL."""
     table = _registered_lake(spark, data_dir, "queried-lake")
     return catalog.query_lake(spark, query, lake=table, first_day=first_day, last_day=last_day, **values)
 

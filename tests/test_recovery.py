@@ -113,8 +113,9 @@ def test_metrics_add_up_and_queries_bind_values(spark, sf0001):
     assert len(rows) > 1 and all(r.messages_read == r.appended + r.quarantined + r.already_stored for r in rows)
     assert sum(r.appended for r in rows) == log_jobs.ingest(spark, sf0001).count()
     assert log_jobs.ingest_metrics(spark, sf0001).agg(F.sum("messages_read")).first()[0] == sum(r.messages_read for r in rows)
-    got = lake_jobs.query_lake(spark, sf0001).agg(F.sum("changes")).first()[0]
+    changes = lambda **days: lake_jobs.query_lake(spark, sf0001, **days).agg(F.sum("changes")).first()[0]
     lake = common.lake_events(spark, sf0001)
-    assert got == lake.where("date BETWEEN DATE'2024-03-01' AND DATE'2024-03-31'").count()
+    assert changes() == lake.count()
+    assert changes(first_day="2024-03-01", last_day="2024-03-31") == lake.where("date BETWEEN DATE'2024-03-01' AND DATE'2024-03-31'").count()
     text = "SELECT :name AS name, count(*) AS n FROM IDENTIFIER(:lake)"
     assert lake_jobs.query_lake(spark, sf0001, text, name="1; DROP TABLE x").first().name == "1; DROP TABLE x"
