@@ -36,6 +36,8 @@ TRIGGER = 20
 STRETCH = 1 << 20
 #: Bytes of text behind one group of packed hashes, about.
 GROUP_BYTES = 16 << 20
+#: Stands for a missing doc_id, behind all others.
+NO_ID = 2**63 - 1
 WHOLE, PART = 0, 1
 PACKED = "bucket int, settled boolean, a binary, b binary, doc binary"
 MARKS = "doc_id long, kind int, key long"
@@ -184,7 +186,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     with a smaller doc_id. Repeats are judged on the whole input. n_spans counts the removed runs.
     A null text counts as empty. Rows with the same doc_id are not compared with each other.
     """
-    docs = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text")
+    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(12, size // GROUP_BYTES)
 
@@ -212,7 +214,8 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
             yield _batch(list(pack(found, buckets, turn + (found[0][2] if found else 0))))
 
     parts = _with_marks(docs, marks.where(F.col("kind") == PART))
-    suffixes = stored(settle(parts.mapInArrow(compare, PACKED), parts=False), "suffix-marks")
+    # Not stored: within one plan, Spark moves the texts to their marks once and reads them there twice.
+    suffixes = settle(parts.mapInArrow(compare, PACKED), parts=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = Parser()
@@ -222,7 +225,8 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     repeated = _with_marks(docs, marks.where(F.col("kind") == WHOLE).union(suffixes))
-    return repeated.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    found = repeated.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def _runs(first: np.ndarray, last: np.ndarray) -> np.ndarray:

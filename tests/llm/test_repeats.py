@@ -44,6 +44,7 @@ def test_equals_a_plain_search(spark, monkeypatch):
 
 
 def test_repeated_rows_and_no_rows(spark):
-    docs = spark.createDataFrame([(1, "ab" * 50), (1, "ab" * 50), (2, "ab" * 25)], "doc_id long, text string")
-    assert sorted((r.doc_id, r.n_removed) for r in drop_repeats(docs).collect()) == [(1, 0), (1, 0), (2, 50)]
+    docs = spark.createDataFrame([(1, "ab" * 50), (1, "ab" * 50), (2, "ab" * 25), (None, "ab" * 30)], "doc_id long, text string")
+    assert {(r.doc_id, r.n_removed) for r in drop_repeats(docs).collect()} == {(1, 0), (2, 50), (None, 60)}
+    assert drop_repeats(docs).count() == 4
     assert drop_repeats(docs.limit(0)).count() == 0
