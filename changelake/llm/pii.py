@@ -173,7 +173,8 @@ def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select(
         "doc_id",
-        *[count(r.kind) for r in RULES],
+        *[count(kind) for kind in BASE_KINDS],
         F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
+        *[count(rule.kind) for rule in RULES if rule.kind not in BASE_KINDS],
     )
