@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from changelake.jobs import common
 from changelake.operators import analytics, audit, catalog, offsets, state
 from changelake.operators.catalog import ensure_database, ensure_lake_table, partition_rows, recover_partitions
+from changelake.plans import maintain
 from changelake.schemas import LAKE_COLUMNS
+from changelake.session import remove_own_folder
 from changelake.sinks.files import append_lake
 
 
@@ -41,6 +43,20 @@ def daily_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_summary(spark.table(table), "changes")
 
 
+def compact_lake(spark: SparkSession, data_dir: str, dates: list[str | None] | None = None, max_rows: int = 1_000_000) -> DataFrame:
+    """A lake left in many small files by repeated loads, rewritten into few; its rows with their date's number of files."""
+    paths = common.workspace(spark, "compacted-lake", f"changelake.compacted_{uuid.uuid4().hex[:10]}")
+    rows = common.lake_events(spark, data_dir)
+    for part in range(3):
+        append_lake(rows.where(F.pmod("kafka_offset", F.lit(3)) == part), paths.lake)
+    # This job made the lake, so it also removes the replaced files.
+    remove_own_folder(spark, maintain.compact_lake(spark, paths.lake, paths.table, dates, max_rows))
+    lake = spark.table(paths.table)
+    files = lake.select("date", F.col("_metadata.file_path").alias("file")).groupBy("date").agg(F.count_distinct("file").alias("files"))
+    counted = lake.alias("rows").join(files.alias("files"), F.col("rows.date").eqNullSafe(F.col("files.date")))
+    return counted.select("rows.*", "files.files").select(*LAKE_COLUMNS, "files")
+
+
 #: Changes and distinct ids and products per category; ``lake`` names the table. A null day leaves that end of the range of event dates open.
 CATEGORY_ACTIVITY = """
 SELECT category_code, count(*) AS changes, count(DISTINCT id) AS ids, count(DISTINCT product_id) AS products

@@ -17,6 +17,7 @@ from changelake.operators import audit, offsets, state
 from changelake.operators.encode import encode_frames, lake_rows_as_records
 from changelake.operators.validate import classify, dead_letter_rows, flatten_events, tag_frames, verdict_counts
 from changelake.plans.ingest import IngestStopped, ingest_increment, ingest_until_caught_up
+from changelake.plans.maintain import expire_dates
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 from changelake.sinks.files import append_partitioned, append_quarantine
 from changelake.session import remove_own_folder
@@ -111,6 +112,15 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.appended
 
 
+def expire_lake_dates(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-05") -> DataFrame:
+    """Old event dates removed from the lake, then one ingest, which must not bring their rows back; the lake's rows."""
+    paths = common.seeded_workspace(spark, data_dir, "expired-lake", "changelake.lake_" + _suffix())
+    # This job made the lake, so it also removes the expired files.
+    remove_own_folder(spark, expire_dates(spark, paths.lake, cutoff, paths.table))
+    ingest_increment(spark, common.log(spark, data_dir), common.contracts(spark, data_dir), paths)
+    return spark.table(paths.table).select(*LAKE_COLUMNS)
+
+
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest stopped after its lake append, then run again; both runs' appends."""
     paths = common.seeded_workspace(spark, data_dir, "ingest-restart", "changelake.lake_" + _suffix())

@@ -3,7 +3,8 @@
 Each job takes ``(spark, data_dir)`` with the tables as ``{name}.parquet`` and
 returns a DataFrame. ``event_lines`` holds raw export files one line per row,
 ``table_snapshots`` two full reads of the source table, ``price_updates``
-requested row updates and ``change_envelopes`` captured change events.
+requested row updates, ``change_envelopes`` captured change events, ``wal_changes``
+and ``wal_transactions`` the source database's own log.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.frames import wall_clock_millis
 from changelake.jobs import common
-from changelake.operators import changes, loading, state
+from changelake.operators import changes, loading, state, wal
 from changelake.plans.ingest import LakePaths, ingest_increment
 from changelake.plans.load import SourcePaths, load_event_files, load_event_files_batched, reset_source_table
 from changelake.plans.publish import frame_changes, write_log
@@ -154,6 +155,40 @@ def source_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.reconcile(source, state.latest_state(common.lake_events(spark, data_dir)))
 
 
+def capture_every_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every committed change of the source table, from the database's own log."""
+    return wal.committed_changes(common.table(spark, data_dir, "wal_changes"), common.table(spark, data_dir, "wal_transactions"))
+
+
+def source_log_lag(spark: SparkSession, data_dir: str, threshold: int = 104_857_600) -> DataFrame:
+    """Per transaction end, how much of the database's log open transactions hold back."""
+    return wal.held_log(common.table(spark, data_dir, "wal_changes"), common.table(spark, data_dir, "wal_transactions"), threshold)
+
+
+def replicate_source_table(spark: SparkSession, data_dir: str, taken_at: str = common.SNAPSHOT_OLD) -> DataFrame:
+    """A full read of the source table and every change committed after it, in a new lake; the current rows there.
+
+    The read covers all that was committed up to its moment, so changes are taken from the first later commit on, whenever
+    they were written. Messages of the read come first on the log, and an id's changes follow in their order in one log
+    partition, so the greatest offset is an id's newest version.
+    """
+    root = new_run_dir(spark, "replicate")
+    paths = LakePaths.under(root, f"changelake.replica_{uuid.uuid4().hex[:10]}")
+    read_ms = wall_clock_millis(F.lit(taken_at).cast("timestamp_ntz"))
+    commits = common.table(spark, data_dir, "wal_transactions").where(F.unix_micros("ended_at") > read_ms * 1000)
+    later = wal.committed_changes(common.table(spark, data_dir, "wal_changes"), commits)
+    value_fields, key_fields = _fields(spark, data_dir)
+    for name, rows, order in (("read", snapshot_as_changes(spark, data_dir, taken_at), "id"), ("changes", later, "lsn")):
+        keep = list(dict.fromkeys(["id", order]))
+        framed = stage(frame_changes(rows, value_fields, key_fields, common.TOPIC, keep=keep), f"{root}/messages-{name}")
+        write_log(spark, framed, root + "/log", LOG_PARTITIONS, "id", order)
+    ingest_increment(spark, read_log_files(spark, root + "/log"), common.contracts(spark, data_dir), paths)
+    lake = spark.table(paths.table)
+    newest = F.max_by(F.struct(*SOURCE_COLUMNS[1:], "op", "ts_ms"), "kafka_offset")
+    current = lake.groupBy("id").agg(newest.alias("row"), F.count(F.lit(1)).alias("versions"))
+    return current.where(F.col("row.op") != "d").select("id", "row.*", "versions")
+
+
 def _publish_and_ingest(spark: SparkSession, data_dir: str, rows: DataFrame, paths: LakePaths, root: str) -> DataFrame:
     value_fields, key_fields = _fields(spark, data_dir)
     framed = stage(frame_changes(rows, value_fields, key_fields, common.TOPIC, keep=["id"]), root + "/messages")

@@ -9,7 +9,8 @@ One run:
    storage, so no later step reads the log again.
 3. Anti-join accepted rows on their log position against the lake, read by path
    (so unregistered dates count) and narrowed to the batch's dates and offset
-   range; the same for rejected messages against the quarantine.
+   range; the same for rejected messages against the quarantine. Positions of
+   rows that a retention period has removed count as stored.
 4. Append the rejects to the quarantine and the new rows to the lake.
 5. Register the dates the batch touched, the null date included.
 6. Commit progress for every message read, last.
@@ -31,6 +32,7 @@ from changelake.operators.catalog import ensure_database, ensure_lake_table, reg
 from changelake.operators.offsets import MAX_LOG_PARTITIONS, offset_window, progress_positions, unread
 from changelake.functions.frames import utc_date_from_micros
 from changelake.operators.validate import Contracts, classify, dead_letter_rows, flatten_events
+from changelake.plans.maintain import finish_compaction, without_expired
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, QUARANTINE_SCHEMA
 from changelake.sinks.files import append_lake, append_quarantine, commit_progress, stage
 from changelake.sources.tables import empty_frame, read_lake, read_progress, read_quarantine
@@ -174,7 +176,7 @@ def load_classified(
         hi[p] = max(hi.get(p, r["hi"] + 1), int(r["hi"]) + 1)
     dates = sorted({r["__date"] for r in summary if r["__ok"]}, key=lambda d: (d is None, d or ""))
     lake = read_lake(spark, paths.lake)
-    new_rows = not_yet_stored(flat, lake, lo, hi, dates)
+    new_rows = without_expired(not_yet_stored(flat, lake, lo, hi, dates), paths.lake)
     out_cols = LAKE_COLUMNS + list(extra_fields or [])
     increment = stage(new_rows.select(*out_cols), f"{run_dir}/increment")
     # The anti-join is planned against the quarantine as it stands before this
@@ -214,6 +216,7 @@ def ingest_increment(
     step (``quarantine``, ``append``, ``register``) after which the run raises
     ``IngestStopped``, to rehearse recovery.
     """
+    finish_compaction(spark, paths.lake)
     committed = resume_points_and_batch(read_progress(spark, paths.progress), source)
     lower = {} if ignore_progress else {p: pos for p, (_, pos) in committed.items()}
     batch_id = max([b for b, _ in committed.values()], default=0) + 1

@@ -75,3 +75,23 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, p = hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none when it does not exist."""
+    fs, p = hadoop_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move the folder ``source`` to ``target``, or its files into ``target`` where that exists already."""
+    fs, old = hadoop_path(spark, source)
+    _, new = hadoop_path(spark, target)
+    if not fs.exists(new):
+        fs.mkdirs(new.getParent())
+        moves = [(old, new)]
+    else:
+        moves = [(f.getPath(), hadoop_path(spark, f"{target}/{f.getPath().getName()}")[1]) for f in fs.listStatus(old)]
+    for a, b in moves:
+        if not fs.rename(a, b):
+            raise OSError(f"could not move {a.toString()} to {b.toString()}")
