@@ -81,4 +81,4 @@ def stream_event_files_from(spark: SparkSession, folder: str, progress: DataFram
     progress.select(*[f.name for f in PROGRESS_SCHEMA.fields]).write.mode("append").parquet(paths.progress)
     q = streams.stream_event_files(spark, folder, paths, paths.staging + "/_checkpoint", max_files_per_trigger)
     q.awaitTermination()
-    return read_source(spark, paths.table)
+    return read_source(spark, paths)

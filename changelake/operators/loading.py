@@ -137,14 +137,9 @@ def assign_ids(parsed: DataFrame, first_id: int | Column) -> DataFrame:
     return number_rows(parsed, "file_name", "line_no", "id", start=first_id, where=F.col("verdict") == "ok")
 
 
-def slice_batches(numbered: DataFrame, batch_size: int, max_batches: int, n_col: str = "__n") -> DataFrame:
-    """Cut numbered records into batches of ``batch_size``; keep the first ``max_batches``.
-
-    Record n falls in batch (n - 1) div batch_size + 1, so a short last batch is
-    kept as it is.
-    """
-    batch = floor_div(F.col(n_col) - 1, batch_size) + 1
-    return numbered.withColumn("__batch", batch).where(F.col("__batch") <= max_batches)
+def slice_batches(numbered: DataFrame, batch_size: int, n_col: str = "__n") -> DataFrame:
+    """Cut numbered records into batches of ``batch_size``: record n falls in batch (n - 1) div batch_size + 1."""
+    return numbered.withColumn("batch", floor_div(F.col(n_col) - 1, batch_size) + 1)
 
 
 def source_rows(with_ids: DataFrame) -> DataFrame:

@@ -15,19 +15,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators.loading import assign_ids, parse_lines, quarantined_lines, remaining_records, slice_batches, source_rows
 from changelake.operators.sequence import number_rows
 from changelake.schemas import CSV_QUARANTINE_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from changelake.plans.ingest import TOPIC
-from changelake.session import has_data_files
+from changelake.session import folder_names, has_data_files, move_folder
 from changelake.sinks.files import commit_positions, stage
 from changelake.sources.tables import empty_frame, read_or_empty, read_progress
 
 # Sources in the progress table that are logs; all others are files.
 LOG_SOURCES = (TOPIC,)
+# Stands for the source table in its progress; its latest commit is the last reset.
+WHOLE_TABLE = "*"
 
 
 @dataclass(frozen=True)
@@ -45,18 +47,31 @@ class SourcePaths:
         return SourcePaths(f"{root}/source", f"{root}/source_quarantine", f"{root}/source_progress", f"{root}/source_staging")
 
 
-def read_source(spark: SparkSession, path: str) -> DataFrame:
-    """The source table: all loads, ten columns."""
-    return read_or_empty(spark, path, SOURCE_SCHEMA).select(*SOURCE_COLUMNS)
+def _load_number() -> Column:
+    """The load that a row's file belongs to; files outside any load come first."""
+    return F.coalesce(F.regexp_extract("_metadata.file_path", r"/load=([0-9]+)/", 1).try_cast("bigint"), F.lit(0))
+
+
+def _rows_since_reset(spark: SparkSession, paths: SourcePaths) -> DataFrame:
+    resets = read_progress(spark, paths.progress).where(F.col("source") == WHOLE_TABLE)
+    last = resets.agg(F.max("batch_id")).first()[0]
+    rows = read_or_empty(spark, paths.table, SOURCE_SCHEMA)
+    return rows if last is None else rows.where(_load_number() > last)
+
+
+def read_source(spark: SparkSession, paths: SourcePaths) -> DataFrame:
+    """The source table: all loads since its last reset, ten columns."""
+    if not has_data_files(spark, paths.table):
+        return empty_frame(spark, SOURCE_SCHEMA)
+    return _rows_since_reset(spark, paths).select(*SOURCE_COLUMNS)
 
 
 def next_id(spark: SparkSession, paths: SourcePaths, first_id: int = 1) -> int:
     """One past the greatest id of the committed loads; a load that never committed is written again."""
     if not has_data_files(spark, paths.table):
         return int(first_id)
-    load = F.regexp_extract("_metadata.file_path", r"/load=([0-9]+)/", 1)
-    rows = spark.read.schema(SOURCE_SCHEMA).parquet(paths.table)
-    top = rows.where((load == "") | (load.try_cast("bigint") < next_load_id(spark, paths))).agg(F.max("id")).first()[0]
+    rows = _rows_since_reset(spark, paths)
+    top = rows.where(_load_number() < next_load_id(spark, paths)).agg(F.max("id")).first()[0]
     return int(top) + 1 if top is not None else int(first_id)
 
 
@@ -91,13 +106,11 @@ def load_event_files(spark: SparkSession, lines: DataFrame, paths: SourcePaths,
     """
     start = int(first_id) if first_id is not None else next_id(spark, paths)
     load_id = next_load_id(spark, paths)
-    progress = read_progress(spark, paths.progress)
-    parsed = parse_lines(remaining_records(lines, progress))
-    staged = stage(assign_ids(parsed, start), f"{paths.staging}/load-{load_id:08d}")
-    if staged.limit(1).count() == 0:
+    parsed = stage(parse_lines(remaining_records(lines, read_progress(spark, paths.progress))), f"{paths.staging}/load-{load_id:08d}")
+    if parsed.isEmpty():
         return empty_frame(spark, SOURCE_SCHEMA)
-    loaded = _write_load(source_rows(staged), quarantined_lines(staged), paths, load_id)
-    _commit_files(spark, staged, paths, load_id)
+    loaded = _write_load(source_rows(assign_ids(parsed, start)), quarantined_lines(parsed), paths, load_id)
+    _commit_files(spark, parsed, paths, load_id)
     return loaded
 
 
@@ -111,39 +124,39 @@ def load_event_files_batched(
 ) -> list[list[DataFrame]]:
     """Runs of at most ``max_batches`` batches of ``batch_size`` records each.
 
-    Remaining records are numbered in (file, line) order; batch b holds numbers
-    (b-1)*batch_size+1 to b*batch_size, bad records included. Each batch writes
-    its rows and commits its files' positions before the next one starts; runs
-    repeat until no record is left. Returns the loaded rows per run and batch.
+    Remaining records are parsed, numbered in (file, line) order and cut once. Batch b holds numbers
+    (b-1)*batch_size+1 to b*batch_size, bad records included. Each batch writes its rows and commits its
+    files' positions before the next one starts, so a stop costs no more than one batch. Returns the
+    loaded rows per run and batch.
     """
+    first_load = next_load_id(spark, paths)
+    folder = f"{paths.staging}/run-{first_load:08d}"
+    parsed = stage(parse_lines(remaining_records(lines, read_progress(spark, paths.progress))), f"{folder}/parsed")
+    cut = slice_batches(number_rows(parsed, "file_name", "line_no", "__n"), batch_size)
+    placed = assign_ids(cut, next_id(spark, paths, first_id))
+    placed.repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(f"{folder}/batches")
+    staged = spark.read.schema(placed.schema).parquet(f"{folder}/batches")
     runs: list[list[DataFrame]] = []
-    while True:
-        start = next_id(spark, paths, first_id)
-        progress = read_progress(spark, paths.progress)
-        numbered = number_rows(remaining_records(lines, progress), "file_name", "line_no", "__n")
-        picked = parse_lines(slice_batches(numbered, batch_size, max_batches))
-        run_id = next_load_id(spark, paths)
-        staged = stage(assign_ids(picked, start), f"{paths.staging}/run-{run_id:08d}")
-        batches = sorted(r[0] for r in staged.select("__batch").distinct().collect())
-        if not batches:
-            return runs
-        loaded = []
-        for i, b in enumerate(batches):
-            part = staged.where(F.col("__batch") == b)
-            load_id = run_id + i
-            loaded.append(_write_load(source_rows(part), quarantined_lines(part), paths, load_id))
-            _commit_files(spark, part, paths, load_id)
-        runs.append(loaded)
+    for batch in range(int(staged.agg(F.max("batch")).first()[0] or 0)):
+        part = staged.where(F.col("batch") == batch + 1)
+        loaded = _write_load(source_rows(part), quarantined_lines(part), paths, first_load + batch)
+        _commit_files(spark, part, paths, first_load + batch)
+        if batch % max_batches == 0:
+            runs.append([])
+        runs[-1].append(loaded)
+    return runs
 
 
 def reset_source_table(spark: SparkSession, paths: SourcePaths) -> DataFrame:
     """Empty the source table and restart every file's progress, together.
 
-    The table is overwritten with no rows; each file's progress gets a new
-    commit at position 0, so the next load starts every file over and ids
-    restart at 1. Log progress is untouched.
+    One commit, written as one file, does both: it puts every file's position at 0 and marks the table as reset, and
+    readers and loads ignore rows of earlier loads from then on. So a stop before it changes nothing, and one after it leaves
+    only files that nobody reads. Those move to a folder beside the table, for their owner to remove. Log progress is untouched.
     """
-    empty_frame(spark, SOURCE_SCHEMA).write.mode("overwrite").parquet(paths.table)
-    files = file_progress(spark, paths).select("source").distinct().withColumns({"partition": F.lit(0), "position": F.lit(0)})
-    commit_positions(files, paths.progress, next_load_id(spark, paths))
-    return read_source(spark, paths.table)
+    reset = next_load_id(spark, paths)
+    sources = file_progress(spark, paths).select("source").union(spark.range(1).select(F.lit(WHOLE_TABLE))).distinct()
+    commit_positions(sources.withColumns({"partition": F.lit(0), "position": F.lit(0)}).coalesce(1), paths.progress, reset)
+    for load in folder_names(spark, paths.table):
+        move_folder(spark, f"{paths.table}/{load}", f"{paths.table}_retired/{reset:08d}/{load}")
+    return read_source(spark, paths)

@@ -72,10 +72,3 @@ def read_open_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def read_progress(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, PROGRESS_SCHEMA)
 
-
-def read_staged(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A staged batch read back, so later steps do not recompute its source."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

@@ -35,7 +35,7 @@ from changelake.plans.load import SourcePaths, load_event_files
 from changelake.schemas import LAKE_COLUMNS, PROGRESS_SCHEMA
 from changelake.session import hadoop_path, path_exists
 from changelake.sinks.files import commit_positions, commit_progress, stage
-from changelake.sources.csv import file_lines, files_as_text
+from changelake.sources.csv import number_lines, split_lines
 from changelake.sources.tables import empty_frame, read_progress
 
 
@@ -194,11 +194,11 @@ def read_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 
 def csv_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving CSV files as rows of (file_name, text), one row per whole file."""
+    """Lines of arriving CSV files with the splits that they come from."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return files_as_text(reader, folder)
+    return split_lines(reader, folder)
 
 
 def stream_event_files(
@@ -211,7 +211,7 @@ def stream_event_files(
 ) -> StreamingQuery:
     """Load CSV export files into the source table as they arrive.
 
-    Each micro-batch is loaded exactly like the bulk load: records before a
+    Large files are read in splits by several tasks. Each micro-batch is loaded exactly like the bulk load: records before a
     file's committed position are skipped, ok records get the next ids in
     (file, line) order, bad ones are quarantined, and progress is committed per
     file. Files are expected to arrive in file-name order.
@@ -219,6 +219,7 @@ def stream_event_files(
     files = csv_file_stream(spark, folder, max_files_per_trigger)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        load_event_files(batch.sparkSession, file_lines(batch), paths)
+        lines = number_lines(batch, f"{paths.staging}/lines-{epoch:010d}-{uuid.uuid4().hex[:8]}")
+        load_event_files(batch.sparkSession, lines, paths)
 
     return _start(files, checkpoint, each, trigger)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from changelake.jobs import source_jobs
 from changelake.operators.loading import parse_lines
+from changelake.plans import load
 from changelake.plans.load import SourcePaths, load_event_files, load_event_files_batched, read_source, reset_source_table
 from changelake.schemas import PROGRESS_SCHEMA, SOURCE_COLUMNS
 from changelake.session import new_run_dir
+from changelake.sources.csv import read_event_files, split_lines
 from tests import brute
 
 HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
@@ -134,7 +137,7 @@ def test_reset_restarts_files_and_ids(spark):
     fresh = sorted(tuple(r) for r in load_event_files(spark, lines, _paths(spark), first_id=1).collect())
     paths = _paths(spark, [("f.csv", 3, 1), ("cdc.public.f_events", 7, 1)])
     load_event_files(spark, lines, paths)
-    assert read_source(spark, paths.table).count() > 0
+    assert read_source(spark, paths).count() > 0
     assert reset_source_table(spark, paths).count() == 0
     after = sorted(tuple(r) for r in load_event_files(spark, lines, paths).collect())
     assert after == fresh
@@ -150,16 +153,41 @@ def test_summary_law_and_repeated_lines(spark, sf001):
     assert per_file == counts
 
 
-def test_export_files_read_back_line_for_line(spark, data_root):
-    import os
-
-    from changelake.sources.csv import read_event_files
-
-    for folder in ("sf0.01", "odd"):
-        lines = spark.read.parquet(os.path.join(data_root, folder, "event_lines.parquet")).select("file_name", "line_no", "line")
-        out = new_run_dir(spark, "t-files-read") + "/files"
-        lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line").write.partitionBy(
-            "file_name"
-        ).text(out)
-        back = read_event_files(spark, out)
-        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))
+def test_export_files_read_back_line_for_line_in_splits(spark, data_root):
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for folder in ("sf0.01", "odd"):
+            lines = spark.read.parquet(f"{data_root}/{folder}/event_lines.parquet").select("file_name", "line_no", "line")
+            out = new_run_dir(spark, "t-files-read") + "/files"
+            lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line").write.partitionBy(
+                "file_name"
+            ).text(out)
+            raw = split_lines(spark.read, out)
+            assert raw.select("path", "split").distinct().count() > 2 * raw.select("path").distinct().count()
+            assert sorted(map(tuple, read_event_files(spark, out).collect())) == sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def test_stopped_reset_leaves_an_empty_table(spark, monkeypatch):
+    lines = _lines(spark, {"f.csv": ODD_LINES})
+    paths = _paths(spark)
+    first = sorted(map(tuple, load_event_files(spark, lines, paths).collect()))
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(load, "commit_positions", stop)
+        with pytest.raises(OSError):
+            reset_source_table(spark, paths)
+    assert sorted(map(tuple, read_source(spark, paths).collect())) == first
+    assert load_event_files(spark, lines, paths).count() == 0
+    with monkeypatch.context() as m:
+        m.setattr(load, "move_folder", stop)
+        with pytest.raises(OSError):
+            reset_source_table(spark, paths)
+    assert read_source(spark, paths).count() == 0
+    load_event_files(spark, lines, paths)
+    assert sorted(map(tuple, read_source(spark, paths).collect())) == first

@@ -67,7 +67,7 @@ def test_files_load_whatever_their_name_and_keep_ids_after_a_stop(spark, monkeyp
             load_event_files(spark, _lines(spark, first), paths)
     load_event_files(spark, _lines(spark, first), paths)
     load_event_files(spark, _lines(spark, {**first, "cdc.two": [GOOD] * 3}), paths)
-    assert sorted(r.id for r in read_source(spark, paths.table).collect()) == list(range(1, 9))
+    assert sorted(r.id for r in read_source(spark, paths).collect()) == list(range(1, 9))
 
 
 def test_dates_beyond_python_are_appended_registered_and_skipped_again(spark, sf0001):

@@ -96,4 +96,4 @@ def test_file_stream_equals_bulk_load_across_a_restart(spark, sf001):
     for _ in range(2):
         q = streams.stream_event_files(spark, incoming, paths, root + "/twice-cp")
         q.awaitTermination()
-    assert _rows(read_source(spark, paths.table)) == _rows(bulk)
+    assert _rows(read_source(spark, paths)) == _rows(bulk)
