@@ -45,8 +45,10 @@ def schema_fields(spark: SparkSession, data_dir: str, schema_id: int):
     return parse_flat_schema(row[0])
 
 
-def classified(spark: SparkSession, data_dir: str, accepted_ids: list[int] | None = None, decode: bool = True) -> DataFrame:
-    return classify(log(spark, data_dir), contracts(spark, data_dir, accepted_ids), decode=decode)
+def classified(
+    spark: SparkSession, data_dir: str, accepted_ids: list[int] | None = None, decode: bool | list[str] = True, keep: list[str] | None = None
+) -> DataFrame:
+    return classify(log(spark, data_dir), contracts(spark, data_dir, accepted_ids), decode, keep)
 
 
 def lake_events(spark: SparkSession, data_dir: str) -> DataFrame:

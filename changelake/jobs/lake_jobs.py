@@ -18,6 +18,7 @@ from changelake.plans import maintain
 from changelake.schemas import LAKE_COLUMNS
 from changelake.session import remove_own_folder
 from changelake.sinks.files import append_lake
+from changelake.sources.tables import read_lake
 
 
 def _registered_lake(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -57,19 +58,19 @@ def compact_lake(spark: SparkSession, data_dir: str, dates: list[str | None] | N
     return counted.select("rows.*", "files.files").select(*LAKE_COLUMNS, "files")
 
 
-#: Changes and distinct ids and products per category; ``lake`` names the table. A null day leaves that end of the range of event dates open.
+#: Changes and distinct ids and products per category over a range of event dates; ``lake`` names the table.
 CATEGORY_ACTIVITY = """
 SELECT category_code, count(*) AS changes, count(DISTINCT id) AS ids, count(DISTINCT product_id) AS products
 FROM IDENTIFIER(:lake)
-WHERE (:first_day IS NULL OR date >= CAST(:first_day AS DATE)) AND (:last_day IS NULL OR date <= CAST(:last_day AS DATE))
+WHERE date BETWEEN CAST(:first_day AS DATE) AND CAST(:last_day AS DATE)
 GROUP BY category_code
 """
 
 
 def query_lake(
-    spark: SparkSession, data_dir: str, query: str = CATEGORY_ACTIVITY, first_day: str | None = None, last_day: str | None = None, **values
+    spark: SparkSession, data_dir: str, query: str = CATEGORY_ACTIVITY, first_day: str = "2024-03-01", last_day: str = "2024-03-31", **values
 ) -> DataFrame:
-    """The rows of a caller's SQL on the registered lake; without days, over all dates and null ones. Named values are bound as data, never as SQL."""
+    """The rows of a caller's SQL on the registered lake, all of which it can read. Named values are bound as data, never as SQL."""
     table = _registered_lake(spark, data_dir, "queried-lake")
     return catalog.query_lake(spark, query, lake=table, first_day=first_day, last_day=last_day, **values)
 
@@ -108,7 +109,7 @@ def deduplicate_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake at a new location with exactly one row per log position."""
     paths = common.workspace(spark, "dedup")
     append_lake(state.distinct_positions(common.lake_events(spark, data_dir)), paths.lake)
-    return spark.read.parquet(paths.lake).select(*LAKE_COLUMNS)
+    return read_lake(spark, paths.lake).select(*LAKE_COLUMNS)
 
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,20 @@ workspace under the session's checkpoint directory and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from changelake.functions.frames import frame_schema_id
 from changelake.jobs import common
 from changelake.operators import audit, offsets, state
 from changelake.operators.encode import encode_frames, lake_rows_as_records
-from changelake.operators.validate import classify, dead_letter_rows, flatten_events, tag_frames, verdict_counts
-from changelake.plans.ingest import IngestStopped, ingest_increment, ingest_until_caught_up
+from changelake.operators.validate import classify, dead_letter_rows, flatten_events, reject_by_contract, tag_frames, verdict_counts
+from changelake.plans.ingest import IngestStopped, ingest_increment, ingest_until_caught_up, store_run_counts
 from changelake.plans.maintain import expire_dates
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 from changelake.sinks.files import append_partitioned, append_quarantine
 from changelake.session import remove_own_folder
-from changelake.sources.tables import empty_frame, literal_rows, read_lake, read_open_quarantine, read_quarantine
+from changelake.sources.tables import empty_frame, read_lake, read_open_quarantine, read_quarantine
 
 
 def split_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +30,12 @@ def split_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log message's schema id and validation verdict."""
-    return common.classified(spark, data_dir, decode=False).select("partition", "offset", "schema_id", "verdict")
+    return common.classified(spark, data_dir, decode=False, keep=["partition", "offset"])
 
 
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per verdict over the whole log, in one pass."""
-    return verdict_counts(common.classified(spark, data_dir, decode=False))
+    return verdict_counts(common.classified(spark, data_dir, decode=False, keep=[]))
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,8 @@ def encode_lake_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead letters per partition, verdict and schema id, with their offset span."""
-    return audit.quarantine_summary(dead_letter_rows(common.classified(spark, data_dir, decode=False)))
+    rejects = reject_by_contract(common.classified(spark, data_dir, decode=False, keep=["partition", "offset"]))
+    return audit.quarantine_summary(rejects.withColumnsRenamed({"partition": "kafka_partition", "offset": "kafka_offset"}))
 
 
 def schema_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +89,13 @@ def hot_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def capture_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, delay from capture to log append of accepted messages."""
-    ok = common.classified(spark, data_dir).where(F.col("verdict") == "ok")
+    ok = common.classified(spark, data_dir, decode=["__ts_ms"], keep=["partition", "timestamp"]).where(F.col("verdict") == "ok")
     return audit.capture_latency(ok)
 
 
 def lake_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log partition, accepted messages versus positions stored in the lake."""
-    classified = common.classified(spark, data_dir, decode=False)
+    classified = common.classified(spark, data_dir, decode=False, keep=["partition", "offset"])
     return audit.lake_log_reconciliation(common.table(spark, data_dir, "change_log"), classified, common.lake_events(spark, data_dir))
 
 
@@ -126,8 +126,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = common.seeded_workspace(spark, data_dir, "ingest-restart", "changelake.lake_" + _suffix())
     log, contracts = common.log(spark, data_dir), common.contracts(spark, data_dir)
     try:
-        ingest_increment(spark, log, contracts, paths, stop_after="append")
-        raise RuntimeError("the first run was expected to stop after its append")
+        first = ingest_increment(spark, log, contracts, paths, stop_after="append").appended  # nothing to read, no stop
     except IngestStopped as stop:
         first = stop.appended
     second = ingest_increment(spark, log, contracts, paths)
@@ -150,16 +149,16 @@ def ingest_until_caught_up_job(spark: SparkSession, data_dir: str, limit: int =
 def ingest_metrics(spark: SparkSession, data_dir: str, limit: int = 10_000) -> DataFrame:
     """Per bounded ingest run: messages read, appended, quarantined and skipped as already stored.
 
-    Each run's staging is released once its counts are taken; its progress is committed by then.
+    Each run's staging is released once its counts are stored; its progress is committed by then.
     """
     paths = common.seeded_workspace(spark, data_dir, "ingest-metrics")
-    rows = []
-    for i, run in enumerate(ingest_until_caught_up(spark, common.log(spark, data_dir), common.contracts(spark, data_dir), paths, limit)):
-        appended, quarantined = run.appended.count(), run.dead_letters.count()
-        rows.append((i + 1, run.messages_read, appended, quarantined, run.messages_read - appended - quarantined))
+    runs = ingest_until_caught_up(spark, common.log(spark, data_dir), common.contracts(spark, data_dir), paths, limit)
+    counts = store_run_counts(spark, paths)
+    for run in runs:
         remove_own_folder(spark, run.staging)
-    names = ("run_no", "messages_read", "appended", "quarantined", "already_stored")
-    return literal_rows(spark, rows, StructType([StructField(n, LongType()) for n in names]))
+    return counts.withColumn("run_no", F.row_number().over(Window.orderBy("batch_id")).cast("bigint")).select(
+        "run_no", "messages_read", "appended", "quarantined", "already_stored"
+    )
 
 
 def rebuild_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from changelake.jobs import common
 from changelake.plans.ingest import POSITION
 from changelake.plans.load import SourcePaths, read_source
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, PROGRESS_SCHEMA
-from changelake.session import has_data_files, new_run_dir
+from changelake.session import folder_names, new_run_dir, path_exists
 from changelake.sources.log import stream_log_files
 from changelake.sources.tables import empty_frame
 from changelake.streaming import ingest as streams
@@ -42,10 +42,11 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = streams.ingest_stream(spark, _log_stream(spark, data_dir), common.contracts(spark, data_dir), paths, paths.staging + "/_checkpoint")
     q.awaitTermination()
     streams.commit_streamed(spark, paths)
-    pattern = paths.staging + "/epoch-*/increment"
-    if not has_data_files(spark, paths.staging):
+    increments = [f"{paths.staging}/{name}/increment" for name in folder_names(spark, paths.staging) if name.startswith("epoch-")]
+    increments = [path for path in increments if path_exists(spark, path)]
+    if not increments:
         return empty_frame(spark, LAKE_SCHEMA)
-    return spark.read.schema(LAKE_SCHEMA).parquet(pattern).select(*LAKE_COLUMNS).dropDuplicates(POSITION)
+    return spark.read.schema(LAKE_SCHEMA).parquet(*increments).select(*LAKE_COLUMNS).dropDuplicates(POSITION)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

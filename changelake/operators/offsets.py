@@ -3,7 +3,7 @@
 Progress is an append-only table with one row per commit of a (source,
 partition) position. The current position of a pair is the one of its greatest
 ``batch_id``. Resume points are small by nature (one per log partition), so they
-are collected to the driver after a size check and turned into literal offset
+are collected to the driver and turned into literal offset
 predicates that reach the Parquet scan, or into a Kafka ``startingOffsets``
 document.
 """
@@ -20,8 +20,6 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from changelake.functions.frames import format_bytes
 from changelake.sources.tables import literal_rows
 
-# A topic's partition count is small; refuse to collect more resume points than this.
-MAX_LOG_PARTITIONS = 100_000
 # Above this many partitions, offset bounds are applied by a join instead of literals.
 MAX_LITERAL_PARTITIONS = 2_000
 
@@ -74,15 +72,12 @@ def progress_positions(progress: DataFrame) -> DataFrame:
 
 
 def resume_points(progress: DataFrame, source: str) -> dict[int, int]:
-    """Committed next positions of one source, by partition, collected after a size check."""
+    """Committed next positions of one source, by partition: one small row for each log partition."""
     rows = (
         progress_positions(progress.where(F.col("source") == source))
         .select("partition", "position")
-        .limit(MAX_LOG_PARTITIONS + 1)
         .collect()
     )
-    if len(rows) > MAX_LOG_PARTITIONS:
-        raise ValueError(f"more than {MAX_LOG_PARTITIONS} partitions committed for {source}")
     return {int(r["partition"]): int(r["position"]) for r in rows}
 
 

@@ -136,91 +136,85 @@ def chunked(batches, rows: int = DECODE_CHUNK_ROWS):
         yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
 
 
-def _decoder(schemas: dict[int, tuple[AvroField, ...]], fields: list[AvroField], value_index: int, sid_index: int, cand_index: int):
-    names = [f.name for f in fields]
+def _valid_text(values: pa.Array) -> np.ndarray:
+    """Which of the binary ``values`` are null or valid UTF-8."""
+    try:
+        values.cast(pa.string())
+        return np.ones(len(values), bool)
+    except pa.ArrowInvalid:  # at least one is not; look at each
+
+        def valid(value: bytes | None) -> bool:
+            try:
+                return value is None or value.decode() is not None
+            except UnicodeDecodeError:
+                return False
+
+        return np.fromiter(map(valid, values.to_pylist()), bool, len(values))
+
+
+def _decoder(schemas: dict[int, tuple[AvroField, ...]], fields: list[AvroField], returned: list[str], kept: list[str]):
+    """Adds to the ``kept`` columns the ``returned`` fields of each body and whether it could be decoded."""
     types = {f.name: f for f in fields}
+    texts = [f.name for f in fields if f.type == "string"]
 
     def decode(batches):
         for batch in chunked(batches):
             n = batch.num_rows
-            values = batch.column(value_index)
-            sids = batch.column(sid_index).fill_null(-1).to_numpy(zero_copy_only=False)
-            cand = batch.column(cand_index).fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
+            values = batch.column("value")
+            sids = batch.column("schema_id").fill_null(-1).to_numpy(zero_copy_only=False)
+            cand = batch.column("__hv").is_null().to_numpy(zero_copy_only=False)
             present = [sid for sid in schemas if (cand & (sids == sid)).any()]
-            out = [batch.column(i) for i in range(batch.num_columns)]
-            if len(present) <= 1:
-                sid = present[0] if present else None
-                rows = cand & (sids == sid) if sid is not None else np.zeros(n, bool)
-                ok, cols = decode_records(values, 5, schemas[sid], rows) if sid is not None else (rows, {})
-                for name in names:
-                    out.append(cols[name] if name in cols else pa.nulls(n, arrow_type(types[name].type)))
-            else:
-                ok = np.zeros(n, bool)
-                parts: dict[str, list[pa.Array]] = {name: [] for name in names}
-                pick = np.full(n, -1, np.int64)
-                base = 0
-                for sid in present:
-                    idx = np.nonzero(cand & (sids == sid))[0]
-                    sub_ok, cols = decode_records(values.take(pa.array(idx)), 5, schemas[sid], np.ones(len(idx), bool))
-                    ok[idx] = sub_ok
-                    pick[idx] = base + np.arange(len(idx))
-                    for name in names:
-                        parts[name].append(cols[name] if name in cols else pa.nulls(len(idx), arrow_type(types[name].type)))
-                    base += len(idx)
-                taker = pa.array(np.where(pick < 0, base, pick))
-                for name in names:
-                    full = pa.concat_arrays(parts[name] + [pa.nulls(1, arrow_type(types[name].type))])
-                    out.append(full.take(taker))
+            ok, place, found = np.zeros(n, bool), np.full(n, -1, np.int64), []
+            for sid in present:
+                rows = cand & (sids == sid)
+                # Bodies of a single schema, the usual case, are read where they are.
+                idx = np.arange(n) if len(present) == 1 else np.flatnonzero(rows)
+                good, cols = decode_records(values if len(present) == 1 else values.take(pa.array(idx)), 5, schemas[sid], rows[idx])
+                for name in texts:
+                    if name in cols:
+                        good = good & _valid_text(cols[name])
+                ok[idx] = good
+                place[idx] = sum(size for size, _ in found) + np.arange(len(idx))
+                found.append((len(idx), cols))
+            out = [batch.column(name) for name in kept]
+            for name in returned:
+                none = arrow_type(types[name].type)
+                parts = [cols[name] if name in cols else pa.nulls(size, none) for size, cols in found]
+                if len(parts) == 1:
+                    out.append(parts[0])
+                else:
+                    out.append(pa.concat_arrays(parts or [pa.nulls(0, none)]).take(pa.array(place, mask=place < 0)))
             out.append(pa.array(ok, pa.bool_()))
-            yield pa.RecordBatch.from_arrays(out, names=list(batch.schema.names) + [f"__f_{x}" for x in names] + ["__body_ok"])
+            yield pa.RecordBatch.from_arrays(out, names=[*kept, *[f"__f_{x}" for x in returned], "__body_ok"])
 
     return decode
 
 
-def classify(log: DataFrame, contracts: Contracts, decode: bool = True) -> DataFrame:
+def classify(log: DataFrame, contracts: Contracts, decode: bool | list[str] = True, keep: list[str] | None = None) -> DataFrame:
     """Give every message ``schema_id`` and ``verdict``; decoded fields when ``decode``.
 
-    The input keeps all its columns. With ``decode`` the output also has one
-    column per field of the accepted contracts (strings as strings), null unless
-    the verdict is ``ok``. Header checks run natively; only messages whose header
-    passes are parsed, in one Arrow-batched pass.
+    ``keep`` names the columns of ``log`` that the result needs, all by default. ``decode`` gives one column for each field of
+    the accepted contracts (strings as strings), or for the listed ones, null unless the verdict is ``ok``.
+    Header checks run natively; only messages whose header passes are parsed, in one Arrow-batched pass. Spark cannot
+    prune columns across that pass, so only the message's value and the named columns go in, and only the asked ones return.
     """
-    ids = contracts.ids
     fields = contracts.fields()
-    staged = log.withColumns({"schema_id": frame_schema_id("value"), "__hv": header_verdict("value", ids)})
-    staged = staged.withColumn("__cand", F.col("__hv").isNull())
+    names = [f.name for f in fields]
+    returned = names if decode is True else [name for name in names if name in (decode or [])]
+    kept = list(log.columns) if keep is None else list(keep)
+    staged = log.select(*dict.fromkeys([*kept, "value"]))
+    staged = staged.withColumns({"schema_id": frame_schema_id("value"), "__hv": header_verdict("value", contracts.ids)})
+    through = [*kept, "schema_id", "__hv"]
+    types = {f.name: _SPARK_TYPES[f.type] for f in fields}
     out_schema = StructType(
-        list(staged.schema.fields)
-        + [StructField(f"__f_{f.name}", _SPARK_TYPES[f.type]) for f in fields]
-        + [StructField("__body_ok", BooleanType())]
-    )
-    fn = _decoder(
-        contracts.schemas,
-        fields,
-        staged.columns.index("value"),
-        staged.columns.index("schema_id"),
-        staged.columns.index("__cand"),
+        [staged.schema[name] for name in through] + [StructField(f"__f_{name}", types[name]) for name in returned] + [StructField("__body_ok", BooleanType())]
     )
-    parsed = staged.mapInArrow(fn, out_schema)
-    string_fields = [f.name for f in fields if f.type == "string"]
-    utf8_ok: Column = F.lit(True)
-    for name in string_fields:
-        c = F.col(f"__f_{name}")
-        utf8_ok = utf8_ok & (c.isNull() | F.is_valid_utf8(c))
-    verdict = F.coalesce(F.col("__hv"), F.when(F.col("__body_ok") & utf8_ok, F.lit("ok")).otherwise(F.lit("bad_payload")))
-    result = parsed.withColumn("verdict", verdict)
-    decoded = {}
-    for f in fields:
-        c = F.col(f"__f_{f.name}")
-        if f.type == "string":
-            c = c.cast("string")
-        elif f.type == "null":
-            c = F.lit(None).cast("string")
-        decoded[f.name] = F.when(F.col("verdict") == "ok", c)
-    keep = [c for c in log.columns] + ["schema_id", "verdict"]
-    if decode:
-        return result.select(*keep, *[decoded[f.name].alias(f.name) for f in fields])
-    return result.select(*keep)
+    parsed = staged.mapInArrow(_decoder(contracts.schemas, fields, returned, through), out_schema)
+    verdict = F.coalesce(F.col("__hv"), F.when(F.col("__body_ok"), F.lit("ok")).otherwise(F.lit("bad_payload")))
+    text = {f.name for f in fields if f.type in ("string", "null")}
+    column = lambda name: F.col(f"__f_{name}").cast("string") if name in text else F.col(f"__f_{name}")
+    decoded = [F.when(F.col("verdict") == "ok", column(name)).alias(name) for name in returned]
+    return parsed.withColumn("verdict", verdict).select(*kept, "schema_id", "verdict", *decoded)
 
 
 def flatten_events(classified: DataFrame, extra_fields: list[str] | None = None) -> DataFrame:

@@ -27,23 +27,20 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changelake.operators.catalog import ensure_database, ensure_lake_table, register_dates
-from changelake.operators.offsets import MAX_LOG_PARTITIONS, offset_window, progress_positions, unread
-from changelake.functions.frames import utc_date_from_micros
+from changelake.operators.offsets import offset_window, progress_positions, unread
 from changelake.operators.validate import Contracts, classify, dead_letter_rows, flatten_events
 from changelake.plans.maintain import finish_compaction, without_expired
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, QUARANTINE_SCHEMA
+from changelake.session import folder_names, path_exists
 from changelake.sinks.files import append_lake, append_quarantine, commit_progress, stage
-from changelake.sources.tables import empty_frame, read_lake, read_progress, read_quarantine
+from changelake.sources.tables import empty_frame, read_lake, read_or_empty, read_progress, read_quarantine
 
 TOPIC = "cdc.public.f_events"
 POSITION = ["kafka_partition", "kafka_offset"]
 
-# (partition, date) pairs in one batch; collected to bound the anti-joins and
-# register partitions.
-MAX_SUMMARY_ROWS = 5_000_000
-
 
 class IngestStopped(RuntimeError):
     """Raised when a run is told to stop at a step, to rehearse recovery.
@@ -96,11 +93,8 @@ def resume_points_and_batch(progress: DataFrame, source: str) -> dict[int, tuple
     rows = (
         progress_positions(progress.where(F.col("source") == source))
         .select("partition", "batch_id", "position")
-        .limit(MAX_LOG_PARTITIONS + 1)
         .collect()
     )
-    if len(rows) > MAX_LOG_PARTITIONS:
-        raise ValueError(f"more than {MAX_LOG_PARTITIONS} partitions committed for {source}")
     return {int(r["partition"]): (int(r["batch_id"]), int(r["position"])) for r in rows}
 
 
@@ -113,7 +107,7 @@ def cutoffs(batch: DataFrame, limit: int) -> dict[int, int]:
     """
     w = Window.partitionBy("partition").orderBy("offset")
     first = batch.select("partition", "offset").withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= limit)
-    rows = first.groupBy("partition").agg(F.max("offset").alias("__m")).limit(MAX_LOG_PARTITIONS + 1).collect()
+    rows = first.groupBy("partition").agg(F.max("offset").alias("__m")).collect()
     return {int(r["partition"]): int(r["__m"]) + 1 for r in rows}
 
 
@@ -137,6 +131,15 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, lo: dict[int, int], hi: d
     return rows.join(near.select(*POSITION).distinct(), POSITION, "left_anti")
 
 
+def _declare(spark: SparkSession, paths: LakePaths) -> str | None:
+    """The lake's table, declared if it is absent, so that it can be queried before anything is loaded."""
+    if not paths.table:
+        return None
+    db, _, name = paths.table.partition(".")
+    ensure_database(spark, db)
+    return ensure_lake_table(spark, db, name, paths.lake)
+
+
 def load_classified(
     spark: SparkSession,
     classified: DataFrame,
@@ -152,29 +155,16 @@ def load_classified(
     """
     staged = stage(classified, f"{run_dir}/classified")
     flat = flatten_events(staged, extra_fields)
-    # One pass gives each partition's offset range and the event dates of ok rows;
-    # it has one row per (partition, date) pair, bounded before it is collected. Dates
-    # travel as text, because Python has none after the year 9999.
-    is_ok = F.col("verdict") == "ok"
-    summary = (
-        staged.groupBy("partition", is_ok.alias("__ok"), F.when(is_ok, utc_date_from_micros("event_time").cast("string")).alias("__date"))
-        .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count(F.lit(1)).alias("n"))
-        .limit(MAX_SUMMARY_ROWS + 1)
-        .collect()
-    )
-    if len(summary) > MAX_SUMMARY_ROWS:
-        raise ValueError("batch spans too many (partition, date) pairs; read it in smaller runs")
-    read_count = sum(int(r["n"]) for r in summary)
-    if not summary:
-        empty_lake = empty_frame(spark, LAKE_SCHEMA)
-        return empty_lake, empty_frame(spark, QUARANTINE_SCHEMA), {}, [], 0
-    lo: dict[int, int] = {}
-    hi: dict[int, int] = {}
-    for r in summary:
-        p = int(r["partition"])
-        lo[p] = min(lo.get(p, r["lo"]), int(r["lo"]))
-        hi[p] = max(hi.get(p, r["hi"] + 1), int(r["hi"]) + 1)
-    dates = sorted({r["__date"] for r in summary if r["__ok"]}, key=lambda d: (d is None, d or ""))
+    table = _declare(spark, paths)
+    # Both results are small: one row for each log partition, and the calendar days of the batch. Dates travel as
+    # text, because Python has none after the year 9999.
+    spans = staged.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count(F.lit(1)).alias("n")).collect()
+    if not spans:
+        return empty_frame(spark, LAKE_SCHEMA), empty_frame(spark, QUARANTINE_SCHEMA), {}, [], 0
+    read_count = sum(r["n"] for r in spans)
+    lo, hi = {r["partition"]: r["lo"] for r in spans}, {r["partition"]: r["hi"] + 1 for r in spans}
+    days = flat.select(F.col("date").cast("string").alias("date")).distinct()
+    dates = sorted((r["date"] for r in days.collect()), key=lambda d: (d is None, d or ""))
     lake = read_lake(spark, paths.lake)
     new_rows = without_expired(not_yet_stored(flat, lake, lo, hi, dates), paths.lake)
     out_cols = LAKE_COLUMNS + list(extra_fields or [])
@@ -189,10 +179,7 @@ def load_classified(
     append_lake(increment, paths.lake)
     if stop_after == "append":
         raise IngestStopped("stopped after the lake append", increment)
-    if paths.table:
-        db, _, name = paths.table.partition(".")
-        ensure_database(spark, db)
-        table = ensure_lake_table(spark, db, name, paths.lake)
+    if table:
         register_dates(spark, table, dates)
     if stop_after == "register":
         raise IngestStopped("stopped after registering partitions", increment)
@@ -250,3 +237,33 @@ def ingest_until_caught_up(
         if run.messages_read == 0:
             return runs
         runs.append(run)
+
+
+def store_run_counts(spark: SparkSession, paths: LakePaths, source: str = TOPIC) -> DataFrame:
+    """Store the counts of every committed run that is still staged, once; returns all stored counts.
+
+    One row for each batch_id: messages_read, appended, quarantined, already_stored. They are taken from what a run staged
+    before it wrote anything. A run that stopped and was repeated left two stagings under one batch_id, and what
+    either of them found new is what the run added, wherever it stopped.
+    """
+    schema = "batch_id long, messages_read long, appended long, quarantined long, already_stored long"
+    folder = f"{paths.progress}_counts"
+    batches = [name for name in folder_names(spark, paths.staging) if name.startswith("batch-") and path_exists(spark, f"{paths.staging}/{name}/increment")]
+    if batches:
+        batch = F.regexp_extract("_metadata.file_path", "/batch-([0-9]+)-[^/]*/", 1).cast("long").alias("batch_id")
+        read = spark.read.schema("partition int, offset long, verdict string").parquet(*[f"{paths.staging}/{name}/classified" for name in batches])
+        new = spark.read.schema("kafka_partition int, kafka_offset long").parquet(*[f"{paths.staging}/{name}/increment" for name in batches])
+        read = read.select(batch, "partition", "offset", (F.col("verdict") == "ok").alias("ok")).distinct()
+        new = new.select(batch, F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"), F.lit(True).alias("new")).distinct()
+        counts = read.join(new, ["batch_id", "partition", "offset"], "left").groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("messages_read"),
+            F.count_if(F.col("ok") & F.col("new").isNotNull()).alias("appended"),
+            F.count_if(~F.col("ok")).alias("quarantined"),
+            F.count_if(F.col("ok") & F.col("new").isNull()).alias("already_stored"),
+        )
+        committed = read_progress(spark, paths.progress).where(F.col("source") == source).select("batch_id").distinct()
+        counts = counts.join(committed, "batch_id", "left_semi")
+        if path_exists(spark, folder):
+            counts = counts.join(spark.read.schema(schema).parquet(folder), "batch_id", "left_anti")
+        counts.coalesce(1).write.mode("append").parquet(folder)
+    return read_or_empty(spark, folder, StructType.fromDDL(schema))

@@ -128,7 +128,7 @@ def stream_latest_state(
     ids it changed, which replace their rows in the table, and ids whose newest
     version is a delete leave it.
     """
-    rows = flatten_events(classify(log_stream, contracts))
+    rows = flatten_events(classify(log_stream, contracts, keep=["partition", "offset"]))
     latest = rows.groupBy("id").agg(F.max_by(F.struct(*LAKE_COLUMNS), F.col("kafka_offset")).alias("__row"))
     changed = latest.select("__row.*")
 
@@ -168,7 +168,7 @@ def stream_verdict_counts(
     spark: SparkSession, log_stream: DataFrame, contracts: Contracts, table_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Messages per verdict and one-minute window of log append time, kept current."""
-    verdicts = classify(log_stream, contracts, decode=False)
+    verdicts = classify(log_stream, contracts, decode=False, keep=["timestamp"])
     counts = verdicts.groupBy(F.window("timestamp", "1 minute").alias("w"), "verdict").agg(F.count(F.lit(1)).alias("messages"))
     out = counts.select(F.col("w.start").alias("window_start"), "verdict", "messages")
     return _start(out, checkpoint, _snapshot_counts(["window_start", "verdict"], table_dir), trigger, output_mode="update")
@@ -178,7 +178,7 @@ def stream_daily_summary(
     spark: SparkSession, log_stream: DataFrame, contracts: Contracts, table_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Changes and exact price total per event date and event type, kept current."""
-    rows = flatten_events(classify(log_stream, contracts))
+    rows = flatten_events(classify(log_stream, contracts, ["event_time", "event_type", "price"], keep=["partition", "offset"]))
     agg = rows.groupBy("date", "event_type").agg(
         F.count(F.lit(1)).alias("changes"), F.sum(exact_price("price")).cast("decimal(20,2)").alias("price_total")
     )

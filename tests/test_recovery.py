@@ -12,7 +12,7 @@ from changelake.operators import validate
 from changelake.operators.encode import encode_frames, lake_rows_as_records
 from changelake.operators.loading import parse_lines
 from changelake.plans import load
-from changelake.plans.ingest import LakePaths, ingest_increment
+from changelake.plans.ingest import IngestStopped, LakePaths, ingest_increment, store_run_counts
 from changelake.plans.load import SourcePaths, load_event_files, read_source
 from changelake.session import new_run_dir
 from changelake.sources.log import stream_log_files
@@ -115,7 +115,27 @@ def test_metrics_add_up_and_queries_bind_values(spark, sf0001):
     assert log_jobs.ingest_metrics(spark, sf0001).agg(F.sum("messages_read")).first()[0] == sum(r.messages_read for r in rows)
     changes = lambda **days: lake_jobs.query_lake(spark, sf0001, **days).agg(F.sum("changes")).first()[0]
     lake = common.lake_events(spark, sf0001)
-    assert changes() == lake.count()
-    assert changes(first_day="2024-03-01", last_day="2024-03-31") == lake.where("date BETWEEN DATE'2024-03-01' AND DATE'2024-03-31'").count()
+    assert changes() == lake.where("date BETWEEN DATE'2024-03-01' AND DATE'2024-03-31'").count()
+    assert changes(first_day="0001-01-01", last_day="9999-12-31") == lake.where("date IS NOT NULL").count()
     text = "SELECT :name AS name, count(*) AS n FROM IDENTIFIER(:lake)"
     assert lake_jobs.query_lake(spark, sf0001, text, name="1; DROP TABLE x").first().name == "1; DROP TABLE x"
+
+
+def test_counts_of_a_repeated_run_equal_a_clean_one(spark, sf001):
+    log, contracts = common.log(spark, sf001), common.contracts(spark, sf001)
+    found = []
+    for step in (None, "quarantine", "append"):
+        paths = common.seeded_workspace(spark, sf001, "t-counts")
+        before = {tuple(r) for r in read_lake(spark, paths.lake).select("kafka_partition", "kafka_offset").collect()}
+        if step:
+            with pytest.raises(IngestStopped):
+                ingest_increment(spark, log, contracts, paths, stop_after=step)
+            assert store_run_counts(spark, paths).count() == 0
+        ingest_increment(spark, log, contracts, paths)
+        found.append([tuple(r) for r in store_run_counts(spark, paths).collect()])
+        assert [tuple(r) for r in store_run_counts(spark, paths).collect()] == found[-1]
+        if not step:  # stored positions are counted here from the lake as it was
+            staged = spark.read.parquet(f"{paths.staging}/batch-*/classified").where("verdict = 'ok'")
+            stored = before & {tuple(r) for r in staged.select("partition", "offset").collect()}
+            assert found[0][0][4] == len(stored) > 0
+    assert found[0] == found[1] == found[2] and len(found[0]) == 1

@@ -142,6 +142,22 @@ def test_classify_plan_has_no_row_at_a_time_python(spark, sf001):
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
 
 
+def test_verdicts_read_and_return_only_what_they_need(spark, sf001):
+    plan = log_jobs.validation_metrics(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<value:binary>" in plan
+    returned = next(line for line in plan.splitlines() if "MapInArrow" in line)
+    assert "event_type" not in returned and "topic" not in returned
+
+
+def test_invalid_text_is_a_bad_payload_with_and_without_decoding(spark):
+    contracts = load_contracts(_contracts_df(spark))
+    text = next(i for i in range(len(GOLDEN_1) - 3) if GOLDEN_1[i : i + 4].isalpha())
+    broken = GOLDEN_1[:text] + b"\xff" + GOLDEN_1[text + 1 :]
+    for decode in (True, False):
+        rows = classify(_log(spark, [GOLDEN_1, broken]), contracts, decode=decode).orderBy("offset").collect()
+        assert [r["verdict"] for r in rows] == ["ok", "bad_payload"]
+
+
 def test_flatten_keeps_only_ok(spark):
     contracts = load_contracts(_contracts_df(spark))
     flat = flatten_events(classify(_log(spark, [GOLDEN_1, None, GOLDEN_2]), contracts)).collect()
