@@ -204,3 +204,8 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: rows, users, first and last event time and purchases, over current rows."""
     return analytics.session_summary(_current(spark, data_dir, "user_session", "user_id", "event_time", "event_type"))
+
+
+def products_seen_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every product, those most often in the same shopping sessions."""
+    return analytics.products_seen_together(state.latest_state(common.lake_events(spark, data_dir)), k)

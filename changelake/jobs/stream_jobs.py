@@ -17,6 +17,7 @@ from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, PROGRESS_SCHEMA
 from changelake.session import folder_names, new_run_dir, path_exists
 from changelake.sources.log import stream_log_files
 from changelake.sources.tables import empty_frame
+from changelake.streaming import current
 from changelake.streaming import ingest as streams
 
 VERDICT_COUNT_SCHEMA = StructType(
@@ -73,6 +74,14 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_snapshot(spark, root + "/daily", DAILY_SCHEMA)
 
 
+def stream_current_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and price total of the current state per event date and type, corrected from the stream."""
+    root = new_run_dir(spark, "stream-current")
+    q = current.stream_current_summary(spark, _log_stream(spark, data_dir), common.contracts(spark, data_dir), root + "/totals", root + "/_checkpoint")
+    q.awaitTermination()
+    return current.current_summary(spark, root + "/totals")
+
+
 def stream_event_files_from(spark: SparkSession, folder: str, progress: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the CSV files in ``folder`` as a stream; the source table afterwards.
 

@@ -224,3 +224,39 @@ def session_summary(rows: DataFrame) -> DataFrame:
         F.max("__last").alias("last_event"),
         F.sum("__p").cast("bigint").alias("purchases"),
     )
+
+
+#: Products of one session that are paired with each other in one group.
+SESSION_BLOCK = 200
+
+PRODUCTS_SEEN_TOGETHER_SQL = """
+WITH newest AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn FROM lake_events),
+     seen AS (SELECT DISTINCT user_session, product_id FROM newest
+              WHERE rn = 1 AND op IS DISTINCT FROM 'd' AND product_id IS NOT NULL AND user_session <> ''),
+     pairs AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS sessions
+               FROM seen a JOIN seen b ON a.user_session = b.user_session AND a.product_id <> b.product_id GROUP BY 1, 2),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY sessions DESC, other_product_id) AS rank FROM pairs)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, other_product_id, sessions FROM ranked WHERE rank <= 10
+"""
+
+
+def products_seen_together(current: DataFrame, k: int = 10, block: int = SESSION_BLOCK) -> DataFrame:
+    """For every product, the ``k`` others that share the most sessions with it, ties by smaller id.
+
+    Repeats within a session count once; rows without a product or a session do not count. The products of a long session are
+    dealt into blocks of about ``block``, and each two blocks meet in a group of their own, so no task has to
+    hold or pair a whole session. Pairs are counted in one direction and turned round afterwards.
+    """
+    seen = current.where(F.col("product_id").isNotNull() & (F.col("user_session") != "")).select("user_session", "product_id").distinct()
+    blocks = seen.groupBy("user_session").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    dealt = seen.join(blocks, "user_session").withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int"))
+    one = dealt.select("user_session", "product_id", F.col("block").alias("i"), F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("j"))
+    two = dealt.select("user_session", F.col("product_id").alias("other_product_id"), F.explode(F.sequence(F.lit(0), F.col("block"))).alias("i"), F.col("block").alias("j"))
+    met = one.join(two, ["user_session", "i", "j"]).where((F.col("i") < F.col("j")) | (F.col("product_id") < F.col("other_product_id")))
+    low, high = F.least("product_id", "other_product_id"), F.greatest("product_id", "other_product_id")
+    counts = met.groupBy(low.alias("low"), high.alias("high")).agg(F.count(F.lit(1)).alias("sessions"))
+    pair = lambda a, b: F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product_id"))
+    both = F.array(pair("low", "high"), pair("high", "low"))
+    turned = counts.select(F.inline(both), "sessions")
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("sessions"), "other_product_id"))
+    return turned.withColumn("rank", rank).where(F.col("rank") <= k).select("product_id", "rank", "other_product_id", "sessions")

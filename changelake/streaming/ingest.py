@@ -39,7 +39,7 @@ from changelake.sources.csv import number_lines, split_lines
 from changelake.sources.tables import empty_frame, read_progress
 
 
-def _start(df: DataFrame, checkpoint: str, fn: Callable, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
+def start_query(df: DataFrame, checkpoint: str, fn: Callable, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -77,7 +77,7 @@ def ingest_stream(
         if n:
             commit_progress(session, _streamed(paths), [(source, p, pos) for p, pos in sorted(next_pos.items())], epoch)
 
-    return _start(stream, checkpoint, each, trigger)
+    return start_query(stream, checkpoint, each, trigger)
 
 
 def _streamed(paths: LakePaths) -> str:
@@ -143,7 +143,7 @@ def stream_latest_state(
             merged = prev.join(updates.select("id"), "id", "left_anti").unionByName(updates)
         merged.where(~F.col("op").eqNullSafe("d")).write.mode("overwrite").parquet(f"{state_dir}/epoch={epoch:010d}")
 
-    return _start(changed, checkpoint, each, trigger, output_mode="update")
+    return start_query(changed, checkpoint, each, trigger, output_mode="update")
 
 
 def _snapshot_counts(keys: list[str], table_dir: str):
@@ -171,7 +171,7 @@ def stream_verdict_counts(
     verdicts = classify(log_stream, contracts, decode=False, keep=["timestamp"])
     counts = verdicts.groupBy(F.window("timestamp", "1 minute").alias("w"), "verdict").agg(F.count(F.lit(1)).alias("messages"))
     out = counts.select(F.col("w.start").alias("window_start"), "verdict", "messages")
-    return _start(out, checkpoint, _snapshot_counts(["window_start", "verdict"], table_dir), trigger, output_mode="update")
+    return start_query(out, checkpoint, _snapshot_counts(["window_start", "verdict"], table_dir), trigger, output_mode="update")
 
 
 def stream_daily_summary(
@@ -182,7 +182,7 @@ def stream_daily_summary(
     agg = rows.groupBy("date", "event_type").agg(
         F.count(F.lit(1)).alias("changes"), F.sum(exact_price("price")).cast("decimal(20,2)").alias("price_total")
     )
-    return _start(agg, checkpoint, _snapshot_counts(["date", "event_type"], table_dir), trigger, output_mode="update")
+    return start_query(agg, checkpoint, _snapshot_counts(["date", "event_type"], table_dir), trigger, output_mode="update")
 
 
 def read_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame:
@@ -222,4 +222,4 @@ def stream_event_files(
         lines = number_lines(batch, f"{paths.staging}/lines-{epoch:010d}-{uuid.uuid4().hex[:8]}")
         load_event_files(batch.sparkSession, lines, paths)
 
-    return _start(files, checkpoint, each, trigger)
+    return start_query(files, checkpoint, each, trigger)

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import functions as F
 
 from changelake.jobs import common, lake_jobs, log_jobs
-from changelake.operators import state
+from changelake.operators import analytics, state
 from changelake.schemas import LAKE_SCHEMA
 
 
@@ -191,3 +191,12 @@ def test_lake_log_reconciliation_matches_set_arithmetic(spark, sf001):
         both = ok & lake
         lake_only = {pos for pos in lake if pos[0] == p and lo <= pos[1] <= hi and pos not in ok}
         assert got[p] == (len(ok), len(both), len(ok) - len(both), len(lake_only))
+
+
+def test_long_sessions_are_paired_in_blocks(spark):
+    # Made-up sessions: one with many products, dealt into many blocks, and short ones.
+    rows = [("long", p) for p in range(60)] + [("a", 1), ("a", 2), ("a", 2), ("b", 1), ("b", 2), ("c", 7), ("", 1), ("", 3), (None, 4), ("a", None)]
+    table = spark.createDataFrame(rows, "user_session string, product_id long")
+    whole = sorted(map(tuple, analytics.products_seen_together(table, 100).collect()))
+    assert sorted(map(tuple, analytics.products_seen_together(table, 100, block=7).collect())) == whole
+    assert len(whole) == 60 * 59 and (1, 1, 2, 3) in whole and (2, 1, 1, 3) in whole

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from changelake.jobs import common, stream_jobs
 from changelake.operators import analytics, state
-from changelake.operators.validate import flatten_events
+from changelake.operators.validate import classify, flatten_events
 from changelake.plans.ingest import ingest_increment
 from changelake.plans.load import SourcePaths, load_event_files, read_source
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, PROGRESS_SCHEMA
 from changelake.session import new_run_dir
 from changelake.sources.log import stream_log_files
+from changelake.streaming import current
 from changelake.streaming import ingest as streams
 
 
@@ -97,3 +98,17 @@ def test_file_stream_equals_bulk_load_across_a_restart(spark, sf001):
         q = streams.stream_event_files(spark, incoming, paths, root + "/twice-cp")
         q.awaitTermination()
     assert _rows(read_source(spark, paths)) == _rows(bulk)
+
+
+def test_current_totals_are_right_after_each_part_of_the_log(spark, sf001):
+    root = new_run_dir(spark, "t-current")
+    _split_log(spark, sf001, root + "/log", 3)
+    contracts = common.contracts(spark, sf001)
+    # A restart from the checkpoint for each part; changes and deletes take back what earlier parts added.
+    for parts in ("[0]", "[0-1]", "[0-2]"):
+        stream = stream_log_files(spark, f"{root}/log/part{parts}", 1)
+        current.stream_current_summary(spark, stream, contracts, root + "/totals", root + "/cp").awaitTermination()
+        read = spark.read.parquet(f"{root}/log/part{parts}")
+        now = state.latest_state(flatten_events(classify(read, contracts)))
+        want = analytics.daily_summary(now, "rows").select("date", "event_type", "rows", "price_total")
+        assert _rows(current.current_summary(spark, root + "/totals")) == _rows(want)
