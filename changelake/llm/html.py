@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -36,14 +36,16 @@ BLOCK = frozenset(
 BOILERPLATE = frozenset(
     "script style template noscript title nav footer aside menu form dialog select button textarea iframe object svg head".split()
 )
-#: Words in class, id or role that name such parts.
+#: Words in class, id or role that name such parts. A layout that only has one (has-sidebar, with-sidebar) is none.
 PART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
+    r"(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-]|\s)(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
     r"disclaimer|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promotion|"
     r"related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|subscription|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
 REGIONS = frozenset({"article", "main"})
+#: A heading's class often says what it is about, so only a whole name counts there.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that divide a page's text outside of REGIONS.
 CONTAINERS = frozenset("div section td th".split())
 #: Elements that an unclosed paragraph or list item cannot reach beyond.
@@ -67,6 +69,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # tag, boilerplate, region, container
+        self.counts: Counter[str] = Counter()  # open tags by name, so an end tag without a start costs nothing
         self.text: list[str] = []
         self.skipped = False
         self.tags = self.regions = self.containers = 0
@@ -79,8 +82,11 @@ class PageLines(HTMLParser):
         self.text.clear()
 
     def leave(self, tag: str, walls: frozenset[str] = frozenset()) -> None:
+        if not self.counts[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
+                self.counts.subtract(name for name, *_ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in walls:
@@ -102,13 +108,15 @@ class PageLines(HTMLParser):
         if not boilerplate:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             # A header within an article holds its title; outside, the site's.
-            boilerplate = tag in BOILERPLATE or (tag == "header" and not region) or (tag not in ("html", "body") and bool(PART_NAMES.search(named)))
+            is_part = any(map(PART_NAMES.fullmatch, named.split())) if tag in HEADINGS else bool(PART_NAMES.search(named))
+            boilerplate = tag in BOILERPLATE or (tag == "header" and not region) or (tag not in ("html", "body", "main") and is_part)
         if tag in REGIONS and not boilerplate:
             self.regions += 1
             region = self.regions
         if tag in CONTAINERS:
             self.containers += 1
             container = self.containers
+        self.counts[tag] += 1
         self.open.append((tag, boilerplate, region, container))
 
     def handle_endtag(self, tag: str) -> None:
@@ -178,13 +186,9 @@ def main_text(html: str) -> str:
             # One line that is dense by itself keeps its container, however many short ones are around it.
             if ratio >= border:
                 prose.add(x.container)
-    # Text outside any named article only counts when it outweighs the articles.
-    named = {r: n for r, n in marked.items() if r}
-    if named and sum(named.values()) >= marked.get(0, 0):
-        most = max(named.values())
-        keep = {r for r, n in named.items() if 4 * n >= most}
-    else:
-        keep = {0, *named}
+    # Text outside any named article only counts when it outweighs the articles. These are kept whatever their size.
+    regions = {x.region for x in lines if x.region}
+    keep = regions if regions and sum(marked[r] for r in regions) >= marked[0] else {0, *regions}
     dense = lambda x: x.region or x.container in prose or excess[x.container] >= 0
     return "\n".join(x.text for x in lines if x.region in keep and not x.boilerplate and dense(x))
 

@@ -2,9 +2,11 @@
 
 import html
 import re
+import time
 
 import pytest
 
+from changelake.llm import html as html_module
 from changelake.llm.html import extract_text, main_text
 
 LONG = "A sentence of the article that goes on for long enough to look like prose, as articles do."
@@ -28,12 +30,31 @@ LONG = "A sentence of the article that goes on for long enough to look like pros
          "<div><p><a>Older</a></p><p><a>Newer</a></p><p><a>Top</a></p><p><a>Legal</a></p></div>", f"Title\n{LONG}\nShort.\n{LONG}"),
         (f"<div><p>{LONG}</p>{'<p>Item</p>' * 100}</div>", LONG + "\nItem" * 100),
         (f"<div>{LONG} {LONG}</div><div>{LONG}</div><div>Short.</div><div>{LONG} {LONG}</div>", f"{LONG} {LONG}\n{LONG}\nShort.\n{LONG} {LONG}"),
+        (f"<article><p>{LONG * 9}</p></article><article><p>Short news.</p></article>", f"{LONG * 9}\nShort news."),
+        (f"<main><h1>Title</h1><p>Lead.</p><article><p>{LONG * 9}</p></article></main>", f"Title\nLead.\n{LONG * 9}"),
+        (f"<div class='layout has-sidebar'><article><p>{LONG}</p></article><div class='left-sidebar'>{LONG}</div></div>", LONG),
+        (f"<main class='with-sidebar'><p>{LONG}</p></main>", LONG),
+        (f"<article><h2 class='share-prices'>Shares</h2><p>{LONG}</p><h2 class='comments'>Comments</h2></article>", f"Shares\n{LONG}"),
     ],
 )
 def test_small_pages(page, text):
     assert main_text(page) == text
 
 
+def test_density_decides_where_no_article_is_named(monkeypatch):
+    links = "".join(f"<div><a>Link {n}</a></div>" for n in range(6))
+    page = f"{links}<div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div>{links}"
+    assert main_text(page) == f"Title\n{LONG}\n{LONG}"
+    monkeypatch.setattr(html_module, "smooth", lambda ratios: ratios * 0 + 1)
+    assert main_text(page) != f"Title\n{LONG}\n{LONG}"
+
+
+def test_many_unmatched_tags_parse_in_linear_time():
+    start = time.process_time()
+    assert main_text(f"<p>{LONG}" + "<b>" * 100_000 + "</i>" * 100_000) == LONG
+    assert time.process_time() - start < 20
+
+
 def test_page_table(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     got = {r.page_id: r.text for r in extract_text(pages).collect()}
