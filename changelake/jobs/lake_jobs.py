@@ -196,6 +196,11 @@ def purchase_revenue_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.revenue_by(cur.where(F.col("event_type") == "purchase"), "brand")
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users come back, by the date they were first seen and the days since then, over current rows."""
+    return analytics.user_retention(_current(spark, data_dir, "user_id", "date"))
+
+
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date, how many sessions viewed, added to cart and purchased."""
     return analytics.session_funnel(_current(spark, data_dir, "date", "user_session", "event_type"))

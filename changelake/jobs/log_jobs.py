@@ -16,9 +16,9 @@ from changelake.operators import audit, offsets, state
 from changelake.operators.encode import encode_frames, lake_rows_as_records
 from changelake.operators.validate import classify, dead_letter_rows, flatten_events, reject_by_contract, tag_frames, verdict_counts
 from changelake.plans.ingest import IngestStopped, ingest_increment, ingest_until_caught_up, store_run_counts
-from changelake.plans.maintain import expire_dates
+from changelake.plans.maintain import expire_dates, repair_from_log
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
-from changelake.sinks.files import append_partitioned, append_quarantine
+from changelake.sinks.files import append_partitioned, append_quarantine, stage
 from changelake.session import remove_own_folder
 from changelake.sources.tables import empty_frame, read_lake, read_open_quarantine, read_quarantine
 
@@ -168,6 +168,15 @@ def rebuild_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(paths.table)
 
 
+def repair_lake_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole lake after missing, wrong and repeated rows were put right from what the log still holds."""
+    paths = common.seeded_workspace(spark, data_dir, "repair-lake", "changelake.repaired_" + _suffix())
+    read = stage(classify(common.log(spark, data_dir), common.contracts(spark, data_dir)), f"{paths.staging}/classified")
+    repair_from_log(spark, flatten_events(read), read, paths.lake, paths.table)
+    remove_own_folder(spark, f"{paths.staging}/classified")
+    return spark.table(paths.table)
+
+
 def merge_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a new ingest increment into the current-state table."""
     paths = common.seeded_workspace(spark, data_dir, "merge-state", "changelake.lake_" + _suffix())

@@ -8,7 +8,6 @@ and returns the table it maintained. Checkpoints live in the run's workspace.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from changelake.jobs import common
 from changelake.plans.ingest import POSITION
@@ -20,18 +19,6 @@ from changelake.sources.tables import empty_frame
 from changelake.streaming import current
 from changelake.streaming import ingest as streams
 
-VERDICT_COUNT_SCHEMA = StructType(
-    [StructField("window_start", TimestampType()), StructField("verdict", StringType()), StructField("messages", LongType())]
-)
-DAILY_SCHEMA = StructType(
-    [
-        StructField("date", DateType()),
-        StructField("event_type", StringType()),
-        StructField("changes", LongType()),
-        StructField("price_total", DecimalType(20, 2)),
-    ]
-)
-
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_log_files(spark, f"{data_dir.rstrip('/')}/change_log.parquet")
@@ -55,7 +42,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-state")
     q = streams.stream_latest_state(spark, _log_stream(spark, data_dir), common.contracts(spark, data_dir), root + "/state", root + "/_checkpoint")
     q.awaitTermination()
-    return streams.read_snapshot(spark, root + "/state", LAKE_SCHEMA).select(*LAKE_COLUMNS)
+    return streams.state_table(root + "/state").read(spark).select(*LAKE_COLUMNS)
 
 
 def stream_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +50,7 @@ def stream_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-verdicts")
     q = streams.stream_verdict_counts(spark, _log_stream(spark, data_dir), common.contracts(spark, data_dir), root + "/counts", root + "/_checkpoint")
     q.awaitTermination()
-    return streams.read_snapshot(spark, root + "/counts", VERDICT_COUNT_SCHEMA)
+    return streams.verdict_table(root + "/counts").read(spark)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +58,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-daily")
     q = streams.stream_daily_summary(spark, _log_stream(spark, data_dir), common.contracts(spark, data_dir), root + "/daily", root + "/_checkpoint")
     q.awaitTermination()
-    return streams.read_snapshot(spark, root + "/daily", DAILY_SCHEMA)
+    return streams.daily_table(root + "/daily").read(spark)
 
 
 def stream_current_summary(spark: SparkSession, data_dir: str) -> DataFrame:

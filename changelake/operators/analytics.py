@@ -41,6 +41,17 @@ SELECT brand, count(*) AS purchases, CAST(sum(CAST(price AS DECIMAL(20,2))) AS D
 FROM current WHERE event_type = 'purchase' GROUP BY brand
 """
 
+USER_RETENTION_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn FROM lake_events
+), active AS (
+  SELECT DISTINCT user_id, date FROM ranked WHERE rn = 1 AND op IS DISTINCT FROM 'd' AND user_id IS NOT NULL AND date IS NOT NULL
+), days AS (SELECT date, min(date) OVER (PARTITION BY user_id) AS first_date FROM active),
+counts AS (SELECT first_date, CAST(date - first_date AS INT) AS days_after, count(*) AS users FROM days GROUP BY 1, 2)
+SELECT first_date, days_after, users, users / max(CASE WHEN days_after = 0 THEN users END) OVER (PARTITION BY first_date) AS share
+FROM counts
+"""
+
 SESSION_FUNNEL_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset DESC) AS rn FROM lake_events
@@ -189,6 +200,20 @@ def with_session(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("user_session").isNotNull() & (F.col("user_session") != ""))
 
 
+def user_retention(current: DataFrame) -> DataFrame:
+    """Per date on which users were first seen: how many of them are active again some days later, and their share.
+
+    ``current`` holds (user_id, date, ...); rows without either count for nobody. A user's rows are reduced to their
+    distinct dates within each task first, so one user with most rows costs no more than the calendar has days.
+    """
+    seen = current.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+    users = seen.groupBy("user_id").agg(F.min("date").alias("first_date"), F.collect_set("date").alias("dates"))
+    active = users.select("first_date", F.explode("dates").alias("date"))
+    counts = active.groupBy("first_date", F.datediff("date", "first_date").alias("days_after")).agg(F.count(F.lit(1)).alias("users"))
+    # All of them are active on the first day, and fewer or as many on any other.
+    return counts.withColumn("share", F.col("users") / F.max("users").over(Window.partitionBy("first_date")))
+
+
 def session_funnel(rows: DataFrame) -> DataFrame:
     """Per date: sessions, and how many of them viewed, carted and purchased.
 

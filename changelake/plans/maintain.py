@@ -1,6 +1,6 @@
-"""Upkeep of a lake that repeated loads append to: fewer files, and a retention period.
+"""Upkeep of a lake that repeated loads append to: fewer files, a retention period, and repair from the log.
 
-Both jobs work on whole date folders of the lake itself. Nothing is deleted: what they replace or expire moves to a
+All jobs work on whole date folders of the lake itself. Nothing is deleted: what they replace or expire moves to a
 folder beside the lake (``retired``), which its owner removes when no reader needs it any more. One writer
 at a time, as for the ingest, on a file system that moves a folder in one step.
 """
@@ -16,6 +16,7 @@ from changelake.operators.catalog import ensure_database, ensure_lake_table, rec
 from changelake.operators.sequence import number_rows
 from changelake.schemas import LAKE_COLUMNS
 from changelake.session import folder_names, has_data_files, move_folder, path_exists
+from changelake.sinks.files import append_partitioned
 from changelake.sources.tables import read_lake
 
 NULL_DATE = "date=__HIVE_DEFAULT_PARTITION__"
@@ -70,15 +71,23 @@ def compact_lake(
     # A task may get several files of a date. All but a date's last one are full, so cutting at max_rows keeps their number.
     files = numbered.repartition("__day", F.floor(F.col("__n") / max_rows))
     files.select(*LAKE_COLUMNS).write.option("maxRecordsPerFile", max_rows).partitionBy("date").parquet(new)
+    _swap(spark, lake, new, old, folder_names(spark, new), stop_after)
+    _register(spark, lake, table)
+    return old
+
+
+def _swap(spark: SparkSession, lake: str, new: str, old: str, folders: list[str], stop_after: str | None) -> None:
+    """Replace the date ``folders`` of the lake by those under ``new``, if there; the old ones move to ``old``."""
     if stop_after == "write":
         raise MaintenanceStopped("stopped before any date was replaced")
-    for folder in folder_names(spark, new):
-        move_folder(spark, f"{lake}/{folder}", f"{old}/{folder}")
+    present, written = set(folder_names(spark, lake)), set(folder_names(spark, new))
+    for folder in folders:
+        if folder in present:
+            move_folder(spark, f"{lake}/{folder}", f"{old}/{folder}")
         if stop_after == "retire":
             raise MaintenanceStopped("stopped between taking old files out and new ones in")
-        move_folder(spark, f"{new}/{folder}", f"{lake}/{folder}")
-    _register(spark, lake, table)
-    return old
+        if folder in written:
+            move_folder(spark, f"{new}/{folder}", f"{lake}/{folder}")
 
 
 def _register(spark: SparkSession, lake: str, table: str | None) -> None:
@@ -128,3 +137,53 @@ def without_expired(rows: DataFrame, lake: str) -> DataFrame:
     marked = rows.select("kafka_partition", "kafka_offset").distinct().withColumn("bitmap", bitmap).join(bitmaps, ["kafka_partition", "bitmap"])
     gone = marked.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select("kafka_partition", "kafka_offset")
     return rows.join(gone, ["kafka_partition", "kafka_offset"], "left_anti")
+
+
+def _print() -> Column:
+    """A row's values as two hashes, with its date in front. Hashes pass over nulls, so these are marked."""
+    values = [part for name in LAKE_COLUMNS for part in (F.col(name).isNull(), F.col(name))]
+    return F.struct("date", F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+
+
+def repair_from_log(
+    spark: SparkSession, log_rows: DataFrame, read: DataFrame, lake: str, table: str | None = None, stop_after: str | None = None
+) -> list[str | None]:
+    """Make the lake hold what the log says, wherever the log still reaches; returns the dates that were rewritten.
+
+    ``read`` (partition, offset) lists the messages that the log holds and ``log_rows`` the lake rows of those that are valid. At
+    these positions the lake ends with exactly these rows, whatever it held before. Other positions keep their
+    row, and repeated rows stay once; of differing ones, that with the smallest date. Expired rows do not come back.
+
+    Lake and log are compared by position, date and a hash of the row. Only dates with a difference are read in full and
+    written again. They are replaced as in ``compact_lake``; after a stop at any step, running again completes the repair.
+    """
+    finish_compaction(spark, lake)
+    position = ["kafka_partition", "kafka_offset"]
+    rows = read_lake(spark, lake).select(*LAKE_COLUMNS)
+    right = without_expired(log_rows.select(*LAKE_COLUMNS), lake)
+    nothing = F.lit(None)
+    held = read.select(F.col("partition").alias(position[0]), F.col("offset").alias(position[1]), nothing.alias("is"), nothing.alias("should"), F.lit(True).alias("held"))
+    is_now = rows.select(*position, _print().alias("is"), nothing.alias("should"), nothing.alias("held"))
+    should = right.select(*position, nothing.alias("is"), _print().alias("should"), nothing.alias("held"))
+    places = is_now.unionByName(should).unionByName(held).groupBy(*position).agg(
+        F.count("is").alias("copies"), F.min("is").alias("is"), F.min("should").alias("should"),
+        F.collect_set(F.coalesce(F.col("is.date").cast("string"), F.when(F.col("is").isNotNull(), ""))).alias("dates"), F.max("held").alias("held"),
+    )
+    differs = (F.col("copies") > 1) | (F.col("held") & ~F.col("is").eqNullSafe(F.col("should")))
+    target = F.when(F.col("should").isNotNull(), F.array(F.coalesce(F.col("should.date").cast("string"), F.lit("")))).otherwise(F.array().cast("array<string>"))
+    dates = sorted(row[0] for row in places.where(differs).select(F.explode(F.concat("dates", target))).distinct().collect())
+    dates = [date or None for date in dates]
+    if dates:
+        run = uuid.uuid4().hex[:12]
+        new, old = f"{lake}_compacted/{run}", f"{lake}_retired/{run}"
+        log_positions = read.select(F.col("partition").alias(position[0]), F.col("offset").alias(position[1]))
+        lost = rows.where(_in_dates(dates)).join(log_positions, position, "left_anti")
+        whole = right.where(_in_dates(dates)).unionByName(lost).withColumn("__print", _print())
+        once = whole.groupBy(*position).agg(F.min_by(F.struct(*LAKE_COLUMNS), "__print").alias("row")).select("row.*")
+        append_partitioned(once, new)
+        _swap(spark, lake, new, old, [_folder(date) for date in dates], stop_after)
+    _register(spark, lake, table)
+    if table:
+        # Dates that lost all their rows leave the table.
+        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    return dates

@@ -20,7 +20,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from changelake.functions.frames import exact_price
 from changelake.operators.state import is_delete
 from changelake.operators.validate import Contracts, classify, flatten_events
-from changelake.streaming.ingest import latest_snapshot, start_query
+from changelake.streaming.ingest import start_query
+from changelake.streaming.tables import latest_snapshot
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

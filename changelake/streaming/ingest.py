@@ -5,10 +5,10 @@ here is idempotent under a replayed micro-batch:
 
 * the lake ingest reuses the batch plan, whose anti-joins on log position skip
   what an earlier attempt already appended;
-* state and report tables are written as one snapshot folder per epoch, built
-  from the last complete snapshot before it and the micro-batch's updates staged
-  on shared storage, so a replay rewrites the same folder with the same content
-  and a lost executor re-reads files instead of recomputing stateful output;
+* state and report tables have one version per epoch, built from the last complete
+  version before it and the micro-batch's changes staged on shared storage, so a
+  replay gives the same version and a lost executor re-reads files instead of
+  recomputing stateful output (see ``changelake.streaming.tables``);
 * the CSV load skips records up to each file's committed position.
 
 Stateful steps (latest version per id, counts per window or per day) are
@@ -21,22 +21,27 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from changelake.functions.frames import exact_price
 from changelake.operators.offsets import progress_positions, resume_points, unread
+from changelake.operators.state import is_delete
 from changelake.operators.validate import Contracts, classify, flatten_events
 from changelake.plans.ingest import TOPIC, LakePaths, load_classified, next_batch_id
 from changelake.plans.load import SourcePaths, load_event_files
-from changelake.schemas import LAKE_COLUMNS, PROGRESS_SCHEMA
-from changelake.session import hadoop_path, path_exists
-from changelake.sinks.files import commit_positions, commit_progress, stage
+from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, PROGRESS_SCHEMA
+from changelake.session import path_exists
+from changelake.sinks.files import commit_positions, commit_progress
 from changelake.sources.csv import number_lines, split_lines
-from changelake.sources.tables import empty_frame, read_progress
+from changelake.sources.tables import read_progress
+from changelake.streaming.tables import KeyedTable
+
+VERDICT_COUNTS = StructType().add("window_start", "timestamp").add("verdict", "string").add("messages", "long")
+DAILY_TOTALS = StructType().add("date", "date").add("event_type", "string").add("changes", "long").add("price_total", "decimal(20,2)")
 
 
 def start_query(df: DataFrame, checkpoint: str, fn: Callable, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
@@ -91,26 +96,23 @@ def commit_streamed(spark: SparkSession, paths: LakePaths, source: str = TOPIC)
     commit_positions(reached, paths.progress, next_batch_id(spark, paths.progress, source))
 
 
-def _epochs(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """Complete snapshot folders ``epoch=N`` under ``folder``, oldest first."""
-    fs, p = hadoop_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    done = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("epoch="):
-            path = st.getPath().toString()
-            ok_fs, ok_p = hadoop_path(spark, path + "/_SUCCESS")
-            if ok_fs.exists(ok_p):
-                done.append((int(name.split("=", 1)[1]), path))
-    return sorted(done)
+#: Ids in one range of the table of current rows.
+ID_RANGE = 1 << 20
+
+
+def state_table(path: str, id_range: int = ID_RANGE) -> KeyedTable:
+    """The table of current rows under ``path``. New ids follow each other, so a micro-batch touches few ranges of them."""
+    return KeyedTable(path, LAKE_SCHEMA, ["id"], F.floor(F.col("id") / id_range))
+
 
+def verdict_table(path: str) -> KeyedTable:
+    """The table of verdict counts under ``path``, by day."""
+    return KeyedTable(path, VERDICT_COUNTS, ["window_start", "verdict"], F.floor(F.unix_seconds("window_start") / 86_400))
 
-def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """Path of the newest complete snapshot (older than epoch ``before`` if given)."""
-    snaps = [(e, p) for e, p in _epochs(spark, folder) if before is None or e < before]
-    return snaps[-1][1] if snaps else None
+
+def daily_table(path: str) -> KeyedTable:
+    """The table of daily totals under ``path``, by stretches of 64 days."""
+    return KeyedTable(path, DAILY_TOTALS, ["date", "event_type"], F.floor(F.unix_date("date") / 64))
 
 
 def stream_latest_state(
@@ -120,48 +122,26 @@ def stream_latest_state(
     state_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
+    id_range: int = ID_RANGE,
 ) -> StreamingQuery:
     """Keep the current row per id as an upserted table, from the log stream.
 
     A streaming aggregation keeps, per id, the version with the greatest
     offset (deletes included) in the state store; each micro-batch emits the
     ids it changed, which replace their rows in the table, and ids whose newest
-    version is a delete leave it.
+    version is a delete leave it. Only the ranges of ids that it touches are rewritten
+    (``id_range``, the same at every start); read the table with ``state_table``.
     """
     rows = flatten_events(classify(log_stream, contracts, keep=["partition", "offset"]))
     latest = rows.groupBy("id").agg(F.max_by(F.struct(*LAKE_COLUMNS), F.col("kafka_offset")).alias("__row"))
     changed = latest.select("__row.*")
 
-    def each(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
-        prev_path = latest_snapshot(session, state_dir, before=epoch)
-        updates = stage(batch.select(*LAKE_COLUMNS), f"{state_dir}/_updates/epoch={epoch:010d}")
-        if prev_path is None:
-            merged = updates
-        else:
-            prev = session.read.parquet(prev_path).select(*LAKE_COLUMNS)
-            merged = prev.join(updates.select("id"), "id", "left_anti").unionByName(updates)
-        merged.where(~F.col("op").eqNullSafe("d")).write.mode("overwrite").parquet(f"{state_dir}/epoch={epoch:010d}")
-
-    return start_query(changed, checkpoint, each, trigger, output_mode="update")
-
-
-def _snapshot_counts(keys: list[str], table_dir: str):
-    """A foreachBatch sink that keeps the latest value of every group per epoch."""
+    table = state_table(state_dir, id_range)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
-        prev_path = latest_snapshot(session, table_dir, before=epoch)
-        updates = stage(batch, f"{table_dir}/_updates/epoch={epoch:010d}")
-        if prev_path is None:
-            merged = updates
-        else:
-            prev = session.read.parquet(prev_path)
-            cond = reduce(lambda a, b: a & b, [prev[k].eqNullSafe(updates[k]) for k in keys])
-            merged = prev.join(updates, cond, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch:010d}")
+        table.upsert(batch, epoch, keep=~is_delete())
 
-    return each
+    return start_query(changed, checkpoint, each, trigger, output_mode="update")
 
 
 def stream_verdict_counts(
@@ -171,7 +151,7 @@ def stream_verdict_counts(
     verdicts = classify(log_stream, contracts, decode=False, keep=["timestamp"])
     counts = verdicts.groupBy(F.window("timestamp", "1 minute").alias("w"), "verdict").agg(F.count(F.lit(1)).alias("messages"))
     out = counts.select(F.col("w.start").alias("window_start"), "verdict", "messages")
-    return start_query(out, checkpoint, _snapshot_counts(["window_start", "verdict"], table_dir), trigger, output_mode="update")
+    return start_query(out, checkpoint, verdict_table(table_dir).upsert, trigger, output_mode="update")
 
 
 def stream_daily_summary(
@@ -182,15 +162,7 @@ def stream_daily_summary(
     agg = rows.groupBy("date", "event_type").agg(
         F.count(F.lit(1)).alias("changes"), F.sum(exact_price("price")).cast("decimal(20,2)").alias("price_total")
     )
-    return start_query(agg, checkpoint, _snapshot_counts(["date", "event_type"], table_dir), trigger, output_mode="update")
-
-
-def read_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The newest complete snapshot a streaming sink wrote, or an empty table."""
-    path = latest_snapshot(spark, folder)
-    if path is None:
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    return start_query(agg, checkpoint, daily_table(table_dir).upsert, trigger, output_mode="update")
 
 
 def csv_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.jobs import common, lake_jobs, log_jobs
+from changelake.operators.validate import flatten_events
 from changelake.plans.ingest import ingest_increment
-from changelake.plans.maintain import MaintenanceStopped, compact_lake, expire_dates
+from changelake.plans.maintain import MaintenanceStopped, compact_lake, expire_dates, repair_from_log
 from changelake.schemas import LAKE_COLUMNS
+from changelake.sinks.files import append_lake
 from changelake.sources.tables import read_lake
 
 
@@ -83,3 +85,44 @@ def test_expired_rows_stay_away_when_the_whole_log_is_read_again(spark, sf001):
     assert 0 < sum(kept.values()) < sum(full.values())
     ingest_increment(spark, log, contracts, paths, ignore_progress=True)
     assert rows_of(read_lake(spark, paths.lake)) == kept
+
+
+def repaired(lake_rows, log_rows, read) -> Counter:
+    """What a repair must leave, position by position."""
+    place = lambda row: (row["kafka_partition"], row["kafka_offset"])
+    held = {tuple(r) for r in read.select("partition", "offset").collect()}
+    want = {place(r): tuple(r) for r in lake_rows.select(*LAKE_COLUMNS).collect() if place(r) not in held}
+    return Counter((want | {place(r): tuple(r) for r in log_rows.select(*LAKE_COLUMNS).collect()}).values())
+
+
+def test_repair_restores_what_the_log_holds(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data = f"{data_root}/{folder}"
+        read = common.classified(spark, data)
+        assert rows_of(log_jobs.repair_lake_from_log(spark, data)) == repaired(common.lake_events(spark, data), flatten_events(read), read)
+
+
+@pytest.mark.parametrize("step", ["write", "retire"])
+def test_repair_of_a_damaged_lake_after_a_stop(spark, sf0001, step):
+    read = common.classified(spark, sf0001).cache()
+    right = flatten_events(read)
+    paths = common.workspace(spark, "damaged", f"changelake.damaged_{step}")
+    # Damage made for this test: lost rows, wrong values and dates, a date that should not exist, and repeats.
+    at = F.col("kafka_offset") % 7
+    wrong_date = F.when(at == 1, F.lit("2031-01-01").cast("date")).when(at == 2, F.lit(None).cast("date")).otherwise(F.col("date"))
+    some_days = F.col("date") < "2024-03-12"
+    bad = right.where(some_days & (at != 0)).withColumns({"date": wrong_date, "brand": F.when(at == 3, "?").otherwise(F.col("brand"))})
+    older = right.where(some_days & (at == 4)).withColumn("kafka_offset", -F.col("kafka_offset") - 1)
+    for rows in (bad, right.where(~some_days | F.col("date").isNull()), older, older):
+        append_lake(rows, paths.lake)
+    want = rows_of(right) + rows_of(older)
+    untouched = files_of(read_lake(spark, paths.lake))
+    with pytest.raises(MaintenanceStopped):
+        repair_from_log(spark, right, read, paths.lake, paths.table, stop_after=step)
+    dates = repair_from_log(spark, right, read, paths.lake, paths.table)
+    assert rows_of(spark.table(paths.table)) == want == rows_of(read_lake(spark, paths.lake))
+    after = files_of(read_lake(spark, paths.lake))
+    assert all(after[d] == n for d, n in untouched.items() if d is not None and str(d) not in dates)
+    assert "2031-01-01" in dates
+    assert all(d is None or d < "2024-03-12" or d == "2031-01-01" for d in dates)
+    assert repair_from_log(spark, right, read, paths.lake, paths.table) == []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changelake.jobs import common, stream_jobs
 from changelake.operators import analytics, state
@@ -10,10 +11,11 @@ from changelake.operators.validate import classify, flatten_events
 from changelake.plans.ingest import ingest_increment
 from changelake.plans.load import SourcePaths, load_event_files, read_source
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, PROGRESS_SCHEMA
-from changelake.session import new_run_dir
+from changelake.session import new_run_dir, path_exists
 from changelake.sources.log import stream_log_files
 from changelake.streaming import current
 from changelake.streaming import ingest as streams
+from changelake.streaming.tables import KeyedTable
 
 
 def _rows(df, cols=None):
@@ -69,15 +71,36 @@ def test_latest_state_stream_survives_a_restart(spark, sf001):
     root = new_run_dir(spark, "t-stream-state")
     _split_log(spark, sf001, root + "/log", 3)
     contracts = common.contracts(spark, sf001)
-    q = streams.stream_latest_state(spark, stream_log_files(spark, root + "/log/part[0]", 1), contracts, root + "/state", root + "/cp")
-    q.awaitTermination()
-    q = streams.stream_latest_state(spark, stream_log_files(spark, root + "/log/part[0-2]", 1), contracts, root + "/state", root + "/cp")
-    q.awaitTermination()
-    got = streams.read_snapshot(spark, root + "/state", LAKE_SCHEMA)
+    for parts in ("[0]", "[0-2]"):
+        stream = stream_log_files(spark, f"{root}/log/part{parts}", 1)
+        streams.stream_latest_state(spark, stream, contracts, root + "/state", root + "/cp", id_range=100).awaitTermination()
+    got = streams.state_table(root + "/state", 100).read(spark)
     decoded = flatten_events(common.classified(spark, sf001))
     assert _rows(got, LAKE_COLUMNS) == _rows(state.latest_state(decoded), LAKE_COLUMNS)
 
 
+def test_only_the_ranges_with_changes_are_rewritten(spark):
+    schema = StructType.fromDDL("id long, v string")
+    path = new_run_dir(spark, "t-keyed")
+    table = KeyedTable(path, schema, ["id"], F.floor(F.col("id") / 10))
+    put = lambda epoch, *rows: table.upsert(spark.createDataFrame(rows, schema), epoch, keep=~F.col("v").eqNullSafe("gone"))
+    put(0, *[(i, "a") for i in range(40)], (None, "none"), (-3, "low"))
+    first = table.ranges(spark)
+    put(1, (5, "b"), (35, "gone"), (None, "new"))
+    second = table.ranges(spark)
+    assert {r for r in first if first[r] != second[r]} == {0, 3, -(1 << 63)}
+    want = {i: "a" for i in range(40) if i != 35} | {5: "b", None: "new", -3: "low"}
+    assert sorted(map(str, _rows(table.read(spark)))) == sorted(str(row) for row in want.items())
+    # A repeated epoch starts from the version before it; one that empties a range drops it.
+    put(1, *[(i, "gone") for i in range(30, 40)])
+    want = {i: "a" for i in range(30)} | {None: "none", -3: "low"}
+    assert sorted(map(str, _rows(table.read(spark)))) == sorted(str(row) for row in want.items())
+    assert 3 not in table.ranges(spark)
+    put(2)
+    assert table.read(spark).count() == len(want)
+    assert not path_exists(spark, f"{path}/{first[3]}") and path_exists(spark, f"{path}/{first[0]}")
+
+
 def test_file_stream_equals_bulk_load_across_a_restart(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/event_lines.parquet")
     progress = spark.read.parquet(f"{sf001}/ingest_progress.parquet").select(*[f.name for f in PROGRESS_SCHEMA.fields])
