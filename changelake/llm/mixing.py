@@ -8,16 +8,17 @@ one random offset is added, and a document is taken once for each whole number
 that its stretch of the sum crosses. So a document is taken floor or ceiling of
 its expected copies, never more than the cap.
 
-Order by size makes neighbours on the sum alike, which keeps the words taken
-close to the target. The offset is the one of a few evenly spaced random
-offsets that comes closest; it depends only on the seed and the data.
+Order by size makes neighbours on the sum alike, so the words taken miss the
+target by about one large document at most. The offset depends only on the seed and the
+source, so reruns agree, and no document is favoured: over all seeds each is
+taken as often as it expects.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.common import documents, positioned, stored, words
@@ -26,12 +27,11 @@ from changelake.llm.common import documents, positioned, stored, words
 @dataclass(frozen=True)
 class Mix:
     """weights: given to the sources in code-point order (null last), repeating. budget: words to
-    take, as a multiple of all words. most: copies of a source at most. offsets: offsets tried."""
+    take, as a multiple of all words. most: copies of a source at most. seed: of the offsets."""
 
     weights: tuple[float, ...] = (5, 2, 1)
     budget: float = 1.5
     most: float = 2
-    offsets: int = 32
     seed: int = 7
 
 
@@ -66,7 +66,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", mix: Mix = Mix()) -> DataF
     No rows give no rows. Other columns of ``docs`` are not looked at.
     """
     sizes = docs.select(F.col(key).alias("key"), "source", F.size(words(F.col("text"))).cast("bigint").alias("size"))
-    placed = stored(positioned(sizes, [F.col("source").asc_nulls_last(), F.col("size"), F.col("key")]), "sizes")
+    # Sorting reads its input twice; stored sizes spare it the texts.
+    placed = stored(positioned(stored(sizes, "document-sizes"), [F.col("source").asc_nulls_last(), F.col("size"), F.col("key")]), "sizes")
     firsts = placed.groupBy(F.col("source").alias("of")).agg(F.min("position").alias("first"))
     targets = source_targets(placed, mix).join(firsts, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -74,21 +75,9 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", mix: Mix = Mix()) -> DataF
     rows = placed.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     place = F.col("position") - F.col("first")
 
-    def copies(offset: Column) -> Column:
-        return F.floor((place + 1) * F.col("rate") + offset) - F.floor(place * F.col("rate") + offset)
-
-    # The random part of a source's offset, and the evenly spaced offsets tried from there.
-    start = F.pmod(F.xxhash64(F.lit(mix.seed), F.coalesce("source", F.lit(""))), F.lit(1 << 20)) / float(1 << 20)
-    tried = [(start + k / mix.offsets) % 1.0 for k in range(mix.offsets)]
-    takes = [F.sum(copies(o) * F.col("size")).alias(f"take{k}") for k, o in enumerate(tried)]
-    sums = rows.groupBy("source").agg(F.first("target").alias("goal"), *takes)
-    nearest = F.array_min(F.array(*[
-        F.struct(F.abs(F.col(f"take{k}") - F.col("goal")).alias("miss"), F.lit(k).alias("k")) for k in range(mix.offsets)
-    ]))
-    best = stored(sums.select(F.col("source").alias("of"), nearest["k"].alias("k")), "offsets")
-    rows = rows.join(best, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    taken = copies((start + F.col("k") / mix.offsets) % 1.0)
-    return rows.select(F.col("key").alias(key), "source", "size", "source_size", "target", taken.cast("int").alias("copies"))
+    offset = F.pmod(F.xxhash64(F.lit(mix.seed), F.coalesce("source", F.lit(""))), F.lit(1 << 20)) / float(1 << 20)
+    copies = F.floor((place + 1) * F.col("rate") + offset) - F.floor(place * F.col("rate") + offset)
+    return rows.select(F.col("key").alias(key), "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
