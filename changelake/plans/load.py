@@ -26,25 +26,27 @@ from changelake.session import folder_names, has_data_files, move_folder
 from changelake.sinks.files import commit_positions, stage
 from changelake.sources.tables import empty_frame, read_or_empty, read_progress
 
-# Sources in the progress table that are logs; all others are files.
-LOG_SOURCES = (TOPIC,)
 # Stands for the source table in its progress; its latest commit is the last reset.
 WHOLE_TABLE = "*"
 
 
 @dataclass(frozen=True)
 class SourcePaths:
-    """Where the source table, its quarantine, progress and staging live."""
+    """Where the source table, its quarantine, progress and staging live.
+
+    ``topics`` names the logs whose positions stand in the same progress table; every other source there is a file.
+    """
 
     table: str
     quarantine: str
     progress: str
     staging: str
+    topics: tuple[str, ...] = (TOPIC,)
 
     @staticmethod
-    def under(root: str) -> SourcePaths:
+    def under(root: str, topics: tuple[str, ...] = (TOPIC,)) -> SourcePaths:
         root = root.rstrip("/")
-        return SourcePaths(f"{root}/source", f"{root}/source_quarantine", f"{root}/source_progress", f"{root}/source_staging")
+        return SourcePaths(f"{root}/source", f"{root}/source_quarantine", f"{root}/source_progress", f"{root}/source_staging", topics)
 
 
 def _load_number() -> Column:
@@ -76,7 +78,7 @@ def next_id(spark: SparkSession, paths: SourcePaths, first_id: int = 1) -> int:
 
 
 def file_progress(spark: SparkSession, paths: SourcePaths) -> DataFrame:
-    return read_progress(spark, paths.progress).where(~F.col("source").isin(*LOG_SOURCES))
+    return read_progress(spark, paths.progress).where(~F.col("source").isin(*paths.topics))
 
 
 def next_load_id(spark: SparkSession, paths: SourcePaths) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from changelake.jobs import source_jobs
 from changelake.operators.loading import parse_lines
+from changelake.operators.offsets import progress_positions
 from changelake.plans import load
 from changelake.plans.load import SourcePaths, load_event_files, load_event_files_batched, read_source, reset_source_table
 from changelake.schemas import PROGRESS_SCHEMA, SOURCE_COLUMNS
@@ -145,6 +147,14 @@ def test_reset_restarts_files_and_ids(spark):
     assert log_rows == 1
 
 
+def test_reset_leaves_the_positions_of_every_named_log(spark):
+    topics = ("cdc.public.f_events", "cdc.public.f_orders")
+    paths = replace(_paths(spark, [("f.csv", 3, 5), (topics[0], 7, 1), (topics[1], 9, 80)]), topics=topics)
+    reset_source_table(spark, paths)
+    now = {r["source"]: (r["position"], r["batch_id"]) for r in progress_positions(spark.read.parquet(paths.progress)).collect()}
+    assert (now["f.csv"], now[topics[0]], now[topics[1]]) == ((0, 6), (7, 1), (9, 80))
+
+
 def test_summary_law_and_repeated_lines(spark, sf001):
     summary = source_jobs.event_file_validation_summary(spark, sf001)
     per_file = {r["file_name"]: r["n"] for r in summary.groupBy("file_name").agg(F.sum("lines").alias("n")).collect()}
