@@ -259,7 +259,7 @@ def reject_by_contract(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("verdict") != "ok")
 
 
-def dead_letter_rows(classified: DataFrame) -> DataFrame:
+def dead_letter_rows(classified: DataFrame, extra_fields: list[str] | None = None) -> DataFrame:
     """Every non-ok message unchanged, with its position, schema id and verdict."""
     return reject_by_contract(classified).select(
         "key",
@@ -269,6 +269,7 @@ def dead_letter_rows(classified: DataFrame) -> DataFrame:
         F.col("offset").alias("kafka_offset"),
         "schema_id",
         "verdict",
+        *(extra_fields or []),
     )
 
 

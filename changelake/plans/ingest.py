@@ -29,17 +29,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changelake.functions.frames import floor_div
 from changelake.operators.catalog import ensure_database, ensure_lake_table, register_dates
 from changelake.operators.offsets import offset_window, progress_positions, unread
+from changelake.operators.sequence import number_rows
 from changelake.operators.validate import Contracts, classify, dead_letter_rows, flatten_events
 from changelake.plans.maintain import finish_compaction, without_expired
-from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, QUARANTINE_SCHEMA
-from changelake.session import folder_names, path_exists
-from changelake.sinks.files import append_lake, append_quarantine, commit_progress, stage
+from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
+from changelake.session import folder_names, path_exists, place_files, place_folder, remove_own_folder
+from changelake.sinks.files import append_lake, append_quarantine, commit_progress, stage, stage_by, stage_commits
 from changelake.sources.tables import empty_frame, read_lake, read_or_empty, read_progress, read_quarantine
 
 TOPIC = "cdc.public.f_events"
 POSITION = ["kafka_partition", "kafka_offset"]
+# Offsets of a log partition that one task numbers, when the log is cut into runs.
+NUMBERED_TOGETHER = 1 << 16
 
 
 class IngestStopped(RuntimeError):
@@ -214,7 +218,7 @@ def ingest_increment(
             batch = batch.limit(0)
         else:
             batch = unread(log, lower, upper).where(F.col("partition").isin(list(upper)))
-    run_dir = f"{paths.staging}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+    run_dir = _run_dir(paths, batch_id, uuid.uuid4().hex[:8])
     classified = classify(batch, contracts)
     increment, dead, next_pos, dates, n = load_classified(spark, classified, paths, run_dir, stop_after=stop_after)
     if n:
@@ -230,13 +234,89 @@ def ingest_until_caught_up(
     limit: int = 10_000,
     source: str = TOPIC,
 ) -> list[IngestRun]:
-    """Bounded runs of at most ``limit`` messages per partition until one reads nothing."""
-    runs = []
-    while True:
-        run = ingest_increment(spark, log, contracts, paths, source, limit_per_partition=limit)
-        if run.messages_read == 0:
-            return runs
-        runs.append(run)
+    """Bounded runs of at most ``limit`` messages per partition until nothing is left to read.
+
+    What is unread is cut into runs, classified, decoded and compared with the lake once. The runs then take effect
+    one after the other, each by moving its own files, and each commits its progress before the next one starts.
+    """
+    runs: list[IngestRun] = []
+    while found := _bounded_runs(spark, log, contracts, paths, limit, source):
+        runs += found
+    return runs
+
+
+def _bounded_runs(spark: SparkSession, log: DataFrame, contracts: Contracts, paths: LakePaths, limit: int, source: str) -> list[IngestRun]:
+    """The runs over all messages that are unread now. A stop loses at most the run it falls into, which the next call repeats."""
+    finish_compaction(spark, paths.lake)
+    committed = resume_points_and_batch(read_progress(spark, paths.progress), source)
+    first = max([b for b, _ in committed.values()], default=0) + 1
+    name = uuid.uuid4().hex[:8]
+    prepared = f"{paths.staging}/runs-{first:08d}-{name}"
+    numbered = number_rows(unread(log, {p: pos for p, (_, pos) in committed.items()}), "partition", "offset", "__n", 0, within_group=True, bucket=NUMBERED_TOGETHER)
+    cut = numbered.withColumn("batch", floor_div(F.col("__n"), limit) + first).drop("__n")
+    staged = stage_by(classify(cut, contracts), f"{prepared}/classified", "batch")
+    # One row for each run and log partition, and one for each run with its calendar days.
+    spans = staged.groupBy("batch", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count(F.lit(1)).alias("n")).collect()
+    table = _declare(spark, paths)
+    if not spans:
+        remove_own_folder(spark, prepared)
+        return []
+    lo, hi = {}, {}
+    for r in spans:
+        lo[r["partition"]] = min(r["lo"], lo.get(r["partition"], r["lo"]))
+        hi[r["partition"]] = max(r["hi"] + 1, hi.get(r["partition"], 0))
+    flat = flatten_events(staged, ["batch"])
+    days = flat.groupBy("batch").agg(F.collect_set(F.coalesce(F.col("date").cast("string"), F.lit(""))).alias("days")).collect()
+    dates = {r["batch"]: [day or None for day in sorted(r["days"], key=lambda d: (d == "", d))] for r in days}
+    new_rows = without_expired(not_yet_stored(flat, read_lake(spark, paths.lake), lo, hi, list({d for some in dates.values() for d in some})), paths.lake)
+    increment = stage_by(new_rows.select(*LAKE_COLUMNS, "batch"), f"{prepared}/increment", "batch")
+    stage_by(increment, f"{prepared}/lake", "batch", "date")
+    rejects = not_yet_stored(dead_letter_rows(staged, ["batch"]), read_quarantine(spark, paths.quarantine), lo, hi)
+    stage_by(rejects.select(*QUARANTINE_COLUMNS, "batch"), f"{prepared}/quarantine", "batch")
+    positions = staged.groupBy("batch", "partition").agg((F.max("offset") + 1).alias("position"))
+    stage_commits(positions.withColumn("source", F.lit(source)), f"{prepared}/progress", F.col("batch"))
+    registered: set = set()
+    batches = sorted({r["batch"] for r in spans})
+    for batch in batches:
+        own, prefix = f"batch={batch}", f"{name}-{batch:08d}"
+        for part in ("classified", "increment"):
+            place_folder(spark, f"{prepared}/{part}/{own}", f"{_run_dir(paths, batch, name)}/{part}")
+        place_files(spark, f"{prepared}/quarantine/{own}", paths.quarantine, prefix)
+        place_files(spark, f"{prepared}/lake/{own}", paths.lake, prefix)
+        if table:
+            register_dates(spark, table, [d for d in dates.get(batch, []) if d not in registered])
+            registered |= set(dates.get(batch, []))
+            spark.catalog.refreshTable(table)
+        place_files(spark, f"{prepared}/progress/{own}", paths.progress, prefix)
+    remove_own_folder(spark, prepared)
+    quarantine = read_quarantine(spark, paths.quarantine)
+    runs = {batch: IngestRun(batch, 0, None, None, {}, dates.get(batch, []), _run_dir(paths, batch, name)) for batch in batches}
+    starts: dict[int, dict[int, int]] = {batch: {} for batch in batches}
+    for r in spans:
+        runs[r["batch"]].messages_read += r["n"]
+        runs[r["batch"]].next_positions[r["partition"]] = r["hi"] + 1
+        starts[r["batch"]][r["partition"]] = r["lo"]
+    for batch, run in runs.items():
+        run.appended = spark.read.schema(LAKE_SCHEMA).parquet(f"{run.staging}/increment")
+        run.dead_letters = quarantine.where(offset_window(starts[batch], run.next_positions, "kafka_partition", "kafka_offset", others=False))
+    return list(runs.values())
+
+
+def _run_dir(paths: LakePaths, batch_id: int, name: str) -> str:
+    return f"{paths.staging}/batch-{batch_id:08d}-{name}"
+
+
+def _batch_of_file() -> F.Column:
+    """The batch_id of the run that staged a row's file."""
+    return F.regexp_extract("_metadata.file_path", "/batch-([0-9]+)-[^/]*/", 1).cast("long")
+
+
+def appended_by_run(spark: SparkSession, runs: list[IngestRun]) -> DataFrame:
+    """The rows that consecutive ``runs`` appended, with ``run_no``, the number of their run from 1."""
+    if not runs:
+        return empty_frame(spark, LAKE_SCHEMA).withColumn("run_no", F.lit(0).cast("bigint"))
+    rows = spark.read.schema(LAKE_SCHEMA).parquet(*[f"{run.staging}/increment" for run in runs])
+    return rows.select(*LAKE_COLUMNS, (_batch_of_file() - runs[0].batch_id + 1).alias("run_no"))
 
 
 def store_run_counts(spark: SparkSession, paths: LakePaths, source: str = TOPIC) -> DataFrame:
@@ -250,7 +330,7 @@ def store_run_counts(spark: SparkSession, paths: LakePaths, source: str = TOPIC)
     folder = f"{paths.progress}_counts"
     batches = [name for name in folder_names(spark, paths.staging) if name.startswith("batch-") and path_exists(spark, f"{paths.staging}/{name}/increment")]
     if batches:
-        batch = F.regexp_extract("_metadata.file_path", "/batch-([0-9]+)-[^/]*/", 1).cast("long").alias("batch_id")
+        batch = _batch_of_file().alias("batch_id")
         read = spark.read.schema("partition int, offset long, verdict string").parquet(*[f"{paths.staging}/{name}/classified" for name in batches])
         new = spark.read.schema("kafka_partition int, kafka_offset long").parquet(*[f"{paths.staging}/{name}/increment" for name in batches])
         read = read.select(batch, "partition", "offset", (F.col("verdict") == "ok").alias("ok")).distinct()

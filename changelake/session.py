@@ -95,3 +95,27 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
     for a, b in moves:
         if not fs.rename(a, b):
             raise OSError(f"could not move {a.toString()} to {b.toString()}")
+
+
+def place_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move the folder ``source`` to the new folder ``target``, which stays empty when there is none."""
+    fs, old = hadoop_path(spark, source)
+    if fs.exists(old):
+        move_folder(spark, source, target)
+    else:
+        fs.mkdirs(hadoop_path(spark, target)[1])
+
+
+def place_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the files under ``source``, if there are any, to the same sub-folders of ``target``; their names there start with ``prefix``."""
+    fs, top = hadoop_path(spark, source)
+    folders = [(top, hadoop_path(spark, target)[1])] if fs.exists(top) else []
+    for old, new in folders:  # grows by the sub-folders found
+        fs.mkdirs(new)
+        for f in fs.listStatus(old):
+            path = f.getPath()
+            name = path.getName()
+            if f.isDirectory():
+                folders.append((path, new.suffix(f"/{name}")))
+            elif not fs.rename(path, new.suffix(f"/{prefix}-{name}")):
+                raise OSError(f"could not move {name} to {target}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.schemas import LAKE_COLUMNS, PROGRESS_SCHEMA, QUARANTINE_COLUMNS
@@ -43,6 +43,23 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_by(df: DataFrame, path: str, *columns: str) -> DataFrame:
+    """``stage`` with a folder for each value of ``columns``, so that later steps can move each part into place."""
+    df.hint("rebalance", *columns).write.partitionBy(*columns).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_commits(positions: DataFrame, path: str, batch_id: Column) -> None:
+    """Write the commits of many batches under ``path``, one file in a folder ``batch=<batch>`` for each, to be moved into the progress.
+
+    ``positions`` holds source, partition, position and batch. A single file makes each commit take effect at once;
+    its ``committed_at`` is when it was written here.
+    """
+    rows = positions.withColumns({"batch_id": batch_id, "committed_at": F.current_timestamp()})
+    fields = [F.col(f.name).cast(f.dataType) for f in PROGRESS_SCHEMA.fields]
+    rows.select(*fields, "batch").repartition("batch").write.partitionBy("batch").parquet(path)
+
+
 def commit_positions(positions: DataFrame, path: str, batch_id: int) -> None:
     """Append one commit row for each row of ``positions`` (source, partition, position)."""
     rows = positions.withColumns({"batch_id": F.lit(int(batch_id)), "committed_at": F.current_timestamp()})

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from changelake.jobs import common, log_jobs, stream_jobs
-from changelake.operators.validate import flatten_events
+from changelake.operators.validate import classify, flatten_events
+from changelake.plans import ingest
 from changelake.plans.ingest import IngestStopped, ingest_increment, ingest_until_caught_up
 from changelake.schemas import LAKE_COLUMNS
-from changelake.sources.tables import read_lake, read_quarantine
+from changelake.session import place_files
+from changelake.sources.tables import read_lake, read_progress, read_quarantine
 
 POS = ["kafka_partition", "kafka_offset"]
 
@@ -95,6 +98,33 @@ def test_bounded_runs_equal_one_run(spark, sf001):
     assert _rows(allrows) == _rows(one.appended)
 
 
+def test_bounded_runs_read_the_log_once_and_continue_after_a_stop(spark, sf0001, monkeypatch):
+    log, contracts = common.log(spark, sf0001), common.contracts(spark, sf0001)
+    one = ingest_increment(spark, log, contracts, common.seeded_workspace(spark, sf0001, "t-once"))
+    paths = common.seeded_workspace(spark, sf0001, "t-stopped", "changelake.t_stopped")
+    reads, commits = [], []
+    monkeypatch.setattr(ingest, "classify", lambda *a: reads.append(1) or classify(*a))
+
+    def place(session, source, target, prefix):
+        commits.extend([1] * (target == paths.progress))
+        if len(commits) == 2:
+            raise RuntimeError("stopped before the second commit")
+        place_files(session, source, target, prefix)
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "place_files", place)
+        with pytest.raises(RuntimeError):
+            ingest_until_caught_up(spark, log, contracts, paths, limit=30)
+    assert read_progress(spark, paths.progress).agg(F.max("batch_id")).first()[0] == one.batch_id
+    runs = ingest_until_caught_up(spark, log, contracts, paths, limit=30)
+    assert len(runs) > 2 and len(reads) == 3  # the stopped call, the one after it, and its look for more
+    assert [r.batch_id for r in runs] == list(range(one.batch_id + 1, one.batch_id + 1 + len(runs)))
+    assert all(r.messages_read <= 30 * 6 for r in runs)
+    lake = read_lake(spark, paths.lake)
+    assert _rows(lake) == _rows(common.lake_events(spark, sf0001).unionByName(one.appended)) == _rows(spark.table(paths.table))
+    assert read_quarantine(spark, paths.quarantine).count() == one.dead_letters.count()
+
+
 def test_stream_equals_batch(spark, sf001):
     batch = log_jobs.ingest(spark, sf001)
     stream = stream_jobs.ingest_stream(spark, sf001)
