@@ -15,12 +15,12 @@ from changelake.jobs import common
 from changelake.operators import audit, offsets, state
 from changelake.operators.encode import encode_frames, lake_rows_as_records
 from changelake.operators.validate import classify, dead_letter_rows, flatten_events, reject_by_contract, tag_frames, verdict_counts
-from changelake.plans.ingest import IngestStopped, ingest_increment, ingest_until_caught_up, store_run_counts
+from changelake.plans.ingest import IngestStopped, appended_by_run, ingest_increment, ingest_until_caught_up, store_run_counts
 from changelake.plans.maintain import expire_dates, repair_from_log
-from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
+from changelake.schemas import LAKE_COLUMNS
 from changelake.sinks.files import append_partitioned, append_quarantine, stage
 from changelake.session import remove_own_folder
-from changelake.sources.tables import empty_frame, read_lake, read_open_quarantine, read_quarantine
+from changelake.sources.tables import read_lake, read_open_quarantine, read_quarantine
 
 
 def split_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +137,7 @@ def ingest_until_caught_up_job(spark: SparkSession, data_dir: str, limit: int =
     """Bounded ingest runs until caught up; every appended row with its run number."""
     paths = common.seeded_workspace(spark, data_dir, "ingest-bounded", "changelake.lake_" + _suffix())
     runs = ingest_until_caught_up(spark, common.log(spark, data_dir), common.contracts(spark, data_dir), paths, limit)
-    parts = [r.appended.withColumn("run_no", F.lit(i + 1).cast("bigint")) for i, r in enumerate(runs)]
-    if not parts:
-        return empty_frame(spark, LAKE_SCHEMA).withColumn("run_no", F.lit(0).cast("bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return appended_by_run(spark, runs)
 
 
 def ingest_metrics(spark: SparkSession, data_dir: str, limit: int = 10_000) -> DataFrame:
