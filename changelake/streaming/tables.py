@@ -57,6 +57,14 @@ class KeyedTable:
         """All rows of the newest version. They can be read until two more micro-batches have ended."""
         return self._rows(spark, sorted(self.ranges(spark).values()))
 
+    def _touched(self, changes: DataFrame) -> set[int]:
+        return {row[0] for row in changes.select(self.key_range).distinct().collect()}
+
+    def held(self, changes: DataFrame, epoch: int) -> DataFrame:
+        """The rows before ``epoch`` in the ranges that ``changes`` fall into, among them all those with the same keys."""
+        before = self.ranges(changes.sparkSession, epoch)
+        return self._rows(changes.sparkSession, sorted(before[r] for r in self._touched(changes) & before.keys()))
+
     def upsert(self, changes: DataFrame, epoch: int, keep: Column | None = None) -> None:
         """Put ``changes``, one row for each key, in place of the rows with their keys; rows not to ``keep`` leave the table.
 
@@ -68,7 +76,7 @@ class KeyedTable:
         staged = f"{self.path}/_changes/{run}"
         changes = stage(changes.select(*self.schema.names), staged)
         before = self.ranges(spark, epoch)
-        touched = {row[0] for row in changes.select(self.key_range).distinct().collect()}
+        touched = self._touched(changes)
         old = self._rows(spark, sorted(before[r] for r in touched & before.keys()))
         same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(changes[k]) for k in self.keys])
         rows = old.join(changes, same, "left_anti").unionByName(changes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -135,3 +136,11 @@ def test_current_totals_are_right_after_each_part_of_the_log(spark, sf001):
         now = state.latest_state(flatten_events(classify(read, contracts)))
         want = analytics.daily_summary(now, "rows").select("date", "event_type", "rows", "price_total")
         assert _rows(current.current_summary(spark, root + "/totals")) == _rows(want)
+
+
+def test_current_totals_take_no_python_call_for_each_id(spark, sf0001, monkeypatch):
+    """Each id's older version is looked up by a join, so a large log needs no function call for every id."""
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)
+    now = state.latest_state(flatten_events(common.classified(spark, sf0001)))
+    want = analytics.daily_summary(now, "rows").select("date", "event_type", "rows", "price_total")
+    assert _rows(stream_jobs.stream_current_summary(spark, sf0001)) == _rows(want)
