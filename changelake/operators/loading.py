@@ -142,12 +142,12 @@ def slice_batches(numbered: DataFrame, batch_size: int, n_col: str = "__n") -> D
     return numbered.withColumn("batch", floor_div(F.col(n_col) - 1, batch_size) + 1)
 
 
-def source_rows(with_ids: DataFrame) -> DataFrame:
-    return with_ids.where(F.col("verdict") == "ok").select(*SOURCE_COLUMNS)
+def source_rows(with_ids: DataFrame, extra_fields: list[str] | None = None) -> DataFrame:
+    return with_ids.where(F.col("verdict") == "ok").select(*SOURCE_COLUMNS, *(extra_fields or []))
 
 
-def quarantined_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("verdict") != "ok").select("file_name", "line_no", "line", "verdict")
+def quarantined_lines(parsed: DataFrame, extra_fields: list[str] | None = None) -> DataFrame:
+    return parsed.where(F.col("verdict") != "ok").select("file_name", "line_no", "line", "verdict", *(extra_fields or []))
 
 
 def verdict_summary(parsed: DataFrame) -> DataFrame:

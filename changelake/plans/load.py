@@ -13,17 +13,19 @@ same folder, so no record is loaded twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.functions.frames import floor_div
 from changelake.operators.loading import assign_ids, parse_lines, quarantined_lines, remaining_records, slice_batches, source_rows
 from changelake.operators.sequence import number_rows
 from changelake.schemas import CSV_QUARANTINE_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from changelake.plans.ingest import TOPIC
-from changelake.session import folder_names, has_data_files, move_folder
-from changelake.sinks.files import commit_positions, stage
+from changelake.session import folder_names, has_data_files, move_folder, place_files, place_folder
+from changelake.sinks.files import commit_positions, stage, stage_by, stage_commits
 from changelake.sources.tables import empty_frame, read_or_empty, read_progress
 
 # Stands for the source table in its progress; its latest commit is the last reset.
@@ -126,29 +128,47 @@ def load_event_files_batched(
 ) -> list[list[DataFrame]]:
     """Runs of at most ``max_batches`` batches of ``batch_size`` records each.
 
-    Remaining records are parsed, numbered in (file, line) order and cut once. Batch b holds numbers
-    (b-1)*batch_size+1 to b*batch_size, bad records included. Each batch writes its rows and commits its
+    Remaining records are parsed, numbered in (file, line) order, cut and written once. Batch b holds numbers
+    (b-1)*batch_size+1 to b*batch_size, bad records included. Each batch then moves its rows into place and commits its
     files' positions before the next one starts, so a stop costs no more than one batch. Returns the
     loaded rows per run and batch.
     """
     first_load = next_load_id(spark, paths)
-    folder = f"{paths.staging}/run-{first_load:08d}"
+    name = f"run-{first_load:08d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{paths.staging}/{name}"
     parsed = stage(parse_lines(remaining_records(lines, read_progress(spark, paths.progress))), f"{folder}/parsed")
     cut = slice_batches(number_rows(parsed, "file_name", "line_no", "__n"), batch_size)
-    placed = assign_ids(cut, next_id(spark, paths, first_id))
-    placed.repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(f"{folder}/batches")
-    staged = spark.read.schema(placed.schema).parquet(f"{folder}/batches")
+    placed = stage_by(assign_ids(cut, next_id(spark, paths, first_id)), f"{folder}/batches", "batch")
+    last = int(placed.agg(F.max("batch")).first()[0] or 0)
+    if not last:
+        return []
+    stage_by(source_rows(placed, ["batch"]), f"{folder}/rows", "batch")
+    stage_by(quarantined_lines(placed, ["batch"]), f"{folder}/bad", "batch")
+    positions = placed.groupBy("batch", F.col("file_name").alias("source")).agg(F.max("record").alias("position"))
+    stage_commits(positions.withColumn("partition", F.lit(0)), f"{folder}/progress", F.col("batch") + (first_load - 1))
+    unfinished = {f"{kind}/{load}" for kind in (paths.table, paths.quarantine) for load in folder_names(spark, kind)}
     runs: list[list[DataFrame]] = []
-    for batch in range(int(staged.agg(F.max("batch")).first()[0] or 0)):
-        part = staged.where(F.col("batch") == batch + 1)
-        loaded = _write_load(source_rows(part), quarantined_lines(part), paths, first_load + batch)
-        _commit_files(spark, part, paths, first_load + batch)
-        if batch % max_batches == 0:
+    for batch in range(1, last + 1):
+        load = f"load={first_load + batch - 1:08d}"
+        for part, kind in (("rows", paths.table), ("bad", paths.quarantine)):
+            if f"{kind}/{load}" in unfinished:  # left by a load that stopped before its commit
+                move_folder(spark, f"{kind}/{load}", f"{kind}_retired/{name}/{load}")
+            place_folder(spark, f"{folder}/{part}/batch={batch}", f"{kind}/{load}")
+        place_files(spark, f"{folder}/progress/batch={batch}", paths.progress, f"{name}-{batch:08d}")
+        if (batch - 1) % max_batches == 0:
             runs.append([])
-        runs[-1].append(loaded)
+        runs[-1].append(spark.read.schema(SOURCE_SCHEMA).parquet(f"{paths.table}/{load}"))
     return runs
 
 
+def loaded_by_run(spark: SparkSession, paths: SourcePaths, first_load: int, max_batches: int) -> DataFrame:
+    """The rows of all batches from load ``first_load`` on, with ``run_no``, the number of their run from 1."""
+    run = (floor_div(_load_number() - first_load, max_batches) + 1).cast("bigint").alias("run_no")
+    if not has_data_files(spark, paths.table):
+        return empty_frame(spark, SOURCE_SCHEMA).withColumn("run_no", F.lit(0).cast("bigint"))
+    return read_or_empty(spark, paths.table, SOURCE_SCHEMA).select(*SOURCE_COLUMNS, run).where(F.col("run_no") > 0)
+
+
 def reset_source_table(spark: SparkSession, paths: SourcePaths) -> DataFrame:
     """Empty the source table and restart every file's progress, together.
 

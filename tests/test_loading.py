@@ -15,8 +15,9 @@ from changelake.operators.offsets import progress_positions
 from changelake.plans import load
 from changelake.plans.load import SourcePaths, load_event_files, load_event_files_batched, read_source, reset_source_table
 from changelake.schemas import PROGRESS_SCHEMA, SOURCE_COLUMNS
-from changelake.session import new_run_dir
+from changelake.session import new_run_dir, place_files
 from changelake.sources.csv import read_event_files, split_lines
+from changelake.sources.tables import read_progress
 from tests import brute
 
 HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
@@ -201,3 +202,28 @@ def test_stopped_reset_leaves_an_empty_table(spark, monkeypatch):
     assert read_source(spark, paths).count() == 0
     load_event_files(spark, lines, paths)
     assert sorted(map(tuple, read_source(spark, paths).collect())) == first
+
+
+def test_batched_load_writes_all_batches_at_once_and_continues_after_a_stop(spark, monkeypatch):
+    """The lines are made up for the test."""
+    line = "2024-03-05 14:02:11 UTC,view,1,2,a.b,c,1.50,3,s"
+    rows = [("a.csv", 1, "header"), *[("a.csv", i + 2, "bad" if i % 5 == 0 else line) for i in range(40)]]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    paths = _paths(spark)
+    commits = []
+
+    def place(session, source, target, prefix):
+        commits.append(prefix)
+        if len(commits) == 3:
+            raise RuntimeError("stopped before the third commit")
+        place_files(session, source, target, prefix)
+
+    with monkeypatch.context() as m:
+        m.setattr(load, "place_files", place)
+        with pytest.raises(RuntimeError):
+            load_event_files_batched(spark, lines, paths, batch_size=4)
+    assert read_progress(spark, paths.progress).agg(F.max("position")).first()[0] == 8
+    runs = load_event_files_batched(spark, lines, paths, batch_size=4)
+    assert len(runs) == 8
+    assert sorted(r.id for r in read_source(spark, paths).collect()) == list(range(1, 33))
+    assert spark.read.parquet(paths.quarantine).count() == 8
