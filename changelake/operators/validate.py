@@ -116,22 +116,25 @@ def tag_frames(log: DataFrame) -> DataFrame:
 
 
 # Rows per decode call: Arrow batches are gathered up to this size so that the
-# fixed cost of each vectorised pass is spread over many rows.
-DECODE_CHUNK_ROWS = 65_536
+# fixed cost of each vectorised pass is spread over many rows. A pass needs about
+# twenty times the memory of its messages, so their bytes are bounded too.
+DECODE_CHUNK_ROWS = 16_384
+DECODE_CHUNK_BYTES = 8 << 20
 
 
-def chunked(batches, rows: int = DECODE_CHUNK_ROWS):
-    """Regroup an iterator of Arrow record batches into batches of about ``rows`` rows.
+def chunked(batches, rows: int = DECODE_CHUNK_ROWS, most_bytes: int = DECODE_CHUNK_BYTES):
+    """Regroup an iterator of Arrow record batches into batches of about ``rows`` rows, or fewer once they hold ``most_bytes``.
 
     A binary column beyond 2 GiB cannot be one array, so such a group stays several batches.
     """
-    pending, size = [], 0
+    pending, size, held = [], 0, 0
     for batch in batches:
         pending.append(batch)
         size += batch.num_rows
-        if size >= rows:
+        held += batch.nbytes
+        if size >= rows or held >= most_bytes:
             yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
-            pending, size = [], 0
+            pending, size, held = [], 0, 0
     if pending:
         yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
 

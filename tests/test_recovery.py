@@ -43,6 +43,12 @@ def test_chunked_keeps_every_part_of_a_split_column(monkeypatch):
     assert [r for b in validate.chunked(iter(batches), 3) for r in b.column(0).to_pylist()] == [0, 1, 2, 3, 4]
 
 
+def test_chunked_bounds_the_bytes_of_a_chunk():
+    batches = [pa.RecordBatch.from_arrays([pa.array([b"x" * 1000] * 10)], names=["x"]) for _ in range(6)]
+    assert [b.num_rows for b in validate.chunked(iter(batches), 1000, 20_000)] == [20, 20, 20]
+    assert [b.num_rows for b in validate.chunked(iter(batches), 1000)] == [60]
+
+
 @pytest.mark.parametrize(
     ("line", "verdict"),
     [
