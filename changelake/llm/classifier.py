@@ -99,9 +99,8 @@ class Scorer:
 SCALE = 30.0
 
 
-def train(features: np.ndarray, good: np.ndarray) -> Scorer:
-    """Logistic regression on probabilities as labels, both classes weighing alike, by Adam steps."""
-    x = np.hstack([features, np.ones((len(features), 1), np.float32)])
+def train(x: np.ndarray, good: np.ndarray) -> Scorer:
+    """Logistic regression on probabilities as labels, both classes weighing alike, by Adam steps. x: from ``training_matrix``."""
     weight = good / max(1e-9, good.sum()) + (1 - good) / max(1e-9, (1 - good).sum())
     weight /= max(1e-9, weight.sum())
     weight, good = weight.astype(np.float32), good.astype(np.float32)
@@ -135,22 +134,36 @@ def fit(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS, key: str
     counts = count_votes(texts.select("text").mapInArrow(vote, ", ".join(f"{n} int" for n in names)), names)
     model = fit_votes(counts, len(names))
     share = min(1.0, rows / max(1, sum(counts.values())))
-    vectors = training_sample(texts, share).mapInArrow(lambda b: training_vectors(b, model), "features binary, good double").collect()
-    if not vectors:
+    vectors = training_sample(texts, share).mapInArrow(lambda b: training_vectors(b, model), "places binary, features binary, good double").toArrow()
+    if not vectors.num_rows:
         return Scorer(np.zeros(TRIGRAMS + 3 * len(names) + 1))
-    return train(np.stack([np.frombuffer(v.features, np.float32) for v in vectors]), np.array([v.good for v in vectors]))
+    return train(training_matrix(vectors, TRIGRAMS + 3 * len(names)), vectors["good"].to_numpy())
+
+
+def training_matrix(vectors: pa.Table, size: int) -> np.ndarray:
+    """A row for each of ``vectors``: its ``size`` features, then 1 for the bias. Filled in place, since it is the largest thing the driver holds."""
+    x = np.zeros((vectors.num_rows, size + 1), np.float32)
+    x[:, -1] = 1
+    for row, places, features in zip(x, vectors["places"], vectors["features"], strict=True):
+        row[np.frombuffer(places.as_buffer(), np.uint16)] = np.frombuffer(features.as_buffer(), np.float32)
+    return x
 
 
 def training_vectors(batches: Iterator[pa.RecordBatch], model: VoteModel) -> Iterator[pa.RecordBatch]:
+    """Each text's features other than 0 with their places, and its probability of being good."""
     for batch in batches:
-        features, good = [], []
+        places, features, good = [], [], []
         for t in batch.column(0):
             raw = t.as_py().encode()
             found, votes = trigrams(raw), votes_of(measure(raw))
             shares = np.bincount(found, minlength=TRIGRAMS) * (SCALE / max(1, len(found)))
-            features.append(np.concatenate([shares, side_features(votes)]).astype(np.float32).tobytes())
+            whole = np.concatenate([shares, side_features(votes)]).astype(np.float32)
+            found = np.flatnonzero(whole)
+            places.append(found.astype(np.uint16).tobytes())
+            features.append(whole[found].tobytes())
             good.append(model.good(tuple(votes)))
-        yield pa.RecordBatch.from_arrays([pa.array(features, pa.binary()), pa.array(good, pa.float64())], names=["features", "good"])
+        columns = [pa.array(places, pa.binary()), pa.array(features, pa.binary()), pa.array(good, pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["places", "features", "good"])
 
 
 def score_documents(docs: DataFrame, scorer: Scorer, text: str = "text", name: str = "quality") -> DataFrame:

@@ -1,6 +1,8 @@
 """The classifier against labels that it never saw, and on odd rows."""
 
-from changelake.llm.classifier import document_quality, fit, good_documents, score_documents, training_sample
+import tracemalloc
+
+from changelake.llm.classifier import TRIGRAMS, document_quality, fit, good_documents, score_documents, training_sample
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -24,3 +26,13 @@ def test_odd_rows(spark):
 def test_copies_are_sampled_like_other_rows(spark):
     copies = spark.range(4000).selectExpr("id AS key", "concat('text ', id % 4) AS text")
     assert all(300 < training_sample(copies.where(f"key % 4 = {i}"), 0.4).count() < 500 for i in range(4))
+
+
+def test_training_holds_its_matrix_once(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "concat('A text about number ', id, ', made up for this test.') AS text")
+    tracemalloc.start()
+    try:
+        fit(docs)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * 1000 * TRIGRAMS * 4
+    finally:
+        tracemalloc.stop()
